@@ -1,0 +1,78 @@
+"""Keep a current table of the latest row per key, merged from new rows.
+
+The current table is stored as numbered versions ``<root>/v=<n>``; a version
+is committed by a marker written after its data, and readers take the
+highest committed one.  A merge never rewrites the version it reads, so a
+merge interrupted half-way leaves the last committed version intact, and
+rerunning the same merge yields the same table.
+
+The latest row of a key is picked with ``max_by`` over an ordering struct,
+an aggregate that is pre-combined on the map side, so a key with a third of
+all rows is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from qualitas.session import list_dir, path_exists, write_marker
+
+MARKER = "_COMMITTED"
+
+
+def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row greatest by ``order``, then by the remaining columns.
+
+    The remaining columns only make the choice among otherwise tied rows
+    repeatable.
+    """
+    rest = [c for c in df.columns if c not in key and c not in order]
+    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    payload = F.struct(*[F.col(c) for c in df.columns if c not in key])
+    picked = df.groupBy(*key).agg(F.max_by(payload, ordering).alias("_row"))
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in key]) \
+        .select(*df.columns)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_dir(spark, root):
+        if name.startswith("v="):
+            n = int(name[2:])
+            if path_exists(spark, f"{root}/{name}/{MARKER}"):
+                out.append(n)
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{root}/v={versions[-1]}")
+
+
+def merge_version(spark: SparkSession, updates: DataFrame, root: str, key: list[str], order: list[str],
+                  version: int) -> DataFrame:
+    """Merge ``updates`` into the latest committed version below ``version`` and commit ``version``.
+
+    Rerunning with the same ``version`` recomputes it from the same base.
+    """
+    path = f"{root}/v={version}"
+    if path_exists(spark, f"{path}/{MARKER}"):
+        return spark.read.parquet(path)
+    base_versions = [v for v in committed_versions(spark, root) if v < version]
+    merged = updates
+    if base_versions:
+        current = spark.read.parquet(f"{root}/v={base_versions[-1]}")
+        merged = current.unionByName(updates.select(*current.columns))
+    latest_per_key(merged, key, order).write.mode("overwrite").parquet(path)
+    write_marker(spark, f"{path}/{MARKER}")
+    return spark.read.parquet(path)
+
+
+def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, key: list[str],
+                  order: list[str]) -> DataFrame:
+    """Merge ``updates`` into the current table at ``root``: new keys inserted, older rows replaced."""
+    versions = committed_versions(spark, root)
+    return merge_version(spark, updates, root, key, order, (versions[-1] + 1) if versions else 0)
