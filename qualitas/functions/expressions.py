@@ -41,6 +41,19 @@ def r1(x: str | Column) -> Column:
     return F.rint(col_of(x) * 10) / 10 + F.lit(0.0)
 
 
+def r1_mean_of_tenths(values: list[Column]) -> Column:
+    """``r1`` of the mean of values that are already rounded to one decimal.
+
+    The values are summed as whole tenths, which is exact, so a mean that
+    lies exactly halfway (common with four scores) rounds to even instead
+    of going whichever way floating-point summation order pushes it.
+    """
+    total = F.rint(values[0] * 10)
+    for v in values[1:]:
+        total = total + F.rint(v * 10)
+    return F.rint(total / len(values)) / 10 + F.lit(0.0)
+
+
 def nan_to_null(x: str | Column) -> Column:
     """NaN becomes NULL; other values, NULL included, pass through."""
     return F.nanvl(col_of(x), F.lit(None).cast("double"))

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from qualitas.functions.expressions import nans_to_nulls
 from qualitas.session import broadcast_if_small, cut_lineage
 
-INITIAL_CELLS = 1024
+INITIAL_CELLS = 256
 
 
 @dataclass(frozen=True)
@@ -60,21 +60,19 @@ def _subsets(items):
 
 
 def _fill_table(base: DataFrame, target: str, features: list[str], tiebreak: str, k: int,
-                max_rounds: int | None) -> DataFrame:
+                max_rounds: int | None, spans: dict[str, float | None]) -> DataFrame:
     """Distinct query vectors (the other features) of rows missing ``target``, with ``fill``."""
     others = [f for f in features if f != target]
     m = float(len(features))
-    spark = base.sparkSession
     donors = base.where(F.col(target).isNotNull()).select(
         *others, F.col(target).cast("double").alias("_val"), F.col(tiebreak).alias("_tb"))
     queries = base.where(F.col(target).isNull()).select(*others).distinct()
     queries = cut_lineage(queries)
     column_mean = donors.agg(F.avg("_val").alias("_mean"))
 
-    # The span of every feature over queries and donors bounds the search.
-    span_row = base.agg(*[(F.max(f) - F.min(f)).alias(f) for f in others]).collect()[0]
-    spans = [float(span_row[f]) for f in others if span_row[f] is not None]
-    span = max(spans) if spans else 0.0
+    # The span of the features over queries and donors bounds the search.
+    known = [spans[f] for f in others if spans.get(f) is not None]
+    span = max(known) if known else 0.0
     w0 = span / INITIAL_CELLS if span > 0 else 1.0
 
     # Reduced donor tables, one per (query pattern, shared features).
@@ -131,7 +129,6 @@ def _fill_table(base: DataFrame, target: str, features: list[str], tiebreak: str
         pending = status.where(~F.col("_done")).select(*others)
         if final or pending.limit(1).count() == 0:
             break
-        pending = cut_lineage(pending)
         width *= 2
 
     found = reduce(lambda a, b: a.unionByName(b), resolved_parts).select(
@@ -140,7 +137,6 @@ def _fill_table(base: DataFrame, target: str, features: list[str], tiebreak: str
     all_queries = queries.join(found, cond, "left").select(*others, "_fill")
     with_mean = all_queries.crossJoin(F.broadcast(column_mean)).select(
         *others, F.coalesce(F.col("_fill"), F.col("_mean")).alias("fill"))
-    del spark
     return with_mean
 
 
@@ -154,9 +150,11 @@ def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = N
     targets = list(targets or features)
     tiebreak = tiebreak or features[0]
     base = nans_to_nulls(df, features)
+    span_row = base.agg(*[(F.max(f) - F.min(f)).cast("double").alias(f) for f in features]).first()
+    spans = {f: span_row[f] for f in features}
     fills = {}
     for t in targets:
-        fills[t] = broadcast_if_small(_fill_table(base, t, features, tiebreak, k, max_rounds))
+        fills[t] = broadcast_if_small(_fill_table(base, t, features, tiebreak, k, max_rounds, spans))
     any_gap = reduce(lambda a, b: a | b, [F.col(t).isNull() for t in targets])
     complete = base.where(~any_gap)
     gaps = base.where(any_gap)

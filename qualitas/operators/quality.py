@@ -20,6 +20,7 @@ from qualitas.functions.expressions import (
     is_present,
     normalize_text,
     r1,
+    r1_mean_of_tenths,
 )
 from qualitas.operators.rules import QualityConfig, RangeRule
 
@@ -97,8 +98,7 @@ def score_columns(config: QualityConfig, ncols: int) -> dict[str, Column]:
     present = [(1 - F.try_divide(F.col(f"miss_{i}"), rows)) * 100 for i in range(ncols)]
     completeness = r1(reduce(lambda a, b: a + b, present) / ncols) if ncols else F.lit(None)
     rule_scores = [rule_score(F.col(f"checked_{j}"), F.col(f"invalid_{j}")) for j in range(len(config.rules))]
-    validity = (r1(reduce(lambda a, b: a + b, rule_scores) / len(rule_scores))
-                if rule_scores else F.lit(100.0))
+    validity = r1_mean_of_tenths(rule_scores) if rule_scores else F.lit(100.0)
     uniqueness = r1((1 - F.try_divide(rows - F.col("distinct_rows"), rows)) * 100)
     if config.text_column:
         consistency = F.when(F.coalesce(F.col("distinct_raw"), F.lit(0)) == 0, F.lit(100.0)).otherwise(
@@ -154,12 +154,12 @@ def overall_score(card: DataFrame) -> DataFrame:
     """``r1`` of the sum of the four rounded scores divided by four; NULL if any is NULL."""
     return card.agg(
         F.when(F.count_if(F.col("score_pct").isNull()) > 0, F.lit(None).cast("double"))
-        .otherwise(r1(F.sum("score_pct") / 4)).alias("overall_pct"))
+        .otherwise(F.rint(F.sum(F.rint(F.col("score_pct") * 10)) / 4) / 10 + F.lit(0.0)).alias("overall_pct"))
 
 
 def overall_from_wide(wide: DataFrame) -> Column:
-    total = F.col("completeness_pct") + F.col("validity_pct") + F.col("uniqueness_pct") + F.col("consistency_pct")
-    return r1(total / 4)
+    return r1_mean_of_tenths([F.col("completeness_pct"), F.col("validity_pct"), F.col("uniqueness_pct"),
+                              F.col("consistency_pct")])
 
 
 def completeness_by_column(df: DataFrame) -> DataFrame:
@@ -220,7 +220,8 @@ def validity_by_group(df: DataFrame, rules, group_by: dict[str, Column]) -> Data
 def validity_score(df: DataFrame, rules) -> DataFrame:
     """``r1`` of the unweighted mean of the already rounded rule scores."""
     detail = validity_detail(df, rules)
-    return detail.agg(r1(F.avg("validity_pct")).cast("double").alias("validity_pct"))
+    tenths = F.sum(F.rint(F.col("validity_pct") * 10))
+    return detail.agg((F.rint(tenths / F.count(F.lit(1))) / 10 + F.lit(0.0)).cast("double").alias("validity_pct"))
 
 
 def duplicate_count(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

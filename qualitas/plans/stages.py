@@ -158,8 +158,8 @@ def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
     per_dim = joined.select("dimension", "before_pct", "after_pct",
                             r1(F.col("after_pct") - F.col("before_pct")).alias("change"),
                             F.coalesce(F.try_element_at(order, F.col("dimension")), F.lit(99)).alias("_o"))
-    overall = joined.agg(r1(F.sum("before_pct") / 4).alias("before_pct"),
-                         r1(F.sum("after_pct") / 4).alias("after_pct")).select(
+    overall = joined.agg((F.rint(F.sum(F.rint(F.col("before_pct") * 10)) / 4) / 10).alias("before_pct"),
+                         (F.rint(F.sum(F.rint(F.col("after_pct") * 10)) / 4) / 10).alias("after_pct")).select(
         F.lit("OVERALL").alias("dimension"), "before_pct", "after_pct",
         r1(F.col("after_pct") - F.col("before_pct")).alias("change"), F.lit(100).alias("_o"))
     both = per_dim.unionByName(overall)
