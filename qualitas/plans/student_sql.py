@@ -352,3 +352,9 @@ SPLIT_BY_RANGE_RULES_SQL = (
 INGEST_STUDENT_RECORDS_SQL = (f"SELECT {_clean_select()} FROM student_records WHERE student_id IS NOT NULL AND "
                               f"recorded_at IS NOT NULL AND received_at IS NOT NULL AND "
                               f"regexp_full_match(term, '[0-9]{{4}}-T[0-9]')")
+
+STREAM_RANGE_VIOLATIONS_SQL = _union([
+    f"SELECT student_id, term, recorded_at, '{c}' AS column, {c} AS value, '0 <= value <= 100' AS rule "
+    f"FROM student_records WHERE {_breaks(c)}" for c in MEASURES])
+
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {ALL} FROM student_records"
