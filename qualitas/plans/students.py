@@ -461,3 +461,27 @@ def planted_bad_values(spark, data_dir):
 def planted_copies(spark, data_dir):
     df = students(spark, data_dir)
     return synthetic.inject_duplicates(df, (F.col("student_id") % 500).isin(8, 24))
+
+
+# ---- approximate figures and model-based flags ------------------------------
+
+def quick_profile(spark, data_dir):
+    """Profile with sketch-based distinct counts (exact below a few thousand)."""
+    from qualitas.operators.approx import approx_profile
+    return approx_profile(students(spark, data_dir))
+
+
+def sketch_quartiles(spark, data_dir):
+    from qualitas.operators.approx import approx_quartiles
+    return approx_quartiles(students(spark, data_dir), MEASURES)
+
+
+def sketch_uniqueness(spark, data_dir):
+    from qualitas.operators.approx import approx_uniqueness
+    return approx_uniqueness(students(spark, data_dir))
+
+
+def cluster_outliers(spark, data_dir):
+    """Rows whose measures sit far from every k-means centre."""
+    from qualitas.operators.outliers import kmeans_outliers
+    return kmeans_outliers(students(spark, data_dir), MEASURES, ROW_REF)
