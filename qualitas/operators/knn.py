@@ -14,21 +14,22 @@ How it stays exact and scales:
 * **Queries are distinct vectors.**  Receivers sharing the same other
   features get the same fill, so only distinct query vectors are searched
   and the fills are joined back (broadcast after a size check).
-* **Donors are reduced per vector.**  Donors with the same feature vector
-  are equally far from any query, so only the first ``k`` of them by
-  (tie-break key, value) can ever be chosen.  ``row_number() <= k`` is
-  planned with a partial top-k before the shuffle, so a vector held by a
+* **Search plans.**  A query with present features ``P`` meets donors whose
+  shared features are ``C``, for every non-empty ``C`` in ``P``; each
+  (target, ``P``, ``C``) is a plan with its own scale ``m / |C|``.  All
+  plans of all target columns run together in the same jobs.
+* **Donors are reduced per vector.**  Donors of a plan with the same
+  coordinates are equally far from any query, so only the first ``k`` of
+  them by (tie-break key, value) can ever be chosen.  ``row_number() <= k``
+  is planned with a partial top-k before the shuffle, so a vector held by a
   third of the table costs ``k`` rows per task.
-* **Grid search with doubling.**  Features are bucketed into cells of
+* **Grid search with doubling.**  Coordinates are bucketed into cells of
   width ``w``; each query is equi-joined with the donors of its own and the
-  neighbouring cells.  Every donor whose features all differ by less than
-  ``w`` is found, so any unseen donor is at squared distance ``>= w**2``.
-  A query whose k-th best squared distance is below ``w**2`` is final;
-  the others are searched again with ``w`` doubled.  Once ``w`` exceeds the
-  span of the data every donor is in reach and the search ends.
-* **Null patterns.**  A query with present features ``P`` meets donors
-  whose shared features are ``C``, for every non-empty ``C`` in ``P``; each
-  ``(P, C)`` pair is its own grid join with its own scale ``m / |C|``.
+  neighbouring cells.  Every donor whose coordinates all differ by less
+  than ``w`` is found, so any unseen donor is at squared distance
+  ``>= w**2``.  A query whose k-th best squared distance is below ``w**2``
+  is final; the others are searched again with a wider ``w``.  Once ``w``
+  exceeds the span of the data every donor is in reach and the search ends.
 """
 
 from __future__ import annotations
@@ -43,15 +44,26 @@ from pyspark.sql import functions as F
 from qualitas.functions.expressions import nans_to_nulls
 from qualitas.session import broadcast_if_small, cut_lineage
 
-INITIAL_CELLS = 256
+INITIAL_CELLS = 1024
+# Width factor between search rounds.
+GROWTH = 4.0
 
 
 @dataclass(frozen=True)
 class KnnResult:
-    """The filled table and, per target column, the fill of each query vector."""
+    """The filled table and the fill of every searched query vector (``ti``, ``qvec``, ``fill``)."""
 
     filled: DataFrame
-    fills: dict[str, DataFrame]
+    fills: DataFrame
+
+
+@dataclass(frozen=True)
+class _Plan:
+    pid: int
+    ti: int
+    others: tuple[str, ...]
+    present: tuple[str, ...]
+    shared: tuple[str, ...]
 
 
 def _subsets(items):
@@ -59,85 +71,142 @@ def _subsets(items):
         yield from itertools.combinations(items, r)
 
 
-def _fill_table(base: DataFrame, target: str, features: list[str], tiebreak: str, k: int,
-                max_rounds: int | None, spans: dict[str, float | None]) -> DataFrame:
-    """Distinct query vectors (the other features) of rows missing ``target``, with ``fill``."""
-    others = [f for f in features if f != target]
-    m = float(len(features))
-    donors = base.where(F.col(target).isNotNull()).select(
-        *others, F.col(target).cast("double").alias("_val"), F.col(tiebreak).alias("_tb"))
-    queries = base.where(F.col(target).isNull()).select(*others).distinct()
-    queries = cut_lineage(queries)
-    column_mean = donors.agg(F.avg("_val").alias("_mean"))
+def _all_of(conds):
+    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
-    # The span of the features over queries and donors bounds the search.
-    known = [spans[f] for f in others if spans.get(f) is not None]
-    span = max(known) if known else 0.0
-    w0 = span / INITIAL_CELLS if span > 0 else 1.0
 
-    # Reduced donor tables, one per (query pattern, shared features).
+def _plans(features: list[str], targets: list[str]) -> list[_Plan]:
     plans = []
-    for present in _subsets(others):
-        missing_in_query = [f for f in others if f not in present]
-        q_pattern = reduce(lambda a, b: a & b,
-                           [F.col(f).isNotNull() for f in present]
-                           + [F.col(f).isNull() for f in missing_in_query] or [F.lit(True)])
-        for shared in _subsets(list(present)):
-            not_shared = [f for f in present if f not in shared]
-            d_pattern = reduce(lambda a, b: a & b,
-                               [F.col(f).isNotNull() for f in shared]
-                               + [F.col(f).isNull() for f in not_shared])
-            w = Window.partitionBy(*shared).orderBy("_tb", "_val")
-            reduced = (donors.where(d_pattern).select(*shared, "_tb", "_val")
-                       .withColumn("_rk", F.row_number().over(w))
-                       .where(F.col("_rk") <= k).drop("_rk"))
-            plans.append((list(present), q_pattern, list(shared), cut_lineage(reduced)))
-
-    resolved_parts = []
-    pending = queries.where(reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in others]))
-    width = w0
+    for ti, t in enumerate(targets):
+        others = tuple(f for f in features if f != t)
+        for present in _subsets(others):
+            for shared in _subsets(present):
+                plans.append(_Plan(len(plans), ti, others, present, shared))
+    return plans
+
+
+def _slots(m: int) -> int:
+    return max(1, m - 1)
+
+
+def _reduced_donors(base: DataFrame, plans: list[_Plan], targets: list[str], tiebreak: str, k: int,
+                    slots: int) -> DataFrame:
+    """Per plan and coordinate vector, the first ``k`` donors by (tie-break, value).
+
+    Coordinates sit in fixed slots ``x0..``; unused slots hold 0 on both
+    sides of the search, so they add nothing to cells or distances.
+    """
+    items = []
+    for p in plans:
+        t = targets[p.ti]
+        not_shared = [f for f in p.present if f not in p.shared]
+        cond = _all_of([F.col(t).isNotNull()] + [F.col(f).isNotNull() for f in p.shared]
+                       + [F.col(f).isNull() for f in not_shared])
+        coords = [F.col(f).cast("double") for f in p.shared] + [F.lit(0.0)] * (slots - len(p.shared))
+        items.append(F.when(cond, F.struct(
+            F.lit(p.pid).alias("pid"), *[c.alias(f"x{j}") for j, c in enumerate(coords)],
+            F.col(tiebreak).alias("tb"), F.col(t).cast("double").alias("val"))))
+    donors = base.select(F.explode(F.array(*items)).alias("d")).where(F.col("d").isNotNull()).select("d.*")
+    xs = [f"x{j}" for j in range(slots)]
+    w = Window.partitionBy("pid", *xs).orderBy("tb", "val")
+    return donors.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k).drop("_rk")
+
+
+def _queries(base: DataFrame, features: list[str], targets: list[str], slots: int) -> DataFrame:
+    """Distinct (target index, other features ``v0..``) of rows missing a target."""
+    items = []
+    for ti, t in enumerate(targets):
+        others = [f for f in features if f != t]
+        vals = [F.col(o).cast("double") for o in others] + [F.lit(None).cast("double")] * (slots - len(others))
+        items.append(F.when(F.col(t).isNull(), F.struct(
+            F.lit(ti).alias("ti"), *[v.alias(f"v{j}") for j, v in enumerate(vals)])))
+    return (base.select(F.explode(F.array(*items)).alias("q")).where(F.col("q").isNotNull())
+            .select("q.*").distinct())
+
+
+def _candidates(pending: DataFrame, donors: DataFrame, plans: list[_Plan], m: int, width: float,
+                slots: int) -> DataFrame:
+    """Every donor in the query's own or a neighbouring cell, with its squared distance."""
+    vs = [f"v{j}" for j in range(slots)]
+    items = []
+    for p in plans:
+        pos = {f: i for i, f in enumerate(p.others)}
+        cond = _all_of([F.col("ti") == p.ti]
+                       + [F.col(vs[pos[f]]).isNotNull() for f in p.present]
+                       + [F.col(vs[pos[f]]).isNull() for f in p.others if f not in p.present])
+        qc = [F.col(vs[pos[f]]) for f in p.shared] + [F.lit(0.0)] * (slots - len(p.shared))
+        offsets = [list(off) + [0] * (slots - len(p.shared))
+                   for off in itertools.product((-1, 0, 1), repeat=len(p.shared))]
+        for off in offsets:
+            items.append(F.when(cond, F.struct(
+                F.lit(p.pid).alias("pid"), *[c.alias(f"q{j}") for j, c in enumerate(qc)],
+                F.lit(float(m) / len(p.shared)).alias("scale"),
+                *[F.lit(o).alias(f"o{j}") for j, o in enumerate(off)])))
+    q = (pending.select("ti", *vs, F.explode(F.array(*items)).alias("p")).where(F.col("p").isNotNull())
+         .select("ti", *vs, "p.*"))
+    wl = F.lit(float(width))
+    q = q.select("ti", *vs, "pid", "scale", *[f"q{j}" for j in range(slots)],
+                 *[(F.floor(F.col(f"q{j}") / wl) + F.col(f"o{j}")).alias(f"c{j}") for j in range(slots)])
+    d = donors.select("pid", "tb", "val", *[f"x{j}" for j in range(slots)],
+                      *[F.floor(F.col(f"x{j}") / wl).alias(f"c{j}") for j in range(slots)])
+    joined = q.join(d, ["pid", *[f"c{j}" for j in range(slots)]])
+    sq = reduce(lambda a, b: a + b, [(F.col(f"q{j}") - F.col(f"x{j}")) * (F.col(f"q{j}") - F.col(f"x{j}"))
+                                     for j in range(slots)])
+    return joined.select("ti", *vs, (F.col("scale") * sq).alias("d2"), "tb", "val")
+
+
+def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
+              tiebreak: str | None = None, max_rounds: int | None = None) -> DataFrame:
+    """The fill of every distinct query vector: ``ti``, ``qvec``, ``fill``.
+
+    ``ti`` indexes ``targets``; ``qvec`` holds the other features in feature
+    order.  ``max_rounds`` caps the grid doubling; a capped search is
+    approximate.
+    """
+    targets = list(targets or features)
+    tiebreak = tiebreak or features[0]
+    m = len(features)
+    base = nans_to_nulls(df, features)
+    plans = _plans(features, targets)
+    stats = base.agg(*[(F.max(f) - F.min(f)).cast("double").alias(f"_span_{f}") for f in features],
+                     *[F.avg(t).alias(f"_mean_{i}") for i, t in enumerate(targets)]).first()
+    spans = [stats[f"_span_{f}"] for f in features if stats[f"_span_{f}"] is not None]
+    span = max(spans) if spans else 0.0
+    means = df.sparkSession.createDataFrame(
+        [(i, stats[f"_mean_{i}"]) for i in range(len(targets))], "ti int, _mean double")
+
+    slots = _slots(m)
+    vs = [f"v{j}" for j in range(slots)]
+    donors = cut_lineage(_reduced_donors(base, plans, targets, tiebreak, k, slots))
+    queries = cut_lineage(_queries(base, features, targets, slots))
+    pending = queries.where(reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in vs]))
+    resolved = []
+    width = span / INITIAL_CELLS if span > 0 else 1.0
     rounds = 0
     while True:
         rounds += 1
         final = width > span or (max_rounds is not None and rounds >= max_rounds)
-        cands = []
-        for present, q_pattern, shared, reduced in plans:
-            qs = pending.where(q_pattern).select(*others)
-            offsets = list(itertools.product((-1, 0, 1), repeat=len(shared)))
-            off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-            qcells = qs.withColumn("_off", F.explode(off_arr)).select(
-                *others, *[(F.floor(F.col(f) / width) + F.col("_off")[j]).alias(f"_c{j}")
-                           for j, f in enumerate(shared)])
-            dcells = reduced.select(*[F.col(f).alias(f"_d_{f}") for f in shared], "_tb", "_val",
-                                    *[F.floor(F.col(f) / width).alias(f"_c{j}") for j, f in enumerate(shared)])
-            cell_cols = [f"_c{j}" for j in range(len(shared))]
-            joined = qcells.join(dcells, cell_cols)
-            d2 = reduce(lambda a, b: a + b, [(F.col(f) - F.col(f"_d_{f}")) ** 2 for f in shared])
-            cands.append(joined.select(*others, (F.lit(m / len(shared)) * d2).alias("_d2"), "_tb", "_val"))
-        cand = reduce(lambda a, b: a.unionByName(b), cands)
-        # Null-safe partition keys: the query vector may hold nulls.
-        w = Window.partitionBy(*others).orderBy("_d2", "_tb", "_val")
+        cand = _candidates(pending, donors, plans, m, width, slots)
+        w = Window.partitionBy("ti", *vs).orderBy("d2", "tb", "val")
         top = cand.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k)
-        summary = top.groupBy(*[F.col(f).alias(f"_q_{f}") for f in others]).agg(
-            F.count(F.lit(1)).alias("_cnt"), F.max("_d2").alias("_kth"), F.avg("_val").alias("_fill"))
-        cond = reduce(lambda a, b: a & b, [pending[f].eqNullSafe(summary[f"_q_{f}"]) for f in others])
-        status = pending.join(summary, cond, "left").select(*others, "_cnt", "_kth", "_fill")
+        summary = top.groupBy(F.col("ti").alias("_ti"), *[F.col(v).alias(f"_{v}") for v in vs]).agg(
+            F.count(F.lit(1)).alias("_cnt"), F.max("d2").alias("_kth"), F.avg("val").alias("_fill"))
+        cond = (pending["ti"] == summary["_ti"]) & _all_of([pending[v].eqNullSafe(summary[f"_{v}"]) for v in vs])
+        status = pending.join(summary, cond, "left").select("ti", *vs, "_cnt", "_kth", "_fill")
         done = F.lit(True) if final else (
             (F.coalesce(F.col("_cnt"), F.lit(0)) >= k) & (F.col("_kth") < F.lit(width * width)))
         status = cut_lineage(status.withColumn("_done", done))
-        resolved_parts.append(status.where("_done").select(*others, "_fill"))
-        pending = status.where(~F.col("_done")).select(*others)
+        resolved.append(status.where("_done").select("ti", *vs, "_fill"))
+        pending = status.where(~F.col("_done")).select("ti", *vs)
         if final or pending.limit(1).count() == 0:
             break
-        width *= 2
+        width *= GROWTH
 
-    found = reduce(lambda a, b: a.unionByName(b), resolved_parts).select(
-        *[F.col(f).alias(f"_q_{f}") for f in others], "_fill")
-    cond = reduce(lambda a, b: a & b, [queries[f].eqNullSafe(found[f"_q_{f}"]) for f in others])
-    all_queries = queries.join(found, cond, "left").select(*others, "_fill")
-    with_mean = all_queries.crossJoin(F.broadcast(column_mean)).select(
-        *others, F.coalesce(F.col("_fill"), F.col("_mean")).alias("fill"))
-    return with_mean
+    found = reduce(lambda a, b: a.unionByName(b), resolved).select(
+        F.col("ti").alias("_ti"), *[F.col(v).alias(f"_{v}") for v in vs], "_fill")
+    cond = (queries["ti"] == found["_ti"]) & _all_of([queries[v].eqNullSafe(found[f"_{v}"]) for v in vs])
+    return (queries.join(found, cond, "left").select("ti", *vs, "_fill").join(F.broadcast(means), "ti")
+            .select("ti", F.array(*vs).alias("qvec"), F.coalesce(F.col("_fill"), F.col("_mean")).alias("fill")))
 
 
 def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
@@ -145,26 +214,20 @@ def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = N
     """Fill the gaps of ``targets`` (default: all ``features``) from the k nearest rows.
 
     ``tiebreak`` orders donors at equal distance (default: the first feature).
-    ``max_rounds`` caps the grid doubling; a capped search is approximate.
     """
     targets = list(targets or features)
-    tiebreak = tiebreak or features[0]
+    fills = broadcast_if_small(knn_fills(df, features, targets, k, tiebreak, max_rounds))
     base = nans_to_nulls(df, features)
-    span_row = base.agg(*[(F.max(f) - F.min(f)).cast("double").alias(f) for f in features]).first()
-    spans = {f: span_row[f] for f in features}
-    fills = {}
-    for t in targets:
-        fills[t] = broadcast_if_small(_fill_table(base, t, features, tiebreak, k, max_rounds, spans))
     any_gap = reduce(lambda a, b: a | b, [F.col(t).isNull() for t in targets])
     complete = base.where(~any_gap)
-    gaps = base.where(any_gap)
-    out = gaps
-    for t in targets:
+    out = base.where(any_gap)
+    for ti, t in enumerate(targets):
         others = [f for f in features if f != t]
-        f = fills[t].select(*[F.col(o).alias(f"_k_{t}_{o}") for o in others], F.col("fill").alias(f"_fill_{t}"))
-        cond = reduce(lambda a, b: a & b, [F.col(o).eqNullSafe(F.col(f"_k_{t}_{o}")) for o in others])
-        out = out.join(f, cond & F.col(t).isNull(), "left")
-    filled_gaps = out.select(*[
-        F.coalesce(F.col(c), F.col(f"_fill_{c}")).cast(df.schema[c].dataType).alias(c) if c in targets else F.col(c)
-        for c in df.columns])
-    return KnnResult(complete.unionByName(filled_gaps), fills)
+        f = fills.where(F.col("ti") == ti).select(F.col("qvec").alias(f"_q{ti}"), F.col("fill").alias(f"_fill_{ti}"))
+        pad = [F.lit(None).cast("double")] * (_slots(len(features)) - len(others))
+        key = F.array(*[F.col(o).cast("double") for o in others], *pad)
+        out = out.join(f, (key == F.col(f"_q{ti}")) & F.col(t).isNull(), "left")
+    filled = out.select(*[
+        F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).cast(df.schema[c].dataType).alias(c)
+        if c in targets else F.col(c) for c in df.columns])
+    return KnnResult(complete.unionByName(filled), fills)

@@ -1,9 +1,11 @@
 """Model-based outlier flags, an alternative to hard range caps.
 
 ``kmeans_outliers`` clusters the rows' measures with MLlib's distributed
-k-means (k-means|| initialisation, seeded) and flags rows whose distance to
-the nearest centre is unusually large: above the mean distance plus
-``z`` standard deviations.  Rows missing any measure are not scored.
+k-means (k-means|| initialisation, seeded) and flags a row when its
+distance to the nearest centre is unusually large (above the mean distance
+plus ``z`` standard deviations) or when its cluster is tiny (under
+``min_share`` of the rows): far-off values such as sentinel codes tend to
+pull a centre of their own.  Rows missing any measure are not scored.
 """
 
 from __future__ import annotations
@@ -17,25 +19,28 @@ from qualitas.functions.expressions import nans_to_nulls
 
 
 def kmeans_outliers(df: DataFrame, features: list[str], key: list[str], k: int = 4, z: float = 3.0,
-                    seed: int = 42, max_iter: int = 20) -> DataFrame:
+                    min_share: float = 0.01, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """key, cluster, distance to its centre and ``is_outlier`` per row (nulls where a measure is missing)."""
     base = nans_to_nulls(df.select(*key, *features), features)
     complete = base.dropna(subset=features)
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(complete)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(vec)
     centres = model.clusterCenters()
+    sizes = model.summary.clusterSizes
+    total = float(sum(sizes)) or 1.0
     spark = df.sparkSession
     # k centres of len(features) numbers: a fixed, small table.
     centre_df = spark.createDataFrame(
-        [(i, *[float(x) for x in c]) for i, c in enumerate(centres)],
-        "cluster int, " + ", ".join(f"_c_{f} double" for f in features))
+        [(i, sizes[i] / total < min_share, *[float(x) for x in c]) for i, c in enumerate(centres)],
+        "cluster int, _tiny boolean, " + ", ".join(f"_c_{f} double" for f in features))
     scored = model.transform(vec).join(F.broadcast(centre_df), "cluster")
     dist = F.sqrt(sum((F.col(f) - F.col(f"_c_{f}")) ** 2 for f in features))
-    scored = scored.select(*key, *features, "cluster", dist.alias("distance"))
+    scored = scored.select(*key, *features, "cluster", "_tiny", dist.alias("distance"))
     stats = scored.agg(F.avg("distance").alias("_mu"), F.stddev_pop("distance").alias("_sd"))
     flagged = scored.crossJoin(F.broadcast(stats)).select(
         *key, *features, "cluster", "distance",
-        (F.col("distance") > F.col("_mu") + F.lit(z) * F.coalesce(F.col("_sd"), F.lit(0.0))).alias("is_outlier"))
+        (F.col("_tiny") | (F.col("distance") > F.col("_mu") + F.lit(z) * F.coalesce(F.col("_sd"), F.lit(0.0))))
+        .alias("is_outlier"))
     missing = base.where(" OR ".join(f"`{f}` IS NULL" for f in features)).select(
         *key, *features, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"),
         F.lit(None).cast("boolean").alias("is_outlier"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder and forget its plan."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the shared work folder and read it back.
+
+    The plan is computed once (``Dataset.checkpoint`` computes it twice:
+    once to count, once to write), the read-back has exact size statistics
+    for the optimiser, and lost executors re-read the files instead of
+    recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
