@@ -34,7 +34,7 @@ def spelling_map(df: DataFrame, column: str, vocabulary: DataFrame,
     vocab = vocabulary.select(F.col(spelling_col).alias("lookup_form"),
                               F.col(canonical_col).alias("vocab_canonical"))
     keyed = raw.withColumn("lookup_form", lookup_form("raw"))
-    joined = keyed.join(broadcast_if_small(vocab), "lookup_form", "left")
+    joined = keyed.join(broadcast_if_small(vocab, materialize=False), "lookup_form", "left")
     return joined.select(
         "raw", "lookup_form",
         F.coalesce(F.col("vocab_canonical"), title_case(strip("raw"))).alias("canonical"),

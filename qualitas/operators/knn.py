@@ -29,7 +29,9 @@ How it stays exact and scales:
   than ``w`` is found, so any unseen donor is at squared distance
   ``>= w**2``.  A query whose k-th best squared distance is below ``w**2``
   is final; the others are searched again with a wider ``w``.  Once ``w``
-  exceeds the span of the data every donor is in reach and the search ends.
+  exceeds the span of the data every donor is in reach and the search ends;
+  when few queries are left (queries times donors under a fixed budget)
+  that last round is taken at once.
 """
 
 from __future__ import annotations
@@ -47,6 +49,9 @@ from qualitas.session import broadcast_if_small, cut_lineage
 INITIAL_CELLS = 1024
 # Width factor between search rounds.
 GROWTH = 4.0
+# Once pending queries times reduced donors is at most this, the next round
+# reaches every donor at once (an exact search with a proven size bound).
+FULL_SEARCH_PAIRS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -178,13 +183,17 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
     slots = _slots(m)
     vs = [f"v{j}" for j in range(slots)]
     donors = cut_lineage(_reduced_donors(base, plans, targets, tiebreak, k, slots))
+    donor_count = donors.count()
     queries = cut_lineage(_queries(base, features, targets, slots))
     pending = queries.where(reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in vs]))
+    pending_count = pending.count()
     resolved = []
     width = span / INITIAL_CELLS if span > 0 else 1.0
     rounds = 0
     while True:
         rounds += 1
+        if pending_count * donor_count <= FULL_SEARCH_PAIRS and span > 0:
+            width = max(width, span * 2)
         final = width > span or (max_rounds is not None and rounds >= max_rounds)
         cand = _candidates(pending, donors, plans, m, width, slots)
         w = Window.partitionBy("ti", *vs).orderBy("d2", "tb", "val")
@@ -198,7 +207,8 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
         status = cut_lineage(status.withColumn("_done", done))
         resolved.append(status.where("_done").select("ti", *vs, "_fill"))
         pending = status.where(~F.col("_done")).select("ti", *vs)
-        if final or pending.limit(1).count() == 0:
+        pending_count = 0 if final else pending.count()
+        if final or pending_count == 0:
             break
         width *= GROWTH
 

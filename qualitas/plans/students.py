@@ -162,7 +162,7 @@ def worst_scoring_schools(spark, data_dir, n: int = 10, min_rows: int = 100):
     """The known schools with at least ``min_rows`` rows and the lowest overall score."""
     df = students(spark, data_dir)
     wide = quality.scores_wide(df, QUALITY, {"school_id": F.col("school_id")})
-    known = broadcast_if_small(schools(spark, data_dir).select("school_id", "school_name"))
+    known = broadcast_if_small(schools(spark, data_dir).select("school_id", "school_name"), materialize=False)
     scored = (wide.where(F.col("rows") >= min_rows)
               .join(known, "school_id")
               .select("school_id", "school_name", "rows", quality.overall_from_wide(wide).alias("overall_pct")))
@@ -303,7 +303,7 @@ def conflicting_versions(spark, data_dir):
 def orphan_school_codes(spark, data_dir):
     """School codes in student rows that the school table does not know."""
     df = students(spark, data_dir).where(F.col("school_id").isNotNull())
-    known = broadcast_if_small(schools(spark, data_dir).select("school_id"))
+    known = broadcast_if_small(schools(spark, data_dir).select("school_id"), materialize=False)
     return (df.join(known, "school_id", "left_anti")
             .groupBy("school_id").agg(F.count(F.lit(1)).cast("long").alias("rows"),
                                       F.count_distinct("student_id").cast("long").alias("students")))

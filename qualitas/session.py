@@ -56,14 +56,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small enough.
 
-    The table is checkpointed first so the count and the join read the same
-    rows without computing them twice.  A larger table is left to a shuffle
-    join (with adaptive skew handling).
+    A computed table is materialised first so the count and the join read
+    the same rows without computing them twice; a plain table scan
+    (``materialize=False``) is simply counted.  A larger table is left to a
+    shuffle join (with adaptive skew handling).
     """
-    df = cut_lineage(df)
+    if materialize:
+        df = cut_lineage(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
