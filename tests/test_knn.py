@@ -67,3 +67,23 @@ def test_on_student_table(spark, sf001):
     for c in FEATURES:
         pdf[c] = pdf[c].astype(float)
     _compare(spark, pdf)
+
+
+def test_grid_rounds_match_brute_force(spark, monkeypatch):
+    """Force many widening rounds (no shortcut to a full search) on random null patterns."""
+    import qualitas.operators.knn as knn_module
+    monkeypatch.setattr(knn_module, "FULL_SEARCH_PAIRS", 0)
+    monkeypatch.setattr(knn_module, "INITIAL_CELLS", 4096)
+    rng = np.random.default_rng(11)
+    n = 400
+    pdf = pd.DataFrame({
+        "student_id": rng.integers(1, 50, n),
+        "marks_science": rng.normal(60, 15, n).round(1),
+        "attendance_pct": rng.integers(40, 100, n).astype(float),
+        "marks_math": rng.integers(0, 100, n).astype(float) + rng.choice([0.0, 0.5], n),
+    })
+    for c in FEATURES:
+        pdf.loc[rng.random(n) < 0.25, c] = np.nan
+    pdf.loc[7, FEATURES] = [-10.0, 141.0, np.nan]
+    pdf.loc[8, FEATURES] = [np.nan, np.nan, 999.0]
+    _compare(spark, pdf)
