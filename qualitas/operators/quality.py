@@ -301,17 +301,24 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return df.join(counted, cond, "inner").select(df["*"], counted["copies"].cast("long"))
 
 
-def flag_repeats(df: DataFrame) -> DataFrame:
-    """Every row, plus ``is_repeat``: false for one row of each set of equal rows.
-
-    Equal rows are interchangeable, so the flag is assigned from the grouped
-    counts rather than by a window that would sort a hot row in one task.
+def flag_repeats(df: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Every row, plus ``is_repeat``: false for exactly one row of each set of equal rows.
+
+    The kept row is the one with the smallest row identity (``row_id``, or
+    the file and position of the row for a file scan).  The smallest
+    identity per distinct row is a pre-aggregated ``min``, and the rows are
+    joined back to it, so a row copied millions of times is split across
+    tasks by the adaptive skew join instead of landing in one task.
     """
+    from qualitas.operators.synthetic import ROW_ID, with_row_identity
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    exploded = counted.select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"))
-    return exploded.select(*cols, (F.col("_i") > 1).alias("is_repeat"))
+    rid = row_id or ROW_ID
+    ided = df if row_id else with_row_identity(df)
+    firsts = ided.groupBy(*cols).agg(F.min(rid).alias("_first"))
+    firsts = firsts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_first")
+    cond = reduce(lambda a, b: a & b, [ided[c].eqNullSafe(firsts[f"_k_{c}"]) for c in cols])
+    joined = ided.join(firsts, cond)
+    return joined.select(*[ided[c] for c in cols], (ided[rid] != F.col("_first")).alias("is_repeat"))
 
 
 def flag_repeats_ordered(df: DataFrame, subset: list[str], order_by: list[str]) -> DataFrame:

@@ -119,3 +119,16 @@ def test_canonicalize_is_idempotent(spark):
     twice = cleaning.canonicalize(once, "city", vocab)
     assert [r.city for r in once.collect()] == ["Delhi", "Bengaluru", "Pune", None, ""]
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_hot_row_copied_a_third_of_the_table(spark):
+    # One row repeated as a third of all rows, plus distinct rows and a NULL-bearing pair.
+    hot = [(7, "x", 1.0)] * 300
+    rest = [(i, "y", float(i)) for i in range(600)] + [(None, None, None), (None, None, None)]
+    df = spark.createDataFrame(hot + rest, "a int, b string, c double").repartition(8)
+    dup = quality.duplicate_count(df).first()
+    assert (dup.rows, dup.distinct_rows, dup.duplicates) == (902, 602, 300)
+    flags = quality.flag_repeats(df)
+    assert flags.count() == 902
+    assert flags.where("is_repeat").count() == 300
+    assert quality.duplicate_rows(df).count() == 302
