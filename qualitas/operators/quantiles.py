@@ -41,8 +41,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     for i in range(len(columns)):
         v = F.col(f"v{i}")
         bounds_aggs.append(F.count(v).alias(f"n{i}"))
-        bounds_aggs.append(F.percentile_approx(v, lo_p, accuracy).alias(f"lo{i}"))
-        bounds_aggs.append(F.percentile_approx(v, hi_p, accuracy).alias(f"hi{i}"))
+        bounds_aggs.append(F.percentile_approx(v, lo_p + hi_p, accuracy).alias(f"ends{i}"))
         bounds_aggs.append(F.min(v).alias(f"mn{i}"))
         bounds_aggs.append(F.max(v).alias(f"mx{i}"))
     bounds = vals.agg(*bounds_aggs)
@@ -51,32 +50,35 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     pairs = []
     for i, c in enumerate(columns):
         for k, p in enumerate(probs):
-            lo = F.col(f"mn{i}") if lo_p[k] == 0.0 else F.element_at(f"lo{i}", k + 1)
-            hi = F.col(f"mx{i}") if hi_p[k] == 1.0 else F.element_at(f"hi{i}", k + 1)
+            lo = F.col(f"mn{i}") if lo_p[k] == 0.0 else F.element_at(f"ends{i}", k + 1)
+            hi = F.col(f"mx{i}") if hi_p[k] == 1.0 else F.element_at(f"ends{i}", len(probs) + k + 1)
             cols += [lo.alias(f"lo_{i}_{k}"), hi.alias(f"hi_{i}_{k}")]
             pairs.append((i, k))
     one_row = bounds.select(*[F.col(f"n{i}") for i in range(len(columns))], *cols)
     # A single row: safe to broadcast.
     tagged = vals.crossJoin(F.broadcast(one_row))
-    below_aggs = []
+    # One pass sorts every value into below / inside / above its bracket and
+    # groups it: below and above collapse to one row per task, inside to
+    # its few distinct values.
+    items = []
     for i, k in pairs:
         v, lo, hi = F.col(f"v{i}"), F.col(f"lo_{i}_{k}"), F.col(f"hi_{i}_{k}")
-        below_aggs += [F.count_if(v < lo).alias(f"b_{i}_{k}"),
-                       F.max(F.when(v < lo, v)).alias(f"pred_{i}_{k}"),
-                       F.min(F.when(v > hi, v)).alias(f"succ_{i}_{k}")]
-    below = tagged.agg(*below_aggs)
-    inside_items = [F.struct(F.lit(i).alias("ci"), F.lit(k).alias("pk"), F.col(f"v{i}").alias("v"),
-                             F.col(f"lo_{i}_{k}").alias("lo"), F.col(f"hi_{i}_{k}").alias("hi"))
-                    for i, k in pairs]
-    inside = (tagged.select(F.inline(F.filter(F.array(*inside_items),
-                                              lambda s: (s["v"] >= s["lo"]) & (s["v"] <= s["hi"]))))
-              .groupBy("ci", "pk", "v").agg(F.count(F.lit(1)).alias("cnt")))
+        kind = F.when(v < lo, F.lit(0)).when(v > hi, F.lit(2)).otherwise(F.lit(1))
+        items.append(F.struct(F.lit(i).alias("ci"), F.lit(k).alias("pk"), kind.alias("kind"), v.alias("v")))
+    exploded = (tagged.select(F.explode(F.array(*items)).alias("e")).select("e.*")
+                .where(F.col("v").isNotNull()))
+    grouped = exploded.groupBy("ci", "pk", "kind", F.when(F.col("kind") == 1, F.col("v")).alias("key")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("v").alias("vmax"), F.min("v").alias("vmin"))
+    below = grouped.where(F.col("kind") == 0).select("ci", "pk", F.col("cnt").alias("below"),
+                                                     F.col("vmax").alias("pred"))
+    above = grouped.where(F.col("kind") == 2).select("ci", "pk", F.col("vmin").alias("succ"))
+    inside = grouped.where(F.col("kind") == 1).select("ci", "pk", F.col("key").alias("v"), "cnt")
     meta_items = [F.struct(F.lit(i).alias("ci"), F.lit(k).alias("pk"), F.lit(columns[i]).alias("column"),
-                           F.lit(float(probs[k])).alias("p"), F.col(f"n{i}").cast("long").alias("n"),
-                           F.col(f"b_{i}_{k}").cast("long").alias("below"),
-                           F.col(f"pred_{i}_{k}").alias("pred"), F.col(f"succ_{i}_{k}").alias("succ"))
+                           F.lit(float(probs[k])).alias("p"), F.col(f"n{i}").cast("long").alias("n"))
                   for i, k in pairs]
-    meta = one_row.crossJoin(below).select(F.inline(F.array(*meta_items)))
+    meta = (one_row.select(F.inline(F.array(*meta_items)))
+            .join(below, ["ci", "pk"], "left").join(above, ["ci", "pk"], "left")
+            .withColumn("below", F.coalesce(F.col("below"), F.lit(0)).cast("long")))
     w = Window.partitionBy("ci", "pk").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (inside.join(F.broadcast(meta), ["ci", "pk"])
               .withColumn("upto", F.col("below") + F.sum("cnt").over(w))
