@@ -45,3 +45,46 @@ def kmeans_outliers(df: DataFrame, features: list[str], key: list[str], k: int =
         *key, *features, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"),
         F.lit(None).cast("boolean").alias("is_outlier"))
     return flagged.unionByName(missing)
+
+
+def grid_density_outliers(df: DataFrame, features: list[str], key: list[str], width: float = 5.0,
+                          min_share: float = 0.0005, min_rows: int = 5) -> DataFrame:
+    """Flag rows in sparse regions of feature space, with no assumed number of groups.
+
+    Space is cut into cubes of side ``width``.  A row's neighbourhood count
+    is the number of rows in its own cube and the cubes touching it (a box
+    density estimate, like the core-point test of density clustering).  It
+    is computed without pairing rows: rows are counted per occupied cube,
+    each occupied cube adds its count to its ``3**d`` neighbours, and the
+    sums are joined back to the rows by cube.  A row is an outlier when its
+    neighbourhood holds fewer than ``max(min_rows, min_share * rows)``
+    rows.  Rows missing any feature are not scored.
+
+    Output: key, features, ``neighbours`` and ``is_outlier``.
+    """
+    import itertools
+
+    from qualitas.session import broadcast_if_small
+
+    base = nans_to_nulls(df.select(*key, *features), features)
+    complete = base.dropna(subset=features)
+    cells = [F.floor(F.col(f) / F.lit(float(width))).alias(f"_c{i}") for i, f in enumerate(features)]
+    ccols = [f"_c{i}" for i in range(len(features))]
+    counts = complete.select(*cells).groupBy(*ccols).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = list(itertools.product((-1, 0, 1), repeat=len(features)))
+    spread_items = [F.struct(*[(F.col(c) + F.lit(o)).alias(c) for c, o in zip(ccols, off)], F.col("_n").alias("_n"))
+                    for off in offsets]
+    density = (counts.select(F.explode(F.array(*spread_items)).alias("s")).select("s.*")
+               .groupBy(*ccols).agg(F.sum("_n").alias("neighbours")))
+    # Only cubes that hold rows are needed.
+    density = density.join(counts.select(*ccols), ccols)
+    total = complete.agg(F.count(F.lit(1)).alias("_rows"))
+    threshold = F.greatest(F.lit(float(min_rows)), F.lit(float(min_share)) * F.col("_rows"))
+    scored = (complete.select(*key, *features, *cells)
+              .join(broadcast_if_small(density), ccols)
+              .crossJoin(F.broadcast(total))
+              .select(*key, *features, F.col("neighbours").cast("long"),
+                      (F.col("neighbours") < threshold).alias("is_outlier")))
+    missing = base.where(" OR ".join(f"`{f}` IS NULL" for f in features)).select(
+        *key, *features, F.lit(None).cast("long").alias("neighbours"), F.lit(None).cast("boolean").alias("is_outlier"))
+    return scored.unionByName(missing)

@@ -485,3 +485,9 @@ def cluster_outliers(spark, data_dir):
     """Rows whose measures sit far from every k-means centre."""
     from qualitas.operators.outliers import kmeans_outliers
     return kmeans_outliers(students(spark, data_dir), MEASURES, ROW_REF)
+
+
+def density_outliers(spark, data_dir):
+    """Rows whose measures sit in a sparsely populated region (grid neighbourhood count)."""
+    from qualitas.operators.outliers import grid_density_outliers
+    return grid_density_outliers(students(spark, data_dir), MEASURES, ROW_REF)

@@ -44,3 +44,29 @@ def test_kmeans_flags_every_row_once(spark, sf001):
     flagged = out.where("is_outlier").collect()
     # The planted sentinel marks (999) sit far from every centre.
     assert any(r.marks_math == 999.0 for r in flagged)
+
+
+def test_grid_density_matches_brute_force(spark):
+    import itertools
+    import random
+
+    from qualitas.operators.outliers import grid_density_outliers
+    rnd = random.Random(5)
+    rows = [(i, float(rnd.randint(40, 60)), float(rnd.randint(40, 60))) for i in range(300)]
+    rows += [(1000, 5.0, 95.0), (1001, 6.0, 94.0), (1002, None, 50.0)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    out = {r.id: r for r in grid_density_outliers(df, ["x", "y"], ["id"], width=5.0, min_rows=5).collect()}
+    assert len(out) == len(rows)
+    cell = {}
+    for i, x, y in rows:
+        if x is not None and y is not None:
+            cell.setdefault((int(x // 5), int(y // 5)), []).append(i)
+    for i, x, y in rows:
+        if x is None or y is None:
+            assert out[i].neighbours is None
+            continue
+        cx, cy = int(x // 5), int(y // 5)
+        n = sum(len(cell.get((cx + a, cy + b), [])) for a, b in itertools.product((-1, 0, 1), repeat=2))
+        assert out[i].neighbours == n
+        assert out[i].is_outlier == (n < 5)
+    assert out[1000].is_outlier and out[1001].is_outlier and not out[0].is_outlier
