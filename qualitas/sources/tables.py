@@ -31,8 +31,11 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite one table as a whole."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Overwrite one table as a whole; CSV gets a header row."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
 
 
 def bundle_done(spark: SparkSession, path: str) -> bool:
