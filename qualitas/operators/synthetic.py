@@ -31,12 +31,13 @@ class UniformInt:
 def with_row_identity(df: DataFrame, name: str = ROW_ID) -> DataFrame:
     """Add a stable identity per physical row.
 
-    For a file scan it is the file and the row's position in it, which do
-    not depend on how the scan is split.  Other inputs get a generated id,
-    materialised once so every later use sees the same values.
+    For a file scan it is the file's name and the row's position in it,
+    which depend neither on how the scan is split nor on where the files
+    sit.  Other inputs get a generated id, materialised once so every later
+    use sees the same values.
     """
     try:
-        return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("f"),
+        return df.withColumn(name, F.struct(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("f"),
                                             F.col("_metadata.row_index").alias("i")))
     except AnalysisException:
         return cut_lineage(df.withColumn(name, F.struct(F.lit("").alias("f"),

@@ -436,7 +436,7 @@ def ingest_records(spark, data_dir):
 def latest_per_student_term(spark, data_dir):
     """Upsert the student rows into the current table, one row per student and term."""
     from qualitas.plans.upsert import upsert_latest
-    out = job_dir(spark, "latest_record_per_key", data_dir)
+    out = job_dir(spark, "latest_record_per_key", data_dir, track_changes=False)
     return upsert_latest(spark, nans_to_nulls(students(spark, data_dir)), out, KEY,
                          ["recorded_at", "received_at"])
 

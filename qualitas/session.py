@@ -36,9 +36,30 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for one job's outputs, stable for the same job and inputs."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, total size, file count and modification time of an input (just the path if unreadable)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(jpath)
+        mtime = fs.getFileStatus(jpath).getModificationTime()
+        return f"{path}|{summary.getLength()}|{summary.getFileCount()}|{mtime}"
+    except Exception:
+        return path
+
+
+def job_dir(spark: SparkSession, job: str, *inputs: str, track_changes: bool = True) -> str:
+    """A folder for one job's outputs.
+
+    With ``track_changes`` the folder is the same for the same job and
+    unchanged inputs: a rerun finds its committed outputs again, while new
+    or changed input files lead to a fresh folder.  Without it the folder
+    depends on the input paths only, for jobs that resume or merge as new
+    data arrives (streams, the current table of latest rows).
+    """
+    keys = [_fingerprint(spark, i) if track_changes else i for i in inputs]
+    digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}-{digest}"
 
 

@@ -27,7 +27,7 @@ def student_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
 
 def live_range_violations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append out-of-range values of arriving rows; returns every violation recorded so far."""
-    root = root or job_dir(spark, "stream_range_violations", data_dir)
+    root = root or job_dir(spark, "stream_range_violations", data_dir, track_changes=False)
     jobs.stream_range_violations(student_stream(spark, data_dir), QUALITY, ROW_REF, f"{root}/output",
                                  f"{root}/checkpoint")
     return spark.read.schema(VIOLATION_SCHEMA).parquet(f"{root}/output")
@@ -35,14 +35,14 @@ def live_range_violations(spark: SparkSession, data_dir: str, root: str | None =
 
 def live_distinct_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pass on the first arrival of each distinct row; returns every row passed on so far."""
-    root = root or job_dir(spark, "stream_drop_duplicates", data_dir)
+    root = root or job_dir(spark, "stream_drop_duplicates", data_dir, track_changes=False)
     jobs.stream_drop_duplicates(student_stream(spark, data_dir), f"{root}/output", f"{root}/checkpoint")
     return spark.read.schema(STUDENT_SCHEMA).parquet(f"{root}/output")
 
 
 def live_latest_per_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the current table of the latest row per student and term up to date."""
-    root = root or job_dir(spark, "stream_latest_record_per_key", data_dir)
+    root = root or job_dir(spark, "stream_latest_record_per_key", data_dir, track_changes=False)
     jobs.stream_latest_per_key(student_stream(spark, data_dir), f"{root}/current", KEY,
                                ["recorded_at", "received_at"], f"{root}/checkpoint")
     return jobs.read_latest(spark, f"{root}/current", STUDENT_SCHEMA)
@@ -50,6 +50,6 @@ def live_latest_per_key(spark: SparkSession, data_dir: str, root: str | None = N
 
 def live_scorecard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the four-dimension scorecard of every row read so far up to date."""
-    root = root or job_dir(spark, "stream_scorecard", data_dir)
+    root = root or job_dir(spark, "stream_scorecard", data_dir, track_changes=False)
     jobs.stream_scorecard(student_stream(spark, data_dir), QUALITY, root)
     return spark.read.parquet(f"{root}/scorecard")
