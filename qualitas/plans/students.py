@@ -491,3 +491,9 @@ def density_outliers(spark, data_dir):
     """Rows whose measures sit in a sparsely populated region (grid neighbourhood count)."""
     from qualitas.operators.outliers import grid_density_outliers
     return grid_density_outliers(students(spark, data_dir), MEASURES, ROW_REF)
+
+
+def isolation_scores(spark, data_dir):
+    """Rows whose measures random splits isolate quickly (isolation forest scores)."""
+    from qualitas.operators.outliers import isolation_forest_outliers
+    return isolation_forest_outliers(students(spark, data_dir), MEASURES, ROW_REF)

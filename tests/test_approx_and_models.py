@@ -70,3 +70,25 @@ def test_grid_density_matches_brute_force(spark):
         assert out[i].neighbours == n
         assert out[i].is_outlier == (n < 5)
     assert out[1000].is_outlier and out[1001].is_outlier and not out[0].is_outlier
+
+
+def test_isolation_forest_finds_planted_outliers(spark):
+    import random
+
+    from qualitas.operators.outliers import isolation_forest_outliers
+    rnd = random.Random(9)
+    # Made-up measures: a tight cloud plus a few far-off rows held out as known outliers.
+    rows = [(i, rnd.gauss(60, 5), rnd.gauss(70, 5), rnd.gauss(85, 3)) for i in range(3000)]
+    planted = [(10000 + j, 60.0 + 60 * rnd.choice([-1, 1]), 70.0 + 60 * rnd.choice([-1, 1]), 85.0) for j in range(10)]
+    df = spark.createDataFrame(rows + planted + [(20000, None, 1.0, 2.0)], "id long, a double, b double, c double")
+    out = isolation_forest_outliers(df, ["a", "b", "c"], ["id"], trees=50, sample_size=128, seed=1)
+    got = {r.id: r for r in out.collect()}
+    assert len(got) == len(rows) + len(planted) + 1 and got[20000].score is None
+    planted_scores = [got[10000 + j].score for j in range(10)]
+    normal_scores = sorted(got[i].score for i in range(3000))
+    assert min(planted_scores) > normal_scores[int(0.99 * len(normal_scores))]
+    assert all(got[10000 + j].is_outlier for j in range(10))
+    assert sum(got[i].is_outlier for i in range(3000)) < 60
+    again = {r.id: r.score for r in isolation_forest_outliers(df.repartition(3), ["a", "b", "c"], ["id"],
+                                                              trees=50, sample_size=128, seed=1).collect()}
+    assert all(abs(again[k] - got[k].score) < 1e-12 for k in again if again[k] is not None)
