@@ -358,3 +358,8 @@ STREAM_RANGE_VIOLATIONS_SQL = _union([
     f"FROM student_records WHERE {_breaks(c)}" for c in MEASURES])
 
 DISTINCT_ROWS_SQL = f"SELECT DISTINCT {ALL} FROM student_records"
+
+SCHOOL_CITY_MISMATCH_SQL = (
+    f"SELECT r.student_id, r.term, r.school_id, r.city, {canonical('r.city')} AS canonical_city, "
+    f"s.city AS school_city FROM student_records r JOIN schools s ON s.school_id = r.school_id "
+    f"WHERE r.city IS NOT NULL AND {canonical('r.city')} <> s.city")

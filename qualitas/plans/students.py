@@ -497,3 +497,22 @@ def isolation_scores(spark, data_dir):
     """Rows whose measures random splits isolate quickly (isolation forest scores)."""
     from qualitas.operators.outliers import isolation_forest_outliers
     return isolation_forest_outliers(students(spark, data_dir), MEASURES, ROW_REF)
+
+
+def school_city_mismatches(spark, data_dir):
+    """Student rows whose canonical city differs from the city of their (known) school.
+
+    A cross-table consistency check: the pupil's city is canonicalised with
+    the vocabulary and compared with the school master table's city.  Rows
+    without a city or with an unknown school are not compared.
+    """
+    df = students(spark, data_dir).where(F.col("city").isNotNull() & F.col("school_id").isNotNull())
+    mapping = broadcast_if_small(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir))
+                                 .select("raw", "canonical"))
+    known = broadcast_if_small(schools(spark, data_dir).select("school_id", F.col("city").alias("school_city")),
+                               materialize=False)
+    rows = (df.join(mapping, df["city"] == mapping["raw"])
+            .join(known, "school_id")
+            .where(F.col("canonical") != F.col("school_city")))
+    return rows.select("student_id", "term", "school_id", "city", F.col("canonical").alias("canonical_city"),
+                       "school_city")

@@ -58,6 +58,7 @@ CASES = [
     (S.planted_copies, Q.INJECT_DUPLICATES_SQL),
     (S.range_gate, Q.SPLIT_BY_RANGE_RULES_SQL),
     (S.ingest_records, Q.INGEST_STUDENT_RECORDS_SQL),
+    (S.school_city_mismatches, Q.SCHOOL_CITY_MISMATCH_SQL),
 ]
 
 
