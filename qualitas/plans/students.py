@@ -434,11 +434,16 @@ def ingest_records(spark, data_dir):
 
 
 def latest_per_student_term(spark, data_dir):
-    """Upsert the student rows into the current table, one row per student and term."""
+    """Upsert the student rows into the current table, one row per student and term.
+
+    The current table is bucketed by term, so a delivery rewrites only the
+    terms it touches.
+    """
     from qualitas.plans.upsert import upsert_latest
     out = job_dir(spark, "latest_record_per_key", data_dir, track_changes=False)
-    return upsert_latest(spark, nans_to_nulls(students(spark, data_dir)), out, KEY,
-                         ["recorded_at", "received_at"])
+    current = upsert_latest(spark, nans_to_nulls(students(spark, data_dir)), out, KEY,
+                            ["recorded_at", "received_at"], partition_by=["term"])
+    return current if current is not None else spark.createDataFrame([], STUDENT_SCHEMA)
 
 
 # ---- test-data operators ---------------------------------------------------

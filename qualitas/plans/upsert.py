@@ -1,24 +1,31 @@
 """Keep a current table of the latest row per key, merged from new rows.
 
-The current table is stored as numbered versions ``<root>/v=<n>``; a version
-is committed by a marker written after its data, and readers take the
-highest committed one.  A merge never rewrites the version it reads, so a
-merge interrupted half-way leaves the last committed version intact, and
-rerunning the same merge yields the same table.
-
-The latest row of a key is picked with ``max_by`` over an ordering struct,
-an aggregate that is pre-combined on the map side, so a key with a third of
-all rows is cheap.
+The table is split into hash buckets of a partition column (for school
+records, the term: a delivery mostly touches the current term).  Each merge
+writes a new version ``<root>/v=<n>`` holding only the buckets its updates
+touch, plus a small manifest naming, for every bucket, the version that
+holds it; a marker written last commits the version.  Readers take the
+highest committed version and follow its manifest.
+
+A merge never rewrites files it reads, so an interrupted merge leaves the
+last committed version intact, and rerunning a merge with the same version
+number rebuilds the same version from the same base.  The latest row of a
+key is picked with ``max_by`` over an ordering struct, an aggregate that is
+pre-combined on the map side, so a key with a third of all rows is cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitas.session import list_dir, path_exists, write_marker
 
 MARKER = "_COMMITTED"
+BUCKET = "upsert_bucket"
+DEFAULT_BUCKETS = 1024
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -35,44 +42,71 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
         .select(*df.columns)
 
 
+def _bucket(partition_by: list[str] | None, buckets: int) -> Column:
+    if not partition_by:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(*[F.col(c) for c in partition_by]), F.lit(buckets)).cast("int")
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_dir(spark, root):
-        if name.startswith("v="):
-            n = int(name[2:])
-            if path_exists(spark, f"{root}/{name}/{MARKER}"):
-                out.append(n)
+        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/{MARKER}"):
+            out.append(int(name[2:]))
     return sorted(out)
 
 
+def _manifest(spark: SparkSession, root: str, version: int) -> dict[int, int]:
+    # At most one row per bucket: a bounded table.
+    rows = spark.read.parquet(f"{root}/v={version}/_manifest").collect()
+    return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+
+def _bucket_paths(root: str, manifest: dict[int, int], only: list[int] | None = None) -> list[str]:
+    wanted = manifest if only is None else {b: manifest[b] for b in only if b in manifest}
+    return [f"{root}/v={v}/{BUCKET}={b}" for b, v in sorted(wanted.items())]
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest committed current table, or None before the first merge."""
     versions = committed_versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    paths = _bucket_paths(root, _manifest(spark, root, versions[-1]))
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
 
 
 def merge_version(spark: SparkSession, updates: DataFrame, root: str, key: list[str], order: list[str],
-                  version: int) -> DataFrame:
-    """Merge ``updates`` into the latest committed version below ``version`` and commit ``version``.
-
-    Rerunning with the same ``version`` recomputes it from the same base.
-    """
+                  version: int, partition_by: list[str] | None = None,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Merge ``updates`` into the latest committed version below ``version`` and commit ``version``."""
     path = f"{root}/v={version}"
     if path_exists(spark, f"{path}/{MARKER}"):
-        return spark.read.parquet(path)
-    base_versions = [v for v in committed_versions(spark, root) if v < version]
-    merged = updates
-    if base_versions:
-        current = spark.read.parquet(f"{root}/v={base_versions[-1]}")
-        merged = current.unionByName(updates.select(*current.columns))
-    latest_per_key(merged, key, order).write.mode("overwrite").parquet(path)
+        return read_current(spark, root)
+    bases = [v for v in committed_versions(spark, root) if v < version]
+    manifest = _manifest(spark, root, bases[-1]) if bases else {}
+    upd = updates.withColumn(BUCKET, _bucket(partition_by, buckets))
+    # The touched buckets: at most ``buckets`` small integers.
+    touched = sorted(int(r[0]) for r in upd.select(BUCKET).distinct().collect())
+    parts = [upd.drop(BUCKET)]
+    old_paths = _bucket_paths(root, manifest, touched)
+    if old_paths:
+        parts.insert(0, spark.read.parquet(*old_paths).select(*updates.columns))
+    merged = latest_per_key(reduce(lambda a, b: a.unionByName(b), parts), key, order)
+    merged.withColumn(BUCKET, _bucket(partition_by, buckets)).write.mode("overwrite") \
+        .partitionBy(BUCKET).parquet(path)
+    new_manifest = {**manifest, **{b: version for b in touched}}
+    spark.createDataFrame(sorted(new_manifest.items()), "bucket int, version int").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{path}/_manifest")
     write_marker(spark, f"{path}/{MARKER}")
-    return spark.read.parquet(path)
+    return read_current(spark, root)
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, key: list[str],
-                  order: list[str]) -> DataFrame:
+def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, key: list[str], order: list[str],
+                  partition_by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
     """Merge ``updates`` into the current table at ``root``: new keys inserted, older rows replaced."""
     versions = committed_versions(spark, root)
-    return merge_version(spark, updates, root, key, order, (versions[-1] + 1) if versions else 0)
+    return merge_version(spark, updates, root, key, order, (versions[-1] + 1) if versions else 0,
+                         partition_by, buckets)

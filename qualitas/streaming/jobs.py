@@ -78,12 +78,17 @@ def stream_drop_duplicates(stream: DataFrame, out_path: str, checkpoint: str, av
 
 
 def stream_latest_per_key(stream: DataFrame, root: str, key: list[str], order: list[str], checkpoint: str,
-                          available_now: bool = True):
-    """Upsert every batch into the current table (latest row per key wins)."""
+                          available_now: bool = True, partition_by: list[str] | None = None):
+    """Upsert every batch into the current table (latest row per key wins).
+
+    Each batch commits the version numbered by its batch id, so a replayed
+    batch rebuilds the same version; only the buckets of ``partition_by``
+    that the batch touches are rewritten.
+    """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_version(spark, nans_to_nulls(batch), root, key, order, int(batch_id))
+        merge_version(spark, nans_to_nulls(batch), root, key, order, int(batch_id), partition_by)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

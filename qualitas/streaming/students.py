@@ -44,7 +44,7 @@ def live_latest_per_key(spark: SparkSession, data_dir: str, root: str | None = N
     """Keep the current table of the latest row per student and term up to date."""
     root = root or job_dir(spark, "stream_latest_record_per_key", data_dir, track_changes=False)
     jobs.stream_latest_per_key(student_stream(spark, data_dir), f"{root}/current", KEY,
-                               ["recorded_at", "received_at"], f"{root}/checkpoint")
+                               ["recorded_at", "received_at"], f"{root}/checkpoint", partition_by=["term"])
     return jobs.read_latest(spark, f"{root}/current", STUDENT_SCHEMA)
 
 

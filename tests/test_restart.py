@@ -52,12 +52,19 @@ def test_upsert_in_batches_equals_one_merge(spark, odd_dir):
     df = S.students(spark, odd_dir).select([F.nanvl(c, F.lit(None)).alias(c) if t == "double" else F.col(c)
                                             for c, t in S.students(spark, odd_dir).dtypes])
     whole = tempfile.mkdtemp(prefix="current-")
-    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"])
-    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"])
+    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
+    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
     parts = tempfile.mkdtemp(prefix="current-")
     for p in range(3):
         piece = df.where(F.pmod(F.xxhash64("received_at"), F.lit(3)) == p)
-        upsert_latest(spark, piece, parts, S.KEY, ["recorded_at", "received_at"])
+        upsert_latest(spark, piece, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
+    # A delivery of one term rewrites only that term's bucket.
+    one_term = df.where(F.col("term") == "2025-T3")
+    upsert_latest(spark, one_term, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
+    import os
+    last = max(int(n[2:]) for n in os.listdir(parts) if n.startswith("v="))
+    written = [n for n in os.listdir(f"{parts}/v={last}") if n.startswith("upsert_bucket=")]
+    assert len(written) == 1
     cols = ["student_id", "term", "recorded_at", "received_at"]
     a, b = read_current(spark, whole), read_current(spark, parts)
     assert bag(spark_rows(a.select(cols))) == bag(spark_rows(b.select(cols)))
