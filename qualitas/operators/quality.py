@@ -285,7 +285,8 @@ def range_violations(df: DataFrame, rules, key: list[str]) -> DataFrame:
             F.lit(rule.column).alias("column"), v.alias("value"),
             F.lit(rule.text).alias("rule"), side.alias("side"))))
     return (df.where(any_broken)
-            .select(*key, F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("_v"))
+            .select(*key, F.explode(F.array(*items)).alias("_v"))
+            .where(F.col("_v").isNotNull())
             .select(*key, "_v.column", "_v.value", "_v.rule", "_v.side"))
 
 

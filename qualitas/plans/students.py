@@ -406,7 +406,7 @@ def range_gate(spark, data_dir):
     df = students(spark, data_dir)
     out = job_dir(spark, "split_by_range_rules", data_dir)
     labels = [F.when(quality._breaks(df, r), F.lit(f"{r.column}: {r.text}")) for r in RULES]
-    failed = F.filter(F.array(*labels), lambda x: x.isNotNull())
+    failed = F.array_compact(F.array(*labels))
     tagged = df.withColumn("failed_rules", failed)
     tagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(f"{out}/accepted")
     tagged.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{out}/rejected")

@@ -67,8 +67,8 @@ def ingest(spark: SparkSession, source: str, schema: T.StructType, checks: dict[
     """
     from qualitas.functions.expressions import nans_to_nulls
     raw = nans_to_nulls(spark.read.format(fmt).schema(schema).load(source))
-    reasons = F.filter(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(reason))
-                                 for reason, cond in checks.items()]), lambda r: r.isNotNull())
+    reasons = F.array_compact(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(reason))
+                                        for reason, cond in checks.items()]))
     tagged = raw.withColumn("_reasons", reasons)
     good = tagged.where(F.size("_reasons") == 0).drop("_reasons")
     bad = tagged.where(F.size("_reasons") > 0).withColumn("reason", F.array_join("_reasons", "; ")).drop("_reasons")
