@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -49,6 +51,20 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
         return path
 
 
+@functools.lru_cache(maxsize=1)
+def code_tag() -> str:
+    """A digest of this library's source, so saved outputs of older code are never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _dirs, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str, track_changes: bool = True) -> str:
     """A folder for one job's outputs.
 
@@ -56,9 +72,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str, track_changes: bool = T
     unchanged inputs: a rerun finds its committed outputs again, while new
     or changed input files lead to a fresh folder.  Without it the folder
     depends on the input paths only, for jobs that resume or merge as new
-    data arrives (streams, the current table of latest rows).
+    data arrives (streams, the current table of latest rows).  Either way a
+    change to this library's code starts a fresh folder.
     """
-    keys = [_fingerprint(spark, i) if track_changes else i for i in inputs]
+    keys = [code_tag()] + [_fingerprint(spark, i) if track_changes else i for i in inputs]
     digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}-{digest}"
 
