@@ -56,7 +56,7 @@ FULL_SEARCH_PAIRS = 20_000_000
 
 @dataclass(frozen=True)
 class KnnResult:
-    """The filled table and the fill of every searched query vector (``ti``, ``qvec``, ``fill``)."""
+    """The filled table and the fill of every searched query vector (``ti``, ``qvec``, ``fill``, ``donors``)."""
 
     filled: DataFrame
     fills: DataFrame
@@ -162,7 +162,10 @@ def _candidates(pending: DataFrame, donors: DataFrame, plans: list[_Plan], m: in
 
 def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
               tiebreak: str | None = None, max_rounds: int | None = None) -> DataFrame:
-    """The fill of every distinct query vector: ``ti``, ``qvec``, ``fill``.
+    """The fill of every distinct query vector: ``ti``, ``qvec``, ``fill``, ``donors``.
+
+    ``donors`` is the number of neighbours averaged (0 when the column mean
+    was used).
 
     ``ti`` indexes ``targets``; ``qvec`` holds the other features in feature
     order.  ``max_rounds`` caps the grid doubling; a capped search is
@@ -205,7 +208,7 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
         done = F.lit(True) if final else (
             (F.coalesce(F.col("_cnt"), F.lit(0)) >= k) & (F.col("_kth") < F.lit(width * width)))
         status = cut_lineage(status.withColumn("_done", done))
-        resolved.append(status.where("_done").select("ti", *vs, "_fill"))
+        resolved.append(status.where("_done").select("ti", *vs, "_fill", F.coalesce("_cnt", F.lit(0)).alias("_cnt")))
         pending = status.where(~F.col("_done")).select("ti", *vs)
         pending_count = 0 if final else pending.count()
         if final or pending_count == 0:
@@ -213,10 +216,11 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
         width *= GROWTH
 
     found = reduce(lambda a, b: a.unionByName(b), resolved).select(
-        F.col("ti").alias("_ti"), *[F.col(v).alias(f"_{v}") for v in vs], "_fill")
+        F.col("ti").alias("_ti"), *[F.col(v).alias(f"_{v}") for v in vs], "_fill", "_cnt")
     cond = (queries["ti"] == found["_ti"]) & _all_of([queries[v].eqNullSafe(found[f"_{v}"]) for v in vs])
-    return (queries.join(found, cond, "left").select("ti", *vs, "_fill").join(F.broadcast(means), "ti")
-            .select("ti", F.array(*vs).alias("qvec"), F.coalesce(F.col("_fill"), F.col("_mean")).alias("fill")))
+    return (queries.join(found, cond, "left").select("ti", *vs, "_fill", "_cnt").join(F.broadcast(means), "ti")
+            .select("ti", F.array(*vs).alias("qvec"), F.coalesce(F.col("_fill"), F.col("_mean")).alias("fill"),
+                    F.coalesce(F.col("_cnt"), F.lit(0)).cast("long").alias("donors")))
 
 
 def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
@@ -241,3 +245,34 @@ def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = N
         F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).cast(df.schema[c].dataType).alias(c)
         if c in targets else F.col(c) for c in df.columns])
     return KnnResult(complete.unionByName(filled), fills)
+
+
+def knn_fill_sources(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
+                     tiebreak: str | None = None) -> DataFrame:
+    """Per target column: gaps, and how many were filled from ``k`` donors, from fewer, or from the mean.
+
+    Shows where neighbours are scarce, so a reader can judge how much a
+    filled value rests on similar rows.
+    """
+    targets = list(targets or features)
+    fills = broadcast_if_small(knn_fills(df, features, targets, k, tiebreak))
+    base = nans_to_nulls(df, features)
+    items = []
+    for ti, t in enumerate(targets):
+        others = [f for f in features if f != t]
+        pad = [F.lit(None).cast("double")] * (_slots(len(features)) - len(others))
+        key = F.array(*[F.col(o).cast("double") for o in others], *pad)
+        items.append(F.when(F.col(t).isNull(), F.struct(F.lit(ti).alias("ti"), key.alias("qvec"))))
+    gaps = base.select(F.explode(F.array(*items)).alias("g")).where(F.col("g").isNotNull()).select("g.*")
+    counted = gaps.groupBy("ti", "qvec").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = counted.join(fills, ["ti", "qvec"], "left")
+    per = joined.groupBy("ti").agg(
+        F.sum("_rows").cast("long").alias("gaps"),
+        F.sum(F.when(F.col("donors") >= k, F.col("_rows")).otherwise(0)).cast("long").alias("from_k_donors"),
+        F.sum(F.when((F.col("donors") > 0) & (F.col("donors") < k), F.col("_rows")).otherwise(0)).cast("long")
+        .alias("from_fewer_donors"),
+        F.sum(F.when(F.col("donors") == 0, F.col("_rows")).otherwise(0)).cast("long").alias("from_column_mean"))
+    names = df.sparkSession.createDataFrame([(i, t) for i, t in enumerate(targets)], "ti int, column string")
+    return (F.broadcast(names).join(per, "ti", "left")
+            .select("column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                for c in ("gaps", "from_k_donors", "from_fewer_donors", "from_column_mean")]))

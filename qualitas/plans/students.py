@@ -521,3 +521,9 @@ def school_city_mismatches(spark, data_dir):
             .where(F.col("canonical") != F.col("school_city")))
     return rows.select("student_id", "term", "school_id", "city", F.col("canonical").alias("canonical_city"),
                        "school_city")
+
+
+def knn_fill_breakdown(spark, data_dir):
+    """Per measure: gaps and whether their k-NN fills rest on five donors, fewer, or the column mean."""
+    return knn.knn_fill_sources(students(spark, data_dir), ["marks_science", "attendance_pct", "marks_math"],
+                                k=5, tiebreak="student_id")

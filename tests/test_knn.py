@@ -87,3 +87,22 @@ def test_grid_rounds_match_brute_force(spark, monkeypatch):
     pdf.loc[7, FEATURES] = [-10.0, 141.0, np.nan]
     pdf.loc[8, FEATURES] = [np.nan, np.nan, 999.0]
     _compare(spark, pdf)
+
+
+def test_fill_sources_count_every_gap(spark):
+    from qualitas.operators.knn import knn_fill_sources
+    pdf = pd.DataFrame({
+        "student_id": [1, 2, 3, 4, 5, 6, 7, 8],
+        "marks_science": [10.0, 11.0, 12.0, 13.0, 14.0, 15.0, np.nan, np.nan],
+        "attendance_pct": [50.0, 51.0, np.nan, 53.0, 54.0, 55.0, 56.0, np.nan],
+        "marks_math": [1.0, 2.0, 3.0, np.nan, 5.0, 6.0, 7.0, np.nan],
+    })
+    df = spark.createDataFrame(pdf, SCHEMA)
+    got = {r.column: r for r in knn_fill_sources(df, FEATURES, k=5, tiebreak="student_id").collect()}
+    # Row 8 misses everything: its fills come from the column means.
+    assert got["marks_science"].gaps == 2 and got["marks_science"].from_column_mean == 1
+    assert got["marks_science"].from_k_donors == 1
+    assert got["attendance_pct"].gaps == 2 and got["attendance_pct"].from_column_mean == 1
+    assert got["marks_math"].gaps == 2 and got["marks_math"].from_k_donors == 1
+    for r in got.values():
+        assert r.gaps == r.from_k_donors + r.from_fewer_donors + r.from_column_mean
