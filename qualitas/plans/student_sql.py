@@ -363,3 +363,21 @@ SCHOOL_CITY_MISMATCH_SQL = (
     f"SELECT r.student_id, r.term, r.school_id, r.city, {canonical('r.city')} AS canonical_city, "
     f"s.city AS school_city FROM student_records r JOIN schools s ON s.school_id = r.school_id "
     f"WHERE r.city IS NOT NULL AND {canonical('r.city')} <> s.city")
+
+SCORE_DRIFT_ALERTS_SQL = f"""
+WITH daily AS ({DAILY_ARRIVAL_SCORECARD_SQL}),
+based AS (
+  SELECT d.arrival_date, d.rows, d.completeness_pct, d.validity_pct,
+         (SELECT median(p.completeness_pct) FROM daily p
+           WHERE p.arrival_date >= d.arrival_date - INTERVAL 30 DAY AND p.arrival_date < d.arrival_date)
+           AS completeness_baseline,
+         (SELECT median(p.validity_pct) FROM daily p
+           WHERE p.arrival_date >= d.arrival_date - INTERVAL 30 DAY AND p.arrival_date < d.arrival_date)
+           AS validity_baseline
+  FROM daily d)
+SELECT arrival_date, rows, completeness_pct, completeness_baseline, validity_pct, validity_baseline,
+       coalesce(completeness_pct < completeness_baseline - 2.0, false) AS completeness_drop,
+       coalesce(validity_pct < validity_baseline - 2.0, false) AS validity_drop
+FROM based
+WHERE coalesce(completeness_pct < completeness_baseline - 2.0, false)
+   OR coalesce(validity_pct < validity_baseline - 2.0, false)"""

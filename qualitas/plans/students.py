@@ -527,3 +527,30 @@ def knn_fill_breakdown(spark, data_dir):
     """Per measure: gaps and whether their k-NN fills rest on five donors, fewer, or the column mean."""
     return knn.knn_fill_sources(students(spark, data_dir), ["marks_science", "attendance_pct", "marks_math"],
                                 k=5, tiebreak="student_id")
+
+
+def score_drift_days(spark, data_dir, margin: float = 2.0, lookback_days: int = 30):
+    """Arrival days whose completeness or validity drops below the recent median by more than ``margin``.
+
+    The baseline of a day is the median score of the arrival days in the
+    ``lookback_days`` before it (the day itself excluded); days without
+    history get no baseline and no alert.  It works on the daily scorecard,
+    one row per calendar day, so it stays small at any table size.
+    """
+    daily = scorecard_per_arrival_day(spark, data_dir)
+    day = F.unix_date("arrival_date")
+    # Each day's scores are dealt to the days that count it as history:
+    # ``lookback_days`` rows per day, then a grouped median per day.
+    history = daily.select(
+        F.explode(F.sequence(day + 1, day + lookback_days)).alias("_target"),
+        F.col("completeness_pct").alias("_c"), F.col("validity_pct").alias("_v"))
+    baseline = history.groupBy("_target").agg(F.median("_c").alias("completeness_baseline"),
+                                              F.median("_v").alias("validity_baseline"))
+    with_base = daily.join(baseline, day == F.col("_target"), "left").select(
+        "arrival_date", "rows", "completeness_pct", "validity_pct", "completeness_baseline", "validity_baseline")
+    drop_c = F.col("completeness_pct") < F.col("completeness_baseline") - F.lit(margin)
+    drop_v = F.col("validity_pct") < F.col("validity_baseline") - F.lit(margin)
+    return (with_base.where(F.coalesce(drop_c, F.lit(False)) | F.coalesce(drop_v, F.lit(False)))
+            .select("arrival_date", "rows", "completeness_pct", "completeness_baseline", "validity_pct",
+                    "validity_baseline", F.coalesce(drop_c, F.lit(False)).alias("completeness_drop"),
+                    F.coalesce(drop_v, F.lit(False)).alias("validity_drop")))

@@ -59,6 +59,7 @@ CASES = [
     (S.range_gate, Q.SPLIT_BY_RANGE_RULES_SQL),
     (S.ingest_records, Q.INGEST_STUDENT_RECORDS_SQL),
     (S.school_city_mismatches, Q.SCHOOL_CITY_MISMATCH_SQL),
+    (S.score_drift_days, Q.SCORE_DRIFT_ALERTS_SQL),
 ]
 
 
