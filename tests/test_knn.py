@@ -1,9 +1,7 @@
-import math
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from qualitas.operators.knn import knn_impute
 from tests.brute_force import knn_fill

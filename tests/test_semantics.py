@@ -1,9 +1,7 @@
 """Edge cases of the rules the operators implement, on small rows built here."""
 
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from qualitas.functions.expressions import normalize_text, r1, round_half_even_int, signed_label
 from qualitas.operators import cleaning, imputation, profiling, quality
