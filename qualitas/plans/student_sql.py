@@ -381,3 +381,12 @@ SELECT arrival_date, rows, completeness_pct, completeness_baseline, validity_pct
 FROM based
 WHERE coalesce(completeness_pct < completeness_baseline - 2.0, false)
    OR coalesce(validity_pct < validity_baseline - 2.0, false)"""
+
+SCHOOL_TERM_COMPLETENESS_SQL = (
+    "WITH t AS (SELECT school_id, term, count(*) AS rows, "
+    + r1("(" + " + ".join(f"(1 - count_if({missing(c)}) / count(*)) * 100" for c in COLUMNS) + f") / {len(COLUMNS)}")
+    + " AS completeness_pct FROM student_records GROUP BY school_id, term) "
+    "SELECT school_id, term, rows, completeness_pct, "
+    "lag(term) OVER (PARTITION BY school_id ORDER BY term) AS previous_term, "
+    + r1("completeness_pct - lag(completeness_pct) OVER (PARTITION BY school_id ORDER BY term)")
+    + " AS change FROM t")

@@ -554,3 +554,21 @@ def score_drift_days(spark, data_dir, margin: float = 2.0, lookback_days: int =
             .select("arrival_date", "rows", "completeness_pct", "completeness_baseline", "validity_pct",
                     "validity_baseline", F.coalesce(drop_c, F.lit(False)).alias("completeness_drop"),
                     F.coalesce(drop_v, F.lit(False)).alias("validity_drop")))
+
+
+def school_term_completeness(spark, data_dir):
+    """Per school and term: rows, completeness, and the change since the school's previous term.
+
+    Rows are first reduced to one aggregate row per (school, term); the
+    previous-term lookup is a window over those few rows per school.
+    """
+    df = students(spark, data_dir)
+    present = [(1 - F.try_divide(F.count_if(is_missing(df, c)), F.count(F.lit(1)))) * 100 for c in df.columns]
+    per_term = df.groupBy("school_id", "term").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        r1(sum(present[1:], present[0]) / len(present)).cast("double").alias("completeness_pct"))
+    w = Window.partitionBy("school_id").orderBy("term")
+    return per_term.select(
+        "school_id", "term", "rows", "completeness_pct",
+        F.lag("term").over(w).alias("previous_term"),
+        r1(F.col("completeness_pct") - F.lag("completeness_pct").over(w)).cast("double").alias("change"))

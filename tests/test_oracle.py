@@ -60,6 +60,7 @@ CASES = [
     (S.ingest_records, Q.INGEST_STUDENT_RECORDS_SQL),
     (S.school_city_mismatches, Q.SCHOOL_CITY_MISMATCH_SQL),
     (S.score_drift_days, Q.SCORE_DRIFT_ALERTS_SQL),
+    (S.school_term_completeness, Q.SCHOOL_TERM_COMPLETENESS_SQL),
 ]
 
 
