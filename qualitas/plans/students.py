@@ -92,38 +92,47 @@ def overall_quality(spark, data_dir):
 
 
 def completeness_per_column(spark, data_dir):
+    """Per column, the percentage of values present (NaN counts as missing)."""
     return quality.completeness_by_column(students(spark, data_dir))
 
 
 def completeness_overall(spark, data_dir):
+    """Mean over all columns of the share of present values, rounded."""
     return quality.completeness_score(students(spark, data_dir))
 
 
 def validity_per_rule(spark, data_dir):
+    """Per range rule: values checked, values breaking it and the validity percentage."""
     return quality.validity_detail(students(spark, data_dir), RULES)
 
 
 def validity_overall(spark, data_dir):
+    """Mean of the rounded per-rule validity percentages, rounded."""
     return quality.validity_score(students(spark, data_dir), RULES)
 
 
 def duplicate_row_count(spark, data_dir):
+    """Rows, distinct full rows and surplus exact copies."""
     return quality.duplicate_count(students(spark, data_dir))
 
 
 def duplicate_student_term_count(spark, data_dir):
+    """Rows, distinct (student, term) keys and surplus rows sharing a key."""
     return quality.duplicate_key_count(students(spark, data_dir), KEY)
 
 
 def uniqueness(spark, data_dir):
+    """Share of rows that are not surplus exact copies, rounded."""
     return quality.uniqueness_score(students(spark, data_dir))
 
 
 def city_consistency(spark, data_dir):
+    """Distinct raw and tidied city spellings and the consistency percentage."""
     return quality.consistency_score(students(spark, data_dir), "city")
 
 
 def city_spelling_map(spark, data_dir):
+    """Each distinct raw city spelling with its trimmed, title-cased form."""
     return quality.consistency_map(students(spark, data_dir), "city")
 
 
@@ -133,19 +142,23 @@ def out_of_range_values(spark, data_dir):
 
 
 def repeated_rows(spark, data_dir):
+    """All copies of every row that occurs more than once, with its number of copies."""
     return quality.duplicate_rows(students(spark, data_dir))
 
 
 def repeat_flags(spark, data_dir):
+    """Every row with a flag marking all but one copy of each set of equal rows."""
     return quality.flag_repeats(students(spark, data_dir))
 
 
 def scorecard_per_school(spark, data_dir):
+    """The four quality scores of each school's rows (unknown school as its own group)."""
     df = students(spark, data_dir)
     return quality.grouped_scorecard(df, QUALITY, {"school_id": F.col("school_id")})
 
 
 def scorecard_per_term(spark, data_dir):
+    """The four quality scores of each term's rows."""
     df = students(spark, data_dir)
     return quality.grouped_scorecard(df, QUALITY, {"term": F.col("term")})
 
@@ -186,6 +199,7 @@ def completeness_per_school(spark, data_dir):
 
 
 def validity_per_term(spark, data_dir):
+    """Per term and range rule: values checked and values breaking it."""
     df = students(spark, data_dir)
     return quality.validity_by_group(df, RULES, {"term": F.col("term")})
 
@@ -201,35 +215,43 @@ def term_over_term(spark, data_dir, before_term: str = "2025-T2", after_term: st
 # ---- profiling -------------------------------------------------------------
 
 def student_table_info(spark, data_dir):
+    """The table's shape: per column its position, type and non-missing count."""
     return profiling.table_info(students(spark, data_dir))
 
 
 def student_numeric_summary(spark, data_dir):
+    """Count, mean, std, min, exact quartiles and max of every numeric column."""
     df = students(spark, data_dir)
     return profiling.describe_numeric(df, ["student_id", "school_id", *MEASURES])
 
 
 def student_missing_report(spark, data_dir):
+    """Columns with missing values, with their count and percentage."""
     return profiling.missing_report(students(spark, data_dir))
 
 
 def student_text_values(spark, data_dir):
+    """Every distinct value of the text columns, to reveal spelling variants."""
     return profiling.distinct_values(students(spark, data_dir), ["term", "city", "teacher_notes"])
 
 
 def measure_distributions(spark, data_dir):
+    """Excess kurtosis, mean, exact median and their gap for the three measures."""
     return profiling.distribution_stats(students(spark, data_dir), MEASURES)
 
 
 def measure_kurtosis_gate(spark, data_dir):
+    """Per measure, whether heavy tails advise median rather than mean imputation."""
     return profiling.kurtosis_gate(students(spark, data_dir), MEASURES, 3.0)
 
 
 def school_profile(spark, data_dir):
+    """Per column of the school table: type, missing values and distinct values."""
     return profiling.profile(schools(spark, data_dir))
 
 
 def student_defects(spark, data_dir):
+    """Counts of gaps, impossible values, exact duplicate rows and city spellings."""
     df = students(spark, data_dir)
     return profiling.defect_summary(
         df, {"missing_math": "marks_math", "missing_attendance": "attendance_pct"},
@@ -238,16 +260,19 @@ def student_defects(spark, data_dir):
 
 
 def first_arrivals(spark, data_dir, n: int = 10):
+    """The first rows in arrival order (received_at, then the key and the other columns)."""
     return profiling.preview(students(spark, data_dir), n, ARRIVAL_ORDER)
 
 
 # ---- cities ----------------------------------------------------------------
 
 def tidy_school_names(spark, data_dir):
+    """School names with surrounding white space removed and title-cased."""
     return schools(spark, data_dir).select("school_id", normalize_text("school_name").alias("school_name"))
 
 
 def canonical_cities(spark, data_dir):
+    """Every row with its city replaced by the vocabulary's canonical label (unknown spellings tidied)."""
     return cleaning.canonicalize(students(spark, data_dir), "city", vocabulary(spark, data_dir))
 
 
@@ -312,31 +337,38 @@ def orphan_school_codes(spark, data_dir):
 # ---- repair ----------------------------------------------------------------
 
 def distinct_student_rows(spark, data_dir):
+    """One copy of each distinct row (NaN read as null)."""
     return cleaning.drop_duplicate_rows(nans_to_nulls(students(spark, data_dir)))
 
 
 def capped_measures(spark, data_dir):
+    """Science marks floored at 0 and attendance capped at 100; gaps stay gaps."""
     return cleaning.cap_values(nans_to_nulls(students(spark, data_dir)), CAPS)
 
 
 def whole_math_marks(spark, data_dir):
+    """Maths marks rounded to whole numbers, halves to even."""
     df = nans_to_nulls(students(spark, data_dir))
     return cleaning.round_to_int(df, ["marks_math"]).select("student_id", "term", "recorded_at", "marks_math")
 
 
 def attendance_median_fill(spark, data_dir):
+    """Missing attendance filled with the exact median attendance; other values unchanged."""
     return imputation.impute_median(students(spark, data_dir), ["attendance_pct"])
 
 
 def city_mode_fill(spark, data_dir):
+    """Missing cities filled with the most frequent city value (ties to the smallest)."""
     return imputation.impute_mode(students(spark, data_dir), ["city"])
 
 
 def measures_gated_fill(spark, data_dir):
+    """Each measure's gaps filled with its median if its tails are heavy, else its mean."""
     return imputation.impute_mean_or_median(students(spark, data_dir), MEASURES, 3.0)
 
 
 def measures_knn_fill(spark, data_dir):
+    """Gaps in marks and attendance filled from the five most similar rows (exact search)."""
     df = students(spark, data_dir)
     return knn.knn_impute(df, ["marks_science", "attendance_pct", "marks_math"], k=5,
                           tiebreak="student_id").filled
@@ -350,12 +382,14 @@ def measures_approx_knn_fill(spark, data_dir, rounds: int = 3):
 
 
 def dedup_counts(spark, data_dir):
+    """Rows before and after canonicalising cities and dropping exact duplicates."""
     df = nans_to_nulls(students(spark, data_dir))
     canon = cleaning.canonicalize(df, "city", vocabulary(spark, data_dir))
     return cleaning.dedup_report(df, cleaning.drop_duplicate_rows(canon))
 
 
 def cap_counts(spark, data_dir):
+    """Per capped column: the bounds, the values capping changes and the range left afterwards."""
     return cleaning.cap_report(students(spark, data_dir), CAPS)
 
 
@@ -373,11 +407,13 @@ def cleaned_records(spark, data_dir):
 
 
 def fill_report(spark, data_dir):
+    """Per column: gaps before and after the median, mode and k-NN fills, and the fill values."""
     out = _clean_bundle(spark, data_dir)
     return spark.read.parquet(f"{out}/imputation_report")
 
 
 def before_after_scores(spark, data_dir):
+    """Scores of the raw table and of the repaired table per dimension and overall, with the change."""
     return spark.read.parquet(f"{_clean_bundle(spark, data_dir)}/score_comparison")
 
 
@@ -389,11 +425,13 @@ def full_quality_run(spark, data_dir):
 
 
 def profiling_stage(spark, data_dir):
+    """The profile stage: profile the raw table and save it with the data; returns the profile."""
     out = job_dir(spark, "profile_stage", data_dir)
     return stages.profile_stage(students(spark, data_dir), out, gate_column="attendance_pct")
 
 
 def scoring_stage(spark, data_dir):
+    """The quality stage: score the raw table and save the scorecard bundle; returns the scorecard."""
     out = job_dir(spark, "quality_stage", data_dir)
     card = stages.quality_stage(students(spark, data_dir), QUALITY, ROW_REF, out)
     return card.select("dimension", "score_pct", "description")
@@ -449,21 +487,25 @@ def latest_per_student_term(spark, data_dir):
 # ---- test-data operators ---------------------------------------------------
 
 def drawn_labels(spark, data_dir):
+    """A label drawn per row key from a fixed pool, repeatable for the same seed."""
     df = students(spark, data_dir)
     return synthetic.draw_category(df.select(*ROW_REF), ROW_REF, "drawn", DRAW_POOL, SEED)
 
 
 def planted_gaps(spark, data_dir):
+    """Six random cells blanked on disjoint rows (three per column), for testing gap filling."""
     return synthetic.inject_nulls(students(spark, data_dir), {"marks_math": 3, "attendance_pct": 3}, SEED)
 
 
 def planted_bad_values(spark, data_dir):
+    """Impossible values planted in selected rows, for testing validity checks."""
     df = students(spark, data_dir)
     df = synthetic.inject_values(df, F.col("student_id") % 997 == 6, "marks_science", -10.0)
     return synthetic.inject_values(df, F.col("student_id") % 997 == 3, "attendance_pct", 141.0)
 
 
 def planted_copies(spark, data_dir):
+    """Exact copies of selected rows appended, for testing duplicate checks."""
     df = students(spark, data_dir)
     return synthetic.inject_duplicates(df, (F.col("student_id") % 500).isin(8, 24))
 
@@ -477,11 +519,13 @@ def quick_profile(spark, data_dir):
 
 
 def sketch_quartiles(spark, data_dir):
+    """Quartiles of the three measures from a sketch, within a 1% rank error."""
     from qualitas.operators.approx import approx_quartiles
     return approx_quartiles(students(spark, data_dir), MEASURES)
 
 
 def sketch_uniqueness(spark, data_dir):
+    """Uniqueness score from a sketch estimate of distinct rows, within 1%."""
     from qualitas.operators.approx import approx_uniqueness
     return approx_uniqueness(students(spark, data_dir))
 
