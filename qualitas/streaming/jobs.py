@@ -94,20 +94,16 @@ def stream_latest_per_key(stream: DataFrame, root: str, key: list[str], order: l
     return _run(writer, available_now)
 
 
-def _overwrite_one_row(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
-    return write
-
-
 def stream_scorecard(stream: DataFrame, config: QualityConfig, root: str, available_now: bool = True) -> None:
     """Keep the four-dimension scorecard of every row read so far at ``root/scorecard``.
 
-    Four small streaming aggregates feed it: running counters of missing,
-    checked and invalid values; the number of distinct full rows; and the
-    numbers of distinct raw and normalised text values.  Each keeps its own
-    checkpoint and overwrites a one-row table per batch; the scorecard is
-    rebuilt from those tables after each batch.
+    Three streaming queries feed it: running counters of missing, checked
+    and invalid values; the number of distinct full rows; and the distinct
+    raw text values, whose first arrivals are normalised (only those, not
+    every row) into a small table of spellings.  Each query keeps its own
+    checkpoint and overwrites its output per batch (spelling batches are
+    written under their batch id), so replays are idempotent; the scorecard
+    is rebuilt from those outputs after each batch.
     """
     spark = stream.sparkSession
     use_rocksdb_state(spark)
@@ -118,28 +114,40 @@ def stream_scorecard(stream: DataFrame, config: QualityConfig, root: str, availa
         *[F.count_if(is_missing(stream, c)).alias(f"miss_{i}") for i, c in enumerate(cols)],
         *[F.count_if(is_present(stream, r.column)).alias(f"checked_{j}") for j, r in enumerate(config.rules)],
         *[F.count_if(_breaks(stream, r)).alias(f"invalid_{j}") for j, r in enumerate(config.rules)])
-    parts = {"counters": counters, "distinct_rows": stream.dropDuplicates().agg(n.alias("distinct_rows"))}
-    if config.text_column:
-        t = config.text_column
-        raw = stream.where(F.col(t).isNotNull()).select(t)
-        parts["distinct_raw"] = raw.dropDuplicates().agg(n.alias("distinct_raw"))
-        parts["distinct_norm"] = (raw.select(normalize_text(t).alias("_norm")).dropDuplicates()
-                                  .agg(n.alias("distinct_norm")))
+    totals = {"counters": counters, "distinct_rows": stream.dropDuplicates().agg(n.alias("distinct_rows"))}
+    names = list(totals) + (["spellings"] if config.text_column else [])
 
-    def write_and_refresh(path: str):
-        write = _overwrite_one_row(path)
+    def refresh() -> None:
+        refresh_scorecard(spark, config, root, len(cols), names)
 
+    def write_total(path: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
-            refresh_scorecard(spark, config, root, len(cols), list(parts))
+            batch.coalesce(1).write.mode("overwrite").parquet(path)
+            refresh()
         return handle
 
-    for name, agg in parts.items():
+    for name, agg in totals.items():
         writer = (agg.writeStream.outputMode("complete")
-                  .foreachBatch(write_and_refresh(f"{root}/parts/{name}"))
+                  .foreachBatch(write_total(f"{root}/parts/{name}"))
                   .option("checkpointLocation", f"{root}/checkpoints/{name}"))
         _run(writer, available_now)
-    refresh_scorecard(spark, config, root, len(cols), list(parts))
+
+    if config.text_column:
+        t = config.text_column
+        first_seen = stream.where(F.col(t).isNotNull()).select(F.col(t).alias("raw")).dropDuplicates()
+
+        def add_spellings(batch: DataFrame, batch_id: int) -> None:
+            batch.select("raw", normalize_text("raw").alias("norm")).write.mode("overwrite") \
+                .parquet(f"{root}/spelling_table/batch={int(batch_id)}")
+            table = spark.read.parquet(f"{root}/spelling_table")
+            table.agg(n.alias("distinct_raw"), F.count_distinct("norm").alias("distinct_norm")) \
+                .coalesce(1).write.mode("overwrite").parquet(f"{root}/parts/spellings")
+            refresh()
+
+        writer = (first_seen.writeStream.outputMode("append").foreachBatch(add_spellings)
+                  .option("checkpointLocation", f"{root}/checkpoints/spellings"))
+        _run(writer, available_now)
+    refresh()
 
 
 def refresh_scorecard(spark: SparkSession, config: QualityConfig, root: str, ncols: int,
@@ -148,6 +156,7 @@ def refresh_scorecard(spark: SparkSession, config: QualityConfig, root: str, nco
     if not all(path_exists(spark, f"{root}/parts/{name}") for name in names):
         return
     tables = [spark.read.parquet(f"{root}/parts/{name}") for name in names]
+    # Each table holds one row of running totals.
     stats = reduce(lambda a, b: a.crossJoin(b), tables)
     scores = score_columns(config, ncols)
     wide = stats.select(*[e.alias(k) for k, e in scores.items()])
@@ -155,7 +164,7 @@ def refresh_scorecard(spark: SparkSession, config: QualityConfig, root: str, nco
              zip(("Completeness", "Validity", "Uniqueness", "Consistency"),
                  ("completeness_pct", "validity_pct", "uniqueness_pct", "consistency_pct"))]
     card = wide.select(F.inline(F.array(*items)))
-    # Materialise before overwriting: the new card must not read the folder it replaces.
+    # Materialise the four scores before overwriting: the new card must not read the folder it replaces.
     rows = card.collect()
     spark.createDataFrame(rows, "dimension string, score_pct double").coalesce(1) \
         .write.mode("overwrite").parquet(f"{root}/scorecard")
