@@ -390,3 +390,11 @@ SCHOOL_TERM_COMPLETENESS_SQL = (
     "lag(term) OVER (PARTITION BY school_id ORDER BY term) AS previous_term, "
     + r1("completeness_pct - lag(completeness_pct) OVER (PARTITION BY school_id ORDER BY term)")
     + " AS change FROM t")
+
+SCHOOL_RULE_BREAKERS_SQL = (
+    "SELECT \"column\", school_id, checked, invalid, invalid_pct, CAST(row_number() OVER (PARTITION BY \"column\" "
+    "ORDER BY invalid_pct DESC NULLS LAST, school_id ASC NULLS LAST) AS INTEGER) AS rank FROM ("
+    + _union([f"SELECT '{c}' AS column, school_id, count_if(NOT {missing(c)}) AS checked, "
+              f"count_if({_breaks(c)}) AS invalid, coalesce("
+              + r1(f"count_if({_breaks(c)}) / nullif(count_if(NOT {missing(c)}), 0) * 100")
+              + f", 0.0) AS invalid_pct FROM student_records GROUP BY school_id" for c in MEASURES]) + ")")

@@ -616,3 +616,19 @@ def school_term_completeness(spark, data_dir):
         "school_id", "term", "rows", "completeness_pct",
         F.lag("term").over(w).alias("previous_term"),
         r1(F.col("completeness_pct") - F.lag("completeness_pct").over(w)).cast("double").alias("change"))
+
+
+def school_rule_breakers(spark, data_dir):
+    """Per range rule, schools ranked by the share of their checked values that break it.
+
+    Counts come from one grouped aggregate per school; the ranking window
+    runs over one row per school and rule, a table bounded by the number of
+    schools.
+    """
+    df = students(spark, data_dir)
+    per = quality.validity_by_group(df, RULES, {"school_id": F.col("school_id")})
+    share = r1(F.try_divide(F.col("invalid"), F.col("checked")) * 100)
+    w = Window.partitionBy("column").orderBy(F.col("invalid_pct").desc_nulls_last(), F.col("school_id").asc_nulls_last())
+    return (per.select("column", "school_id", "checked", "invalid",
+                       F.coalesce(share, F.lit(0.0)).cast("double").alias("invalid_pct"))
+            .withColumn("rank", F.row_number().over(w).cast("int")))

@@ -61,6 +61,7 @@ CASES = [
     (S.school_city_mismatches, Q.SCHOOL_CITY_MISMATCH_SQL),
     (S.score_drift_days, Q.SCORE_DRIFT_ALERTS_SQL),
     (S.school_term_completeness, Q.SCHOOL_TERM_COMPLETENESS_SQL),
+    (S.school_rule_breakers, Q.SCHOOL_RULE_BREAKERS_SQL),
 ]
 
 
