@@ -398,3 +398,9 @@ SCHOOL_RULE_BREAKERS_SQL = (
               f"count_if({_breaks(c)}) AS invalid, coalesce("
               + r1(f"count_if({_breaks(c)}) / nullif(count_if(NOT {missing(c)}), 0) * 100")
               + f", 0.0) AS invalid_pct FROM student_records GROUP BY school_id" for c in MEASURES]) + ")")
+
+LATE_ARRIVAL_REPORT_SQL = (
+    "SELECT school_id, term, count(*) AS rows, "
+    "count_if((epoch_us(received_at) - epoch_us(recorded_at)) / 86400000000.0 > 20) AS late_rows, "
+    "max((epoch_us(received_at) - epoch_us(recorded_at)) / 86400000000.0) AS max_delay_days "
+    "FROM student_records GROUP BY school_id, term")

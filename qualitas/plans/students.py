@@ -632,3 +632,17 @@ def school_rule_breakers(spark, data_dir):
     return (per.select("column", "school_id", "checked", "invalid",
                        F.coalesce(share, F.lit(0.0)).cast("double").alias("invalid_pct"))
             .withColumn("rank", F.row_number().over(w).cast("int")))
+
+
+def late_arrivals(spark, data_dir, late_days: int = 20):
+    """Per school and term: rows, rows that reached us more than ``late_days`` after being recorded, worst delay.
+
+    Delays are measured in days between recorded_at and received_at; one
+    grouped aggregate, pre-combined per task.
+    """
+    df = students(spark, data_dir)
+    delay = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) / F.lit(86_400_000_000.0)
+    return df.groupBy("school_id", "term").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(delay > F.lit(float(late_days))).cast("long").alias("late_rows"),
+        F.max(delay).cast("double").alias("max_delay_days"))

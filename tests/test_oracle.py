@@ -62,6 +62,7 @@ CASES = [
     (S.score_drift_days, Q.SCORE_DRIFT_ALERTS_SQL),
     (S.school_term_completeness, Q.SCHOOL_TERM_COMPLETENESS_SQL),
     (S.school_rule_breakers, Q.SCHOOL_RULE_BREAKERS_SQL),
+    (S.late_arrivals, Q.LATE_ARRIVAL_REPORT_SQL),
 ]
 
 
