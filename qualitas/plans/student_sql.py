@@ -404,3 +404,10 @@ LATE_ARRIVAL_REPORT_SQL = (
     "count_if((epoch_us(received_at) - epoch_us(recorded_at)) / 86400000000.0 > 20) AS late_rows, "
     "max((epoch_us(received_at) - epoch_us(recorded_at)) / 86400000000.0) AS max_delay_days "
     "FROM student_records GROUP BY school_id, term")
+
+NOTE_QUALITY_FLAGS_SQL = (
+    "SELECT school_id, count(*) AS rows, count_if(teacher_notes IS NULL) AS missing_notes, "
+    "count_if(teacher_notes = '') AS empty_notes, "
+    f"count_if(teacher_notes <> '' AND {strip('teacher_notes')} = '') AS blank_notes, "
+    "count_if(length(teacher_notes) > 2000) AS long_notes, max(length(teacher_notes)) AS max_note_chars "
+    "FROM student_records GROUP BY school_id")

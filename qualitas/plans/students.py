@@ -646,3 +646,21 @@ def late_arrivals(spark, data_dir, late_days: int = 20):
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(delay > F.lit(float(late_days))).cast("long").alias("late_rows"),
         F.max(delay).cast("double").alias("max_delay_days"))
+
+
+def note_quality(spark, data_dir, long_chars: int = 2000):
+    """Per school: rows, and teacher notes that are missing, empty, blank, or pasted texts over ``long_chars``.
+
+    Blank means only white space (any Unicode white space); lengths are in
+    characters.  One grouped aggregate, pre-combined per task.
+    """
+    from qualitas.functions.expressions import strip
+    df = students(spark, data_dir)
+    note = F.col("teacher_notes")
+    return df.groupBy("school_id").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(note.isNull()).cast("long").alias("missing_notes"),
+        F.count_if(note == "").cast("long").alias("empty_notes"),
+        F.count_if((note != "") & (strip(note) == "")).cast("long").alias("blank_notes"),
+        F.count_if(F.length(note) > long_chars).cast("long").alias("long_notes"),
+        F.max(F.length(note)).cast("long").alias("max_note_chars"))

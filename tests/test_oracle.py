@@ -63,6 +63,7 @@ CASES = [
     (S.school_term_completeness, Q.SCHOOL_TERM_COMPLETENESS_SQL),
     (S.school_rule_breakers, Q.SCHOOL_RULE_BREAKERS_SQL),
     (S.late_arrivals, Q.LATE_ARRIVAL_REPORT_SQL),
+    (S.note_quality, Q.NOTE_QUALITY_FLAGS_SQL),
 ]
 
 
