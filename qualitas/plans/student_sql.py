@@ -411,3 +411,8 @@ NOTE_QUALITY_FLAGS_SQL = (
     f"count_if(teacher_notes <> '' AND {strip('teacher_notes')} = '') AS blank_notes, "
     "count_if(length(teacher_notes) > 2000) AS long_notes, max(length(teacher_notes)) AS max_note_chars "
     "FROM student_records GROUP BY school_id")
+
+REPEATED_NOTE_LINES_SQL = (
+    "SELECT school_id, teacher_notes, count(DISTINCT student_id) AS pupils, count(*) AS rows "
+    f"FROM student_records WHERE teacher_notes IS NOT NULL AND {strip('teacher_notes')} <> '' "
+    "GROUP BY school_id, teacher_notes HAVING count(DISTINCT student_id) >= 3")

@@ -664,3 +664,19 @@ def note_quality(spark, data_dir, long_chars: int = 2000):
         F.count_if((note != "") & (strip(note) == "")).cast("long").alias("blank_notes"),
         F.count_if(F.length(note) > long_chars).cast("long").alias("long_notes"),
         F.max(F.length(note)).cast("long").alias("max_note_chars"))
+
+
+def repeated_notes(spark, data_dir, min_pupils: int = 3):
+    """Per school: non-blank teacher notes written word for word for at least ``min_pupils`` different pupils.
+
+    Template text pasted into many rows shows up here.  Notes are compared
+    exactly; the count of distinct pupils per (school, note) is a grouped
+    distinct count, pre-combined per task, so one note repeated across a
+    third of the table is cheap.
+    """
+    from qualitas.functions.expressions import strip
+    df = students(spark, data_dir).where(F.col("teacher_notes").isNotNull() & (strip("teacher_notes") != ""))
+    return (df.groupBy("school_id", "teacher_notes")
+            .agg(F.count_distinct("student_id").cast("long").alias("pupils"),
+                 F.count(F.lit(1)).cast("long").alias("rows"))
+            .where(F.col("pupils") >= min_pupils))

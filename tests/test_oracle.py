@@ -64,6 +64,7 @@ CASES = [
     (S.school_rule_breakers, Q.SCHOOL_RULE_BREAKERS_SQL),
     (S.late_arrivals, Q.LATE_ARRIVAL_REPORT_SQL),
     (S.note_quality, Q.NOTE_QUALITY_FLAGS_SQL),
+    (S.repeated_notes, Q.REPEATED_NOTE_LINES_SQL),
 ]
 
 
