@@ -93,11 +93,13 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     """
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     lines = cut_lineage(named.mapInArrow(_line_batches, _LINES))
-    several = lines.groupBy("template").agg(F.min("copy").alias("_a"), F.max("copy").alias("_b")).where("_a != _b").select("template")
+    # Stored, so that adaptive execution can divide a common template's rows in the joins.
+    several = cut_lineage(lines.groupBy("template").agg(F.min("copy").alias("_a"), F.max("copy").alias("_b"))
+                          .where("_a != _b").select("template"))
     shared = cut_lineage(lines.join(several, "template"))
-    counted = (shared.groupBy("template", "copy").agg(F.min("id").alias("first"))
-               .groupBy("template").agg(F.count("copy").alias("texts"), F.min("first").alias("keeper"))
-               .where(F.col("texts") >= min_documents))
+    counted = cut_lineage(shared.groupBy("template", "copy").agg(F.min("id").alias("first"))
+                          .groupBy("template").agg(F.count("copy").alias("texts"), F.min("first").alias("keeper"))
+                          .where(F.col("texts") >= min_documents))
     hits = (shared.join(counted, "template").groupBy("id", "line")
             .agg(F.first("words").alias("words"), F.first("total").alias("total"), F.min("keeper").alias("keeper")))
     return (hits.groupBy("id").agg(F.sum("words").alias("words"), F.first("total").alias("total"),
