@@ -199,12 +199,13 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
 
     Returns ``key``, ``line`` (from 0), ``family``, ``probability`` and
     ``agreement`` (the part of a notice of the family that the line holds).
-    The classifier is fitted on the lines of
-    ``sample_documents`` documents, chosen by hash of ``key``; every line of
-    every document is then judged.  Null and empty texts have no lines.
+    The classifier is fitted on the first lines
+    of about ``sample_documents`` documents (twice as many at most), chosen by
+    hash of ``key``; every line of every document is then judged.  Null and empty texts have no lines.
     """
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    chosen = named.where("text is not null").orderBy(F.xxhash64("id"), "text").limit(sample_documents)
+    share = min(1.0, sample_documents / max(1, named.count()))
+    chosen = named.where(F.xxhash64("id") <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)).limit(2 * sample_documents)
     ordinary = [line for r in chosen.select(F.slice(F.split("text", "\n"), 1, 50).alias("lines")).collect() for line in r.lines if line.strip()]
     hits = named.mapInArrow(_find(train(docs.sparkSession, ordinary)), "id long, line int, family string, probability double, agreement double")
     return hits.where(F.col("agreement") >= AGREEMENT).withColumnRenamed("id", key)
