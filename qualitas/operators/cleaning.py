@@ -20,7 +20,7 @@ from qualitas.functions.expressions import (
     title_case,
 )
 from qualitas.operators.rules import CapBound
-from qualitas.session import broadcast_if_small
+from qualitas.session import cut_lineage
 
 
 def spelling_map(df: DataFrame, column: str, vocabulary: DataFrame,
@@ -34,7 +34,7 @@ def spelling_map(df: DataFrame, column: str, vocabulary: DataFrame,
     vocab = vocabulary.select(F.col(spelling_col).alias("lookup_form"),
                               F.col(canonical_col).alias("vocab_canonical"))
     keyed = raw.withColumn("lookup_form", lookup_form("raw"))
-    joined = keyed.join(broadcast_if_small(vocab, materialize=False), "lookup_form", "left")
+    joined = keyed.join(vocab, "lookup_form", "left")
     return joined.select(
         "raw", "lookup_form",
         F.coalesce(F.col("vocab_canonical"), title_case(strip("raw"))).alias("canonical"),
@@ -45,17 +45,11 @@ def canonicalize(df: DataFrame, column: str, vocabulary: DataFrame,
                  spelling_col: str = "spelling", canonical_col: str = "canonical_city") -> DataFrame:
     """Replace ``column`` by its canonical label; NULL stays NULL, other columns unchanged."""
     mapping = spelling_map(df, column, vocabulary, spelling_col, canonical_col).select("raw", "canonical")
-    mapping = broadcast_if_small(mapping)
+    mapping = cut_lineage(mapping)
     joined = df.join(mapping, df[column] == mapping["raw"], "left")
     return joined.select(*[(mapping["canonical"].alias(c) if c == column else df[c]) for c in df.columns])
 
 
-def canonical_expr_map(vocabulary_pairs: dict[str, str], column: str):
-    """Canonical label from a literal vocabulary map, for small fixed vocabularies."""
-    m = F.create_map(*[F.lit(x) for kv in vocabulary_pairs.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, lookup_form(column)), normalize_text(column))
-
-
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct full row, nulls comparing equal."""
     return df.dropDuplicates()
@@ -100,8 +94,3 @@ def cap_report(df: DataFrame, bounds: tuple[CapBound, ...] | list[CapBound]) ->
                       F.col(f"mx{i}").cast("double").alias("max_after"))
              for i, b in enumerate(bounds)]
     return wide.select(F.inline(F.array(*items)))
-
-
-def normalize_column(df: DataFrame, column: str) -> DataFrame:
-    """Strip surrounding white space and title-case one text column."""
-    return df.withColumn(column, normalize_text(column))

@@ -16,8 +16,11 @@ How it stays exact and scales:
   and the fills are joined back (broadcast after a size check).
 * **Search plans.**  A query with present features ``P`` meets donors whose
   shared features are ``C``, for every non-empty ``C`` in ``P``; each
-  (target, ``P``, ``C``) is a plan with its own scale ``m / |C|``.  All
-  plans of all target columns run together in the same jobs.
+  (target, ``P``, ``C``) is a plan with its own scale ``m / |C|``.  Only
+  plans whose null patterns occur in the table are made, and all of them run
+  together in the same jobs.
+* **Rows are reduced first.**  Of rows equal in every feature only the first
+  ``k`` are looked at.
 * **Donors are reduced per vector.**  Donors of a plan with the same
   coordinates are equally far from any query, so only the first ``k`` of
   them by (tie-break key, value) can ever be chosen.  ``row_number() <= k``
@@ -29,7 +32,9 @@ How it stays exact and scales:
   than ``w`` is found, so any unseen donor is at squared distance
   ``>= w**2``.  A query whose k-th best squared distance is below ``w**2``
   is final; the others are searched again with a wider ``w``.  Once ``w``
-  exceeds the span of the data every donor is in reach and the search ends;
+  exceeds the span of the data every donor is in reach and the search ends.
+  The first ``w`` follows from how dense the bulk of the donors lies, so a few
+  far-off values don't widen it;
   when few queries are left (queries times donors under a fixed budget)
   that last round is taken at once.
 """
@@ -40,18 +45,17 @@ import itertools
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitas.functions.expressions import nans_to_nulls
-from qualitas.session import broadcast_if_small, cut_lineage
+from qualitas.session import cut_lineage
 
-INITIAL_CELLS = 1024
 # Width factor between search rounds.
 GROWTH = 4.0
 # Once pending queries times reduced donors is at most this, the next round
 # reaches every donor at once (an exact search with a proven size bound).
-FULL_SEARCH_PAIRS = 20_000_000
+FULL_SEARCH_PAIRS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,31 +75,52 @@ class _Plan:
     shared: tuple[str, ...]
 
 
-def _subsets(items):
-    for r in range(len(items), 0, -1):
-        yield from itertools.combinations(items, r)
-
-
 def _all_of(conds):
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
-def _plans(features: list[str], targets: list[str]) -> list[_Plan]:
+def _null_patterns(base: DataFrame, features: list[str]) -> set[frozenset[str]]:
+    """The sets of features present together in some row: at most two to the number of features."""
+    rows = base.select(*[F.col(f).isNotNull() for f in features]).distinct().collect()
+    return {frozenset(f for f, there in zip(features, row) if there) for row in rows}
+
+
+def _plans(features: list[str], targets: list[str], patterns: set[frozenset[str]]) -> list[_Plan]:
     plans = []
     for ti, t in enumerate(targets):
         others = tuple(f for f in features if f != t)
-        for present in _subsets(others):
-            for shared in _subsets(present):
-                plans.append(_Plan(len(plans), ti, others, present, shared))
+        asked = {tuple(f for f in others if f in p) for p in patterns if t not in p}
+        for present in sorted(asked - {()}):
+            shared = {tuple(f for f in present if f in p) for p in patterns if t in p}
+            plans += [_Plan(len(plans) + i, ti, others, present, c) for i, c in enumerate(sorted(shared - {()}))]
     return plans
 
 
+def _coordinate(feature: str, step: float | None) -> Column:
+    """A feature as the search sees it: as it is, or rounded to a multiple of ``step``."""
+    value = F.col(feature).cast("double")
+    return F.rint(value / step) * step if step else value
+
+
+def _first_width(donors: DataFrame, slots: int, k: int, span: float) -> float:
+    """A cell width at which a cell within the bulk of the donors holds about ``k`` of them."""
+    ends = donors.groupBy("pid").agg(F.count("pid").alias("n"), *[
+        F.percentile_approx(f"x{j}", [0.05, 0.95], 1000).alias(f"e{j}") for j in range(slots)]).collect()
+    widths = []
+    for row in ends:
+        spreads = [row[f"e{j}"][1] - row[f"e{j}"][0] for j in range(slots)]
+        spreads = [x for x in spreads if x > 0]
+        if spreads:
+            widths.append(max(spreads) / max(1.0, row["n"] / k) ** (1 / len(spreads)))
+    return min(widths) if widths else max(span, 1.0)
+
+
 def _slots(m: int) -> int:
     return max(1, m - 1)
 
 
 def _reduced_donors(base: DataFrame, plans: list[_Plan], targets: list[str], tiebreak: str, k: int,
-                    slots: int) -> DataFrame:
+                    slots: int, step: float | None) -> DataFrame:
     """Per plan and coordinate vector, the first ``k`` donors by (tie-break, value).
 
     Coordinates sit in fixed slots ``x0..``; unused slots hold 0 on both
@@ -107,7 +132,7 @@ def _reduced_donors(base: DataFrame, plans: list[_Plan], targets: list[str], tie
         not_shared = [f for f in p.present if f not in p.shared]
         cond = _all_of([F.col(t).isNotNull()] + [F.col(f).isNotNull() for f in p.shared]
                        + [F.col(f).isNull() for f in not_shared])
-        coords = [F.col(f).cast("double") for f in p.shared] + [F.lit(0.0)] * (slots - len(p.shared))
+        coords = [_coordinate(f, step) for f in p.shared] + [F.lit(0.0)] * (slots - len(p.shared))
         items.append(F.when(cond, F.struct(
             F.lit(p.pid).alias("pid"), *[c.alias(f"x{j}") for j, c in enumerate(coords)],
             F.col(tiebreak).alias("tb"), F.col(t).cast("double").alias("val"))))
@@ -117,12 +142,13 @@ def _reduced_donors(base: DataFrame, plans: list[_Plan], targets: list[str], tie
     return donors.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k).drop("_rk")
 
 
-def _queries(base: DataFrame, features: list[str], targets: list[str], slots: int) -> DataFrame:
+def _queries(base: DataFrame, features: list[str], targets: list[str], slots: int,
+             step: float | None) -> DataFrame:
     """Distinct (target index, other features ``v0..``) of rows missing a target."""
     items = []
     for ti, t in enumerate(targets):
         others = [f for f in features if f != t]
-        vals = [F.col(o).cast("double") for o in others] + [F.lit(None).cast("double")] * (slots - len(others))
+        vals = [_coordinate(o, step) for o in others] + [F.lit(None).cast("double")] * (slots - len(others))
         items.append(F.when(F.col(t).isNull(), F.struct(
             F.lit(ti).alias("ti"), *[v.alias(f"v{j}") for j, v in enumerate(vals)])))
     return (base.select(F.explode(F.array(*items)).alias("q")).where(F.col("q").isNotNull())
@@ -161,21 +187,22 @@ def _candidates(pending: DataFrame, donors: DataFrame, plans: list[_Plan], m: in
 
 
 def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
-              tiebreak: str | None = None, max_rounds: int | None = None) -> DataFrame:
+              tiebreak: str | None = None, step: float | None = None) -> DataFrame:
     """The fill of every distinct query vector: ``ti``, ``qvec``, ``fill``, ``donors``.
 
     ``donors`` is the number of neighbours averaged (0 when the column mean
     was used).
 
     ``ti`` indexes ``targets``; ``qvec`` holds the other features in feature
-    order.  ``max_rounds`` caps the grid doubling; a capped search is
-    approximate.
+    order.  With a ``step`` the search is approximate: it sees every feature
+    rounded to a multiple of it, so each difference is off by ``step`` at
+    most, while fills are means of true values.
     """
     targets = list(targets or features)
     tiebreak = tiebreak or features[0]
     m = len(features)
     base = nans_to_nulls(df, features)
-    plans = _plans(features, targets)
+    plans = _plans(features, targets, _null_patterns(base, features))
     stats = base.agg(*[(F.max(f) - F.min(f)).cast("double").alias(f"_span_{f}") for f in features],
                      *[F.avg(t).alias(f"_mean_{i}") for i, t in enumerate(targets)]).first()
     spans = [stats[f"_span_{f}"] for f in features if stats[f"_span_{f}"] is not None]
@@ -185,19 +212,24 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
 
     slots = _slots(m)
     vs = [f"v{j}" for j in range(slots)]
-    donors = cut_lineage(_reduced_donors(base, plans, targets, tiebreak, k, slots))
+    queries = cut_lineage(_queries(base, features, targets, slots, step))
+    if not plans:
+        return queries.join(F.broadcast(means), "ti").select(
+            "ti", F.array(*vs).alias("qvec"), F.col("_mean").alias("fill"), F.lit(0).cast("long").alias("donors"))
+    rows = base
+    if set(targets) <= set(features):
+        alike = Window.partitionBy(*features).orderBy(tiebreak)
+        rows = base.select(*dict.fromkeys([*features, tiebreak])).withColumn("_rk", F.row_number().over(alike)).where(F.col("_rk") <= k)
+    donors = cut_lineage(_reduced_donors(rows, plans, targets, tiebreak, k, slots, step))
     donor_count = donors.count()
-    queries = cut_lineage(_queries(base, features, targets, slots))
     pending = queries.where(reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in vs]))
     pending_count = pending.count()
     resolved = []
-    width = span / INITIAL_CELLS if span > 0 else 1.0
-    rounds = 0
+    width = _first_width(donors, slots, k, span)
     while True:
-        rounds += 1
         if pending_count * donor_count <= FULL_SEARCH_PAIRS and span > 0:
             width = max(width, span * 2)
-        final = width > span or (max_rounds is not None and rounds >= max_rounds)
+        final = width > span
         cand = _candidates(pending, donors, plans, m, width, slots)
         w = Window.partitionBy("ti", *vs).orderBy("d2", "tb", "val")
         top = cand.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k)
@@ -224,13 +256,13 @@ def knn_fills(df: DataFrame, features: list[str], targets: list[str] | None = No
 
 
 def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = None, k: int = 5,
-               tiebreak: str | None = None, max_rounds: int | None = None) -> KnnResult:
+               tiebreak: str | None = None, step: float | None = None) -> KnnResult:
     """Fill the gaps of ``targets`` (default: all ``features``) from the k nearest rows.
 
     ``tiebreak`` orders donors at equal distance (default: the first feature).
     """
     targets = list(targets or features)
-    fills = broadcast_if_small(knn_fills(df, features, targets, k, tiebreak, max_rounds))
+    fills = cut_lineage(knn_fills(df, features, targets, k, tiebreak, step))
     base = nans_to_nulls(df, features)
     any_gap = reduce(lambda a, b: a | b, [F.col(t).isNull() for t in targets])
     complete = base.where(~any_gap)
@@ -239,7 +271,7 @@ def knn_impute(df: DataFrame, features: list[str], targets: list[str] | None = N
         others = [f for f in features if f != t]
         f = fills.where(F.col("ti") == ti).select(F.col("qvec").alias(f"_q{ti}"), F.col("fill").alias(f"_fill_{ti}"))
         pad = [F.lit(None).cast("double")] * (_slots(len(features)) - len(others))
-        key = F.array(*[F.col(o).cast("double") for o in others], *pad)
+        key = F.array(*[_coordinate(o, step) for o in others], *pad)
         out = out.join(f, (key == F.col(f"_q{ti}")) & F.col(t).isNull(), "left")
     filled = out.select(*[
         F.coalesce(F.col(c), F.col(f"_fill_{targets.index(c)}")).cast(df.schema[c].dataType).alias(c)
@@ -255,7 +287,7 @@ def knn_fill_sources(df: DataFrame, features: list[str], targets: list[str] | No
     filled value rests on similar rows.
     """
     targets = list(targets or features)
-    fills = broadcast_if_small(knn_fills(df, features, targets, k, tiebreak))
+    fills = cut_lineage(knn_fills(df, features, targets, k, tiebreak))
     base = nans_to_nulls(df, features)
     items = []
     for ti, t in enumerate(targets):

@@ -64,7 +64,7 @@ def grid_density_outliers(df: DataFrame, features: list[str], key: list[str], wi
     """
     import itertools
 
-    from qualitas.session import broadcast_if_small
+    from qualitas.session import cut_lineage
 
     base = nans_to_nulls(df.select(*key, *features), features)
     complete = base.dropna(subset=features)
@@ -81,7 +81,7 @@ def grid_density_outliers(df: DataFrame, features: list[str], key: list[str], wi
     total = complete.agg(F.count(F.lit(1)).alias("_rows"))
     threshold = F.greatest(F.lit(float(min_rows)), F.lit(float(min_share)) * F.col("_rows"))
     scored = (complete.select(*key, *features, *cells)
-              .join(broadcast_if_small(density), ccols)
+              .join(cut_lineage(density), ccols)
               .crossJoin(F.broadcast(total))
               .select(*key, *features, F.col("neighbours").cast("long"),
                       (F.col("neighbours") < threshold).alias("is_outlier")))

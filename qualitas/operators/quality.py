@@ -320,9 +320,3 @@ def flag_repeats(df: DataFrame, row_id: str | None = None) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [ided[c].eqNullSafe(firsts[f"_k_{c}"]) for c in cols])
     joined = ided.join(firsts, cond)
     return joined.select(*[ided[c] for c in cols], (ided[rid] != F.col("_first")).alias("is_repeat"))
-
-
-def flag_repeats_ordered(df: DataFrame, subset: list[str], order_by: list[str]) -> DataFrame:
-    """``is_repeat`` for every row after the first in ``order_by`` among rows equal on ``subset``."""
-    w = Window.partitionBy(*subset).orderBy(*order_by)
-    return df.withColumn("is_repeat", F.row_number().over(w) > 1)

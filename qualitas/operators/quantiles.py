@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitas.functions.expressions import nan_to_null
+from qualitas.session import cut_lineage
 
 DEFAULT_ACCURACY = 100_000
 
@@ -55,7 +56,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             cols += [lo.alias(f"lo_{i}_{k}"), hi.alias(f"hi_{i}_{k}")]
             pairs.append((i, k))
     one_row = bounds.select(*[F.col(f"n{i}") for i in range(len(columns))], *cols)
-    # A single row: safe to broadcast.
+    # A single row of numbers, which then stand in the plan as literals.
+    one_row = df.sparkSession.createDataFrame([one_row.first()], one_row.schema)
     tagged = vals.crossJoin(F.broadcast(one_row))
     # One pass sorts every value into below / inside / above its bracket and
     # groups it: below and above collapse to one row per task, inside to
@@ -67,8 +69,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         items.append(F.struct(F.lit(i).alias("ci"), F.lit(k).alias("pk"), kind.alias("kind"), v.alias("v")))
     exploded = (tagged.select(F.explode(F.array(*items)).alias("e")).select("e.*")
                 .where(F.col("v").isNotNull()))
-    grouped = exploded.groupBy("ci", "pk", "kind", F.when(F.col("kind") == 1, F.col("v")).alias("key")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("v").alias("vmax"), F.min("v").alias("vmin"))
+    grouped = cut_lineage(exploded.groupBy("ci", "pk", "kind", F.when(F.col("kind") == 1, F.col("v")).alias("key")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("v").alias("vmax"), F.min("v").alias("vmin")))
     below = grouped.where(F.col("kind") == 0).select("ci", "pk", F.col("cnt").alias("below"),
                                                      F.col("vmax").alias("pred"))
     above = grouped.where(F.col("kind") == 2).select("ci", "pk", F.col("vmin").alias("succ"))

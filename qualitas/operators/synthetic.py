@@ -1,4 +1,4 @@
-"""Repeatable test-data operators: generate tables and plant known defects.
+"""Repeatable test-data operators: draw labels and plant known defects.
 
 Randomness comes from hashing ``(seed, tag, key)``, never from ``rand()``,
 so the same seed gives the same rows whatever the partitioning or the order
@@ -7,9 +7,7 @@ in which rows arrive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -19,40 +17,21 @@ from qualitas.session import cut_lineage
 ROW_ID = "_row_id"
 
 
-@dataclass(frozen=True)
-class UniformInt:
-    """Whole numbers drawn uniformly from ``[lo, hi)``, stored as doubles."""
-
-    column: str
-    lo: int
-    hi: int
-
-
 def with_row_identity(df: DataFrame, name: str = ROW_ID) -> DataFrame:
     """Add a stable identity per physical row.
 
-    For a file scan it is the file's name and the row's position in it,
-    which depend neither on how the scan is split nor on where the files
-    sit.  Other inputs get a generated id, materialised once so every later
+    For a file scan it is the file's whole path and the row's position in
+    it, which don't depend on how the scan is split.  Other inputs get a generated id, materialised once so every later
     use sees the same values.
     """
     try:
-        return df.withColumn(name, F.struct(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("f"),
+        return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("f"),
                                             F.col("_metadata.row_index").alias("i")))
     except AnalysisException:
         return cut_lineage(df.withColumn(name, F.struct(F.lit("").alias("f"),
                                                         F.monotonically_increasing_id().alias("i"))))
 
 
-def generate_table(spark: SparkSession, n: int, specs: list[UniformInt], seed: int,
-                   id_col: str = "student_id") -> DataFrame:
-    """Ids 1..n plus seeded uniform whole numbers per spec (as doubles)."""
-    base = spark.range(1, n + 1).withColumnRenamed("id", id_col)
-    return base.select(F.col(id_col), *[
-        (F.lit(s.lo) + F.pmod(seeded_hash(seed, s.column, id_col), F.lit(s.hi - s.lo))).cast("double").alias(s.column)
-        for s in specs])
-
-
 def draw_category(df: DataFrame, key: list[str], column: str, pool: list[str], seed: int) -> DataFrame:
     """Add ``column``, drawn uniformly with replacement from ``pool`` per key."""
     arr = F.array(*[F.lit(p) for p in pool])
@@ -101,19 +80,3 @@ def inject_values(df: DataFrame, where: Column, column: str, value) -> DataFrame
 def inject_duplicates(df: DataFrame, where: Column) -> DataFrame:
     """Append one exact copy of every row selected by ``where``."""
     return df.unionByName(df.where(where))
-
-
-def make_dirty_table(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """A student-style table of ``n`` rows with planted gaps, bad values, odd spellings and copies."""
-    cities = ["Delhi", "delhi ", "Mumbai", "mumbai", "Bangalore", "Bengaluru", "bangalore ", "Jaipur"]
-    notes = ["Attentive in class", "Needs support in algebra", "Excellent lab work",
-             "Often late", "Participates actively"]
-    t = generate_table(spark, n, [UniformInt("marks_math", 30, 100), UniformInt("marks_science", 30, 100),
-                                  UniformInt("attendance_pct", 55, 100)], seed)
-    t = draw_category(t, ["student_id"], "city", cities, seed)
-    t = draw_category(t, ["student_id"], "teacher_notes", notes, seed)
-    t = inject_nulls(t, {"marks_math": max(1, n // 13), "attendance_pct": max(1, n // 13)}, seed,
-                     row_id="student_id")
-    t = inject_values(t, F.col("student_id") % 40 == 6, "marks_science", -10.0)
-    t = inject_values(t, F.col("student_id") % 40 == 3, "attendance_pct", 141.0)
-    return inject_duplicates(t, F.col("student_id") % 40 == 8)

@@ -9,9 +9,10 @@ run resumes where it stopped and gives the same outputs.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualitas.functions.expressions import is_missing, nans_to_nulls, r1, signed_label
@@ -34,8 +35,8 @@ from qualitas.operators.quality import (
     validity_detail,
 )
 from qualitas.operators.rules import CleaningConfig, QualityConfig
-from qualitas.session import cut_lineage
-from qualitas.sources.tables import bundle_done, read_bundle, write_bundle
+from qualitas.session import cut_lineage, scratch_tables
+from qualitas.sources.tables import bundle_done, read_bundle, write_bundle, write_table
 
 log = logging.getLogger(__name__)
 
@@ -80,13 +81,15 @@ class CleanResult:
     reports: dict[str, DataFrame]
 
 
-def clean(df: DataFrame, vocabulary: DataFrame | None, config: CleaningConfig) -> CleanResult:
+def clean(df: DataFrame, vocabulary: DataFrame | None, config: CleaningConfig,
+          store: Callable[[DataFrame], DataFrame] = cut_lineage) -> CleanResult:
     """Canonicalise, drop duplicates, cap, fill (median, mode, k-NN) and round, in that order.
 
     Canonicalising comes first because it can reveal duplicates; the fill
     values are taken from the de-duplicated, capped table; k-NN uses the
     median- and mode-filled columns as features.  The de-duplicated table is
-    checkpointed because every later step reads it.
+    checkpointed because every later step reads it.  ``store`` saves the
+    repaired table and reads it back.
     """
     base = nans_to_nulls(df)
     if config.canonical_column and vocabulary is not None:
@@ -100,17 +103,15 @@ def clean(df: DataFrame, vocabulary: DataFrame | None, config: CleaningConfig) -
     filled = capped
     median_row = mode_row = None
     if config.median_columns:
-        median_row = median_values(capped, list(config.median_columns))
+        median_row = cut_lineage(median_values(capped, list(config.median_columns)))
         filled = fill_from(filled, median_row, list(config.median_columns))
     if config.mode_columns:
-        mode_row = mode_values(capped, list(config.mode_columns))
+        mode_row = cut_lineage(mode_values(capped, list(config.mode_columns)))
         filled = fill_from(filled, mode_row, list(config.mode_columns))
     if config.knn_columns:
-        filled = cut_lineage(filled)
         filled = knn_impute(filled, list(config.knn_columns), k=config.knn_k,
                             tiebreak=config.knn_tiebreak).filled
-    out = round_to_int(filled, list(config.round_columns))
-    out = cut_lineage(out)
+    out = store(round_to_int(filled, list(config.round_columns)))
     reports["imputation_report"] = imputation_report(capped, out, config, median_row, mode_row)
     return CleanResult(out, reports)
 
@@ -144,6 +145,12 @@ def imputation_report(before: DataFrame, after: DataFrame, config: CleaningConfi
             .withColumn("all_filled", F.col("missing_after") == 0))
 
 
+def _mean_score(column: str) -> Column:
+    """The rounded mean of one-decimal scores; null if any is missing."""
+    tenths = F.sum(F.rint(F.col(column) * 10))
+    return F.when(F.count(column) == F.count(F.lit(1)), F.rint(F.try_divide(tenths, F.count(column))) / 10)
+
+
 def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
     """Before and after per dimension, plus OVERALL from the rounded means.
 
@@ -158,8 +165,8 @@ def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
     per_dim = joined.select("dimension", "before_pct", "after_pct",
                             r1(F.col("after_pct") - F.col("before_pct")).alias("change"),
                             F.coalesce(F.try_element_at(order, F.col("dimension")), F.lit(99)).alias("_o"))
-    overall = joined.agg((F.rint(F.sum(F.rint(F.col("before_pct") * 10)) / 4) / 10).alias("before_pct"),
-                         (F.rint(F.sum(F.rint(F.col("after_pct") * 10)) / 4) / 10).alias("after_pct")).select(
+    overall = joined.agg(_mean_score("before_pct").alias("before_pct"),
+                         _mean_score("after_pct").alias("after_pct")).select(
         F.lit("OVERALL").alias("dimension"), "before_pct", "after_pct",
         r1(F.col("after_pct") - F.col("before_pct")).alias("change"), F.lit(100).alias("_o"))
     both = per_dim.unionByName(overall)
@@ -169,25 +176,31 @@ def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
                     F.col("change").cast("double"), "change_str"))
 
 
-def clean_and_compare(df: DataFrame, vocabulary: DataFrame | None, quality: QualityConfig,
-                      cleaning: CleaningConfig, out_path: str) -> DataFrame:
-    """Score the raw table, clean it, score it again; write and return the comparison."""
+def clean_stage(df: DataFrame, vocabulary: DataFrame | None, config: CleaningConfig, out_path: str) -> DataFrame:
+    """Write ``clean_data`` and the dedup, cap and imputation reports; return the repaired table."""
     spark = df.sparkSession
+
+    def store(data: DataFrame) -> DataFrame:
+        write_table(data, f"{out_path}/clean_data")
+        return spark.read.parquet(f"{out_path}/clean_data")
+
     if not bundle_done(spark, out_path):
-        before = scorecard(df, quality)
-        result = clean(df, vocabulary, cleaning)
-        after = scorecard(result.data, quality)
-        before_rows = cut_lineage(before)
-        after_rows = cut_lineage(after)
-        tables = {
-            "clean_data": result.data,
-            "score_comparison": compare_scores(before_rows, after_rows),
-            "scores_before": before_rows,
-            "scores_after": after_rows,
-            **result.reports,
-        }
-        write_bundle(tables, out_path)
-    return read_bundle(spark, out_path, "score_comparison")
+        with scratch_tables():
+            write_bundle(clean(df, vocabulary, config, store).reports, out_path)
+    return read_bundle(spark, out_path, "clean_data")
+
+
+def clean_and_compare(df: DataFrame, vocabulary: DataFrame | None, quality: QualityConfig,
+                      cleaning: CleaningConfig, out_path: str) -> DataFrame:
+    """Score the raw table, clean it, score it again; write the scores under ``scores``, return the comparison."""
+    spark, scores = df.sparkSession, f"{out_path}/scores"
+    data = clean_stage(df, vocabulary, cleaning, out_path)
+    if not bundle_done(spark, scores):
+        with scratch_tables():
+            before, after = cut_lineage(scorecard(df, quality)), cut_lineage(scorecard(data, quality))
+            write_bundle({"score_comparison": compare_scores(before, after), "scores_before": before,
+                          "scores_after": after}, scores)
+    return read_bundle(spark, scores, "score_comparison")
 
 
 def end_to_end(df: DataFrame, vocabulary: DataFrame | None, quality: QualityConfig,

@@ -23,7 +23,7 @@ from qualitas.functions.expressions import is_missing, nans_to_nulls, normalize_
 from qualitas.operators import cleaning, imputation, knn, profiling, quality, synthetic
 from qualitas.operators.rules import CapBound, CleaningConfig, QualityConfig, RangeRule
 from qualitas.plans import stages
-from qualitas.session import broadcast_if_small, job_dir
+from qualitas.session import cut_lineage, job_dir
 from qualitas.sources.tables import ingest
 
 STUDENT_SCHEMA = T.StructType([
@@ -175,7 +175,7 @@ def worst_scoring_schools(spark, data_dir, n: int = 10, min_rows: int = 100):
     """The known schools with at least ``min_rows`` rows and the lowest overall score."""
     df = students(spark, data_dir)
     wide = quality.scores_wide(df, QUALITY, {"school_id": F.col("school_id")})
-    known = broadcast_if_small(schools(spark, data_dir).select("school_id", "school_name"), materialize=False)
+    known = schools(spark, data_dir).select("school_id", "school_name")
     scored = (wide.where(F.col("rows") >= min_rows)
               .join(known, "school_id")
               .select("school_id", "school_name", "rows", quality.overall_from_wide(wide).alias("overall_pct")))
@@ -280,7 +280,7 @@ def city_spelling_usage(spark, data_dir):
     """Rows per raw city value (NULL included) with its canonical form and whether the vocabulary knew it."""
     df = students(spark, data_dir)
     counts = df.groupBy(F.col("city").alias("raw")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    mapping = broadcast_if_small(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir)))
+    mapping = cut_lineage(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir)))
     joined = counts.join(mapping, counts["raw"].eqNullSafe(mapping["raw"]), "left")
     return joined.select(counts["raw"], "rows", mapping["canonical"],
                          F.coalesce(mapping["in_vocabulary"], F.lit(False)).alias("in_vocabulary"))
@@ -291,7 +291,7 @@ def unknown_city_spellings(spark, data_dir):
     df = students(spark, data_dir)
     counts = df.where(F.col("city").isNotNull()).groupBy(F.col("city").alias("raw")).agg(
         F.count(F.lit(1)).alias("rows"))
-    mapping = broadcast_if_small(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir)))
+    mapping = cut_lineage(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir)))
     joined = counts.join(mapping, "raw").where(~F.col("in_vocabulary"))
     return (joined.groupBy("lookup_form").agg(F.count(F.lit(1)).cast("long").alias("raw_spellings"),
                                               F.sum("rows").cast("long").alias("rows"))
@@ -303,8 +303,8 @@ def hidden_duplicates(spark, data_dir):
     df = students(spark, data_dir)
     cols = df.columns
     dist = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("copies"))
-    mapping = broadcast_if_small(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir))
-                                 .select("raw", "canonical"))
+    mapping = cut_lineage(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir))
+                          .select("raw", "canonical"))
     canon = dist.join(mapping, dist["city"] == mapping["raw"], "left").select(
         dist["*"], mapping["canonical"].alias("canonical_city"))
     group_cols = [c for c in cols if c != "city"] + ["canonical_city"]
@@ -328,7 +328,7 @@ def conflicting_versions(spark, data_dir):
 def orphan_school_codes(spark, data_dir):
     """School codes in student rows that the school table does not know."""
     df = students(spark, data_dir).where(F.col("school_id").isNotNull())
-    known = broadcast_if_small(schools(spark, data_dir).select("school_id"), materialize=False)
+    known = schools(spark, data_dir).select("school_id")
     return (df.join(known, "school_id", "left_anti")
             .groupBy("school_id").agg(F.count(F.lit(1)).cast("long").alias("rows"),
                                       F.count_distinct("student_id").cast("long").alias("students")))
@@ -374,11 +374,11 @@ def measures_knn_fill(spark, data_dir):
                           tiebreak="student_id").filled
 
 
-def measures_approx_knn_fill(spark, data_dir, rounds: int = 3):
-    """Like the k-NN fill but stops the neighbour search after a few grid rounds."""
+def measures_approx_knn_fill(spark, data_dir, step: float = 5.0):
+    """Like the k-NN fill, but neighbours are sought on measures rounded to multiples of ``step``."""
     df = students(spark, data_dir)
     return knn.knn_impute(df, ["marks_science", "attendance_pct", "marks_math"], k=5,
-                          tiebreak="student_id", max_rounds=rounds).filled
+                          tiebreak="student_id", step=step).filled
 
 
 def dedup_counts(spark, data_dir):
@@ -396,7 +396,7 @@ def cap_counts(spark, data_dir):
 def _clean_bundle(spark, data_dir) -> str:
     out = job_dir(spark, "clean_records", data_dir)
     df = students(spark, data_dir)
-    stages.clean_and_compare(df, vocabulary(spark, data_dir), QUALITY, CLEANING, out)
+    stages.clean_stage(df, vocabulary(spark, data_dir), CLEANING, out)
     return out
 
 
@@ -414,7 +414,8 @@ def fill_report(spark, data_dir):
 
 def before_after_scores(spark, data_dir):
     """Scores of the raw table and of the repaired table per dimension and overall, with the change."""
-    return spark.read.parquet(f"{_clean_bundle(spark, data_dir)}/score_comparison")
+    out = job_dir(spark, "clean_records", data_dir)
+    return stages.clean_and_compare(students(spark, data_dir), vocabulary(spark, data_dir), QUALITY, CLEANING, out)
 
 
 def full_quality_run(spark, data_dir):
@@ -454,12 +455,12 @@ def range_gate(spark, data_dir):
     return acc.unionByName(rej)
 
 
-TERM_PATTERN = r"^[0-9]{4}-T[0-9]$"
+TERM_PATTERN = r"\A[0-9]{4}-T[0-9]\z"
 
 
 def ingest_records(spark, data_dir):
     """Read the delivered student files with the declared schema, quarantine bad rows, write the raw table."""
-    out = job_dir(spark, "ingest_student_records", data_dir)
+    out = job_dir(spark, "ingest_student_records", data_dir, track_changes=False)
     checks = {
         "student_id is null": F.col("student_id").isNotNull(),
         "term is null or malformed": F.col("term").rlike(TERM_PATTERN),
@@ -556,10 +557,9 @@ def school_city_mismatches(spark, data_dir):
     without a city or with an unknown school are not compared.
     """
     df = students(spark, data_dir).where(F.col("city").isNotNull() & F.col("school_id").isNotNull())
-    mapping = broadcast_if_small(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir))
-                                 .select("raw", "canonical"))
-    known = broadcast_if_small(schools(spark, data_dir).select("school_id", F.col("city").alias("school_city")),
-                               materialize=False)
+    mapping = cut_lineage(cleaning.spelling_map(df, "city", vocabulary(spark, data_dir))
+                          .select("raw", "canonical"))
+    known = schools(spark, data_dir).select("school_id", F.col("city").alias("school_city"))
     rows = (df.join(mapping, df["city"] == mapping["raw"])
             .join(known, "school_id")
             .where(F.col("canonical") != F.col("school_city")))

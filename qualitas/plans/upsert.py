@@ -1,7 +1,8 @@
 """Keep a current table of the latest row per key, merged from new rows.
 
 The table is split into hash buckets of a partition column (for school
-records, the term: a delivery mostly touches the current term).  Each merge
+records, the term: a delivery mostly touches the current term), and each of
+those by key, so that a single late row rewrites a small part of its term.  Each merge
 writes a new version ``<root>/v=<n>`` holding only the buckets its updates
 touch, plus a small manifest naming, for every bucket, the version that
 holds it; a marker written last commits the version.  Readers take the
@@ -10,7 +11,7 @@ highest committed version and follow its manifest.
 A merge never rewrites files it reads, so an interrupted merge leaves the
 last committed version intact, and rerunning a merge with the same version
 number rebuilds the same version from the same base.  The latest row of a
-key is picked with ``max_by`` over an ordering struct, an aggregate that is
+key is the ``max`` of a struct of all its values, an aggregate that is
 pre-combined on the map side, so a key with a third of all rows is cheap.
 """
 
@@ -26,6 +27,8 @@ from qualitas.session import list_dir, path_exists, write_marker
 MARKER = "_COMMITTED"
 BUCKET = "upsert_bucket"
 DEFAULT_BUCKETS = 1024
+# Buckets that the rows of one partition value are spread over, by key.
+KEY_BUCKETS = 16
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -35,17 +38,14 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     repeatable.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in key])
-    picked = df.groupBy(*key).agg(F.max_by(payload, ordering).alias("_row"))
+    picked = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in key]) \
         .select(*df.columns)
 
 
-def _bucket(partition_by: list[str] | None, buckets: int) -> Column:
-    if not partition_by:
-        return F.lit(0)
-    return F.pmod(F.xxhash64(*[F.col(c) for c in partition_by]), F.lit(buckets)).cast("int")
+def _bucket(partition_by: list[str] | None, key: list[str], buckets: int) -> Column:
+    part = F.pmod(F.xxhash64(*partition_by), F.lit(max(1, buckets // KEY_BUCKETS))) if partition_by else F.lit(0)
+    return (part * KEY_BUCKETS + F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))).cast("int")
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -87,7 +87,7 @@ def merge_version(spark: SparkSession, updates: DataFrame, root: str, key: list[
         return read_current(spark, root)
     bases = [v for v in committed_versions(spark, root) if v < version]
     manifest = _manifest(spark, root, bases[-1]) if bases else {}
-    upd = updates.withColumn(BUCKET, _bucket(partition_by, buckets))
+    upd = updates.withColumn(BUCKET, _bucket(partition_by, key, buckets))
     # The touched buckets: at most ``buckets`` small integers.
     touched = sorted(int(r[0]) for r in upd.select(BUCKET).distinct().collect())
     parts = [upd.drop(BUCKET)]
@@ -95,7 +95,7 @@ def merge_version(spark: SparkSession, updates: DataFrame, root: str, key: list[
     if old_paths:
         parts.insert(0, spark.read.parquet(*old_paths).select(*updates.columns))
     merged = latest_per_key(reduce(lambda a, b: a.unionByName(b), parts), key, order)
-    merged.withColumn(BUCKET, _bucket(partition_by, buckets)).write.mode("overwrite") \
+    merged.withColumn(BUCKET, _bucket(partition_by, key, buckets)).write.mode("overwrite") \
         .partitionBy(BUCKET).parquet(path)
     new_manifest = {**manifest, **{b: version for b in touched}}
     spark.createDataFrame(sorted(new_manifest.items()), "bucket int, version int").coalesce(1) \

@@ -2,8 +2,8 @@
 
 A *bundle* is a stage's output: several named tables written side by side
 under one folder (``<path>/<name>``), committed by a ``_BUNDLE_DONE`` marker
-written last.  A bundle without the marker is unfinished and is never read
-as a stage's input.
+written last.  A bundle is unfinished, and never read as a stage's input,
+without the marker or while the marker says that it is being written.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualitas.session import path_exists, write_marker
+from qualitas.session import marker_size, write_marker
 
 BUNDLE_MARKER = "_BUNDLE_DONE"
 
@@ -39,12 +39,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def bundle_done(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/{BUNDLE_MARKER}")
+    return marker_size(spark, f"{path}/{BUNDLE_MARKER}") == 0
 
 
 def write_bundle(tables: dict[str, DataFrame], path: str) -> None:
     """Write every table under ``path/<name>``, then commit the bundle with its marker."""
     spark = next(iter(tables.values())).sparkSession
+    write_marker(spark, f"{path}/{BUNDLE_MARKER}", "being written")
     for name, df in tables.items():
         write_table(df, f"{path}/{name}")
     write_marker(spark, f"{path}/{BUNDLE_MARKER}")

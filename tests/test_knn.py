@@ -71,7 +71,7 @@ def test_grid_rounds_match_brute_force(spark, monkeypatch):
     """Force many widening rounds (no shortcut to a full search) on random null patterns."""
     import qualitas.operators.knn as knn_module
     monkeypatch.setattr(knn_module, "FULL_SEARCH_PAIRS", 0)
-    monkeypatch.setattr(knn_module, "INITIAL_CELLS", 4096)
+    monkeypatch.setattr(knn_module, "_first_width", lambda *_: 0.02)
     rng = np.random.default_rng(11)
     n = 400
     pdf = pd.DataFrame({
@@ -104,3 +104,32 @@ def test_fill_sources_count_every_gap(spark):
     assert got["marks_math"].gaps == 2 and got["marks_math"].from_k_donors == 1
     for r in got.values():
         assert r.gaps == r.from_k_donors + r.from_fewer_donors + r.from_column_mean
+
+
+def test_one_feature_takes_the_column_mean(spark):
+    df = spark.createDataFrame([(1, 10.0), (2, None), (3, 20.0)], "id long, x double")
+    assert sorted(r.x for r in knn_impute(df, ["x"], tiebreak="id").filled.collect()) == [10.0, 15.0, 20.0]
+
+
+def test_a_far_value_does_not_widen_the_cells(spark):
+    import qualitas.operators.knn as knn_module
+    rng = np.random.default_rng(5)
+    points = [(0, float(a), float(b)) for a, b in rng.uniform(0, 100, (3000, 2))]
+    near = spark.createDataFrame(points, "pid int, x0 double, x1 double")
+    far = spark.createDataFrame([*points, (0, 1e9, 1e9)], "pid int, x0 double, x1 double")
+    width = knn_module._first_width(near, 2, 5, 100.0)
+    assert 1 < width < 10
+    assert knn_module._first_width(far, 2, 5, 1e9) == pytest.approx(width, rel=0.05)
+
+
+def test_rounded_search_stays_near_the_exact_fill(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.01/student_records.parquet").select("student_id", *FEATURES)
+    exact, rounded = (knn_impute(df, FEATURES, tiebreak="student_id", step=step).fills.toPandas() for step in (None, 5.0))
+    for ti, feature in enumerate(FEATURES):
+        a, b = exact[exact.ti == ti].fill, rounded[rounded.ti == ti].fill
+        assert abs(a.median() - b.median()) < 5, feature
+    rows = df.withColumn("row", df["student_id"]).dropDuplicates(["student_id"])
+    a, b = (knn_impute(rows, FEATURES, tiebreak="student_id", step=s).filled.toPandas().set_index("row")[FEATURES] for s in (None, 5.0))
+    gaps = rows.toPandas().set_index("row")[FEATURES].isna()
+    errors = (a - b).abs().where(gaps)
+    assert gaps.to_numpy().sum() > 50 and errors.stack().median() < 10

@@ -1,5 +1,8 @@
 """Stages, ingestion and the latest-row upsert are safe to rerun."""
 
+import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
@@ -28,9 +31,10 @@ def test_end_to_end_skips_finished_stages(spark, sf001):
 
 def test_ingest_quarantines_bad_rows(spark):
     src = tempfile.mkdtemp(prefix="delivery-")
-    # Made-up delivered rows: one good, one with a malformed term, one without a student id.
+    # Made-up delivered rows: one good, two with a malformed term, one without a student id.
     rows = [(1, 10, "2024-T1", 50.0, float("nan"), 90.0, " Pune ", "ok", "2024-01-01 00:00:00", "2024-01-02 00:00:00"),
             (2, 10, "2024-1", 50.0, 60.0, 90.0, "x", None, "2024-01-01 00:00:00", "2024-01-02 00:00:00"),
+            (3, 10, "2024-T1\n", 50.0, 60.0, 90.0, "x", None, "2024-01-01 00:00:00", "2024-01-02 00:00:00"),
             (None, 10, "2024-T2", 50.0, 60.0, 90.0, "x", None, "2024-01-01 00:00:00", "2024-01-02 00:00:00")]
     df = spark.createDataFrame(rows, "student_id long, school_id long, term string, marks_math double, "
                                      "marks_science double, attendance_pct double, city string, teacher_notes string, "
@@ -42,10 +46,10 @@ def test_ingest_quarantines_bad_rows(spark):
               "term is null or malformed": F.col("term").rlike(S.TERM_PATTERN)}
     for _ in range(2):
         good, bad = ingest(spark, f"{src}/part", S.STUDENT_SCHEMA, checks, f"{out}/raw", f"{out}/quarantine")
-        assert good.count() + bad.count() == 3
+        assert good.count() + bad.count() == 4
     g = good.collect()
     assert len(g) == 1 and g[0].marks_science is None and g[0].city == " Pune "
-    assert sorted(r.reason for r in bad.collect()) == ["student_id is null", "term is null or malformed"]
+    assert sorted(r.reason for r in bad.collect()) == ["student_id is null"] + ["term is null or malformed"] * 2
 
 
 def test_upsert_in_batches_equals_one_merge(spark, odd_dir):
@@ -58,14 +62,50 @@ def test_upsert_in_batches_equals_one_merge(spark, odd_dir):
     for p in range(3):
         piece = df.where(F.pmod(F.xxhash64("received_at"), F.lit(3)) == p)
         upsert_latest(spark, piece, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    # A delivery of one term rewrites only that term's bucket.
+    # A single late row rewrites only its bucket, a small part of its term.
     one_term = df.where(F.col("term") == "2025-T3")
-    upsert_latest(spark, one_term, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    import os
+    one_row = one_term.limit(1)
+    upsert_latest(spark, one_row, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
     last = max(int(n[2:]) for n in os.listdir(parts) if n.startswith("v="))
     written = [n for n in os.listdir(f"{parts}/v={last}") if n.startswith("upsert_bucket=")]
     assert len(written) == 1
+    assert spark.read.parquet(f"{parts}/v={last}/{written[0]}").count() < one_term.select(*S.KEY).distinct().count() / 4
     cols = ["student_id", "term", "recorded_at", "received_at"]
     a, b = read_current(spark, whole), read_current(spark, parts)
     assert bag(spark_rows(a.select(cols))) == bag(spark_rows(b.select(cols)))
     assert a.count() == df.select(*S.KEY).distinct().count()
+
+
+RUN = """
+import os, sys
+from pyspark.sql import SparkSession
+from qualitas.plans import students as S
+from qualitas.streaming import students as L
+data, shared = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.checkpoint.dir", shared).config("spark.sql.session.timeZone", "UTC").getOrCreate())
+print("ROWS", S.profiling_stage(spark, data).count(), S.latest_per_student_term(spark, data).count(), L.live_range_violations(spark, data).count())
+"""
+
+
+def test_a_second_process_continues_the_first(spark, sf001):
+    shared = tempfile.mkdtemp(prefix="shared-")
+    said, folders = [], []
+    for _ in range(2):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        run = subprocess.run([sys.executable, "-c", RUN, sf001, shared], capture_output=True, text=True, timeout=600,
+                             cwd=root, env=os.environ | {"PYTHONPATH": root})
+        said.append([x for x in run.stdout.splitlines() if x.startswith("ROWS")])
+        jobs = f"{shared}/qualitas-jobs"
+        folders.append({name: os.stat(f"{jobs}/{name}/profile_summary").st_mtime_ns if name.startswith("profile") else 0 for name in os.listdir(jobs)})
+    assert said[0] and said[0] == said[1]
+    assert folders[0] == folders[1] and len(folders[0]) == 3
+    assert not [folder for folder, _, files in os.walk(shared) if "/tables/" in folder and files]
+
+
+def test_overall_needs_every_score(spark):
+    card = "dimension string, score_pct double"
+    full = spark.createDataFrame([("Completeness", 90.0), ("Validity", 80.0)], card)
+    gap = spark.createDataFrame([("Completeness", None), ("Validity", 100.0)], card)
+    row = stages.compare_scores(full, gap).where("dimension = 'OVERALL'").first()
+    assert (row.before_pct, row.after_pct, row.change) == (85.0, None, None)
