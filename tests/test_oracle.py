@@ -4,6 +4,7 @@ import pytest
 
 from qualitas.plans import student_sql as Q
 from qualitas.plans import students as S
+from qualitas.plans import term_changes as T
 from tests.oracle import bag, duck, duck_rows, spark_rows
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     (S.late_arrivals, Q.LATE_ARRIVAL_REPORT_SQL),
     (S.note_quality, Q.NOTE_QUALITY_FLAGS_SQL),
     (S.repeated_notes, Q.REPEATED_NOTE_LINES_SQL),
+    (T.mark_jumps, T.CROSS_TERM_MARK_JUMPS_SQL),
+    (T.missing_pupils, T.MISSING_PUPILS_BY_SCHOOL_SQL),
 ]
 
 
