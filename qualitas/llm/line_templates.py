@@ -1,4 +1,4 @@
-"""Removal of lines that recur across documents, with their variable fields generalised.
+"""Removal of lines and passages that recur across documents, with their variable fields generalised.
 
 Lines are placed in a tree of fixed depth, as log parsers do: by their number
 of words, then by their leading words.  Words with a digit are variable
@@ -8,14 +8,18 @@ line names its own possible templates by hash, so no node of the tree is ever
 gathered in one task; counting the documents of each template then tells which
 ones recur.
 
-One document keeps the line: the one with the smallest id.  A document that
+A line of several sentences is also placed sentence by sentence, so a passage
+is found inside longer lines too.  There it goes only if its sentences follow
+each other and are long enough together not to be a common phrase.
+
+One document keeps the text: the one with the smallest id.  A document that
 consists almost wholly of recurring lines is a copy of others rather than a
 text with boilerplate, so it is left to document-level deduplication.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,40 +34,70 @@ LEADING = 2
 OPEN_PARTS = 3
 # Shorter lines would agree by chance once a third of them is left open.
 GENERALISED_WORDS = 9
+# Shorter sentences are taken together with the next one.
+SENTENCE_WORDS = 6
+PASSAGE_WORDS = 20
 MIN_DOCUMENTS = 3
 MAX_SHARE = 0.8
-_LINES = "id long, copy long, total int, line int, words int, template long"
+# Edits leave many sentences of a near copy as they were, so passages inside lines need a lower limit than lines.
+MAX_PASSAGE_SHARE = 0.5
+_LINES = "id long, copy long, total int, line int, whole boolean, start int, end int, words int, template long"
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
+
+
+def _sentence_groups(block: Block, line_start: np.ndarray) -> np.ndarray:
+    """The first word of each group of sentences; a group ends with a long sentence or with its line."""
+    line_end = np.append(line_start[1:], True)
+    ends = np.flatnonzero(line_end | np.isin(block.data[block.end - 1], list(b".!?")))
+    long = np.diff(ends, prepend=-1) >= SENTENCE_WORDS
+    return np.append(0, ends[long | line_end[ends]][:-1] + 1)
 
 
 def line_keys(block: Block) -> tuple[np.ndarray, ...]:
-    """Row, line number, words and template hash for each template that a line may belong to."""
-    feeds = np.concatenate([[0], np.cumsum(block.data == 10)])
+    """The templates that each line, and each group of sentences in a longer line, may belong to.
+
+    Returns row, line number, whether it is the whole line, first and last
+    byte in the text, words and template hash.
+    """
+    feeds = _sums((block.data == 10).astype(np.int64))
     line = feeds[block.start] - feeds[block.offsets[block.row]]
     new = np.ones(len(line), bool)
     new[1:] = (block.row[1:] != block.row[:-1]) | (line[1:] != line[:-1])
-    first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(line)))
-    digits = np.concatenate([[0], np.cumsum((block.data >= 48) & (block.data <= 57))])
+    digits = _sums(((block.data >= 48) & (block.data <= 57)).astype(np.int64))
     variable = digits[block.end] > digits[block.start]
-    place = (np.arange(len(line)) - np.repeat(first, count)).astype(np.uint64)
-
-    def sums(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
-
-    fixed = sums((~variable).astype(np.int64))
-    constant = fixed[first + count] - fixed[first]
-    # A line of mostly numbers has no template: its own words stand for it.
-    masked = np.repeat(2 * constant >= count, count) & variable
-    total = sums(mix(np.where(masked, np.uint64(1), block.hash) + place * np.uint64(0x9E3779B97F4A7C15)))
-    whole, size = total[first + count] - total[first], count.astype(np.uint64)
-    rows, lines = block.row[first], line[first]
-    found = [(rows, lines, count, combine(size, np.zeros_like(size), whole))]
+    fixed = _sums((~variable).astype(np.int64))
+    found = []
+
+    def add(first: np.ndarray, count: np.ndarray, whole: bool, kind: int, value: np.ndarray) -> None:
+        row, size = block.row[first], count.astype(np.uint64)
+        found.append((row, line[first], np.full(len(first), whole), block.start[first] - block.offsets[row],
+                      block.end[first + count - 1] - block.offsets[row], count, combine(size, np.full_like(size, kind), value)))
+
+    def hashed(first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Words, constant words, running hash over all words and hash of each run of words."""
+        count = np.diff(np.append(first, len(line)))
+        constant = fixed[first + count] - fixed[first]
+        # A run of mostly numbers has no template: its own words stand for it.
+        masked = np.repeat(2 * constant >= count, count) & variable
+        place = (np.arange(len(line)) - np.repeat(first, count)).astype(np.uint64)
+        total = _sums(mix(np.where(masked, np.uint64(1), block.hash) + place * np.uint64(0x9E3779B97F4A7C15)))
+        return count, constant, total, total[first + count] - total[first]
+
+    first = np.flatnonzero(new)
+    count, constant, total, value = hashed(first)
+    add(first, count, True, 0, value)
     long = np.flatnonzero((count >= GENERALISED_WORDS) & (3 * constant > 2 * count))
     for part in range(OPEN_PARTS):
         body = count[long] - LEADING
         start, end = (first[long] + LEADING + body * p // OPEN_PARTS for p in (part, part + 1))
-        rest = whole[long] - (total[end] - total[start])
-        found.append((rows[long], lines[long], count[long], combine(size[long], np.full(len(long), part + 1, np.uint64), rest)))
+        add(first[long], count[long], True, part + 1, value[long] - (total[end] - total[start]))
+    inner = _sentence_groups(block, new)
+    words, _, _, value = hashed(inner)
+    some = np.flatnonzero((words >= SENTENCE_WORDS) & (words < count[np.searchsorted(first, inner, "right") - 1]))
+    add(inner[some], words[some], False, 0, value[some])
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -72,24 +106,26 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for block in blocks(batch["text"]):
             if not len(block.row):
                 continue
-            row, line, words, template = line_keys(block)
-            ends = np.concatenate([[0], np.cumsum(combine(block.hash, np.arange(len(block.hash)) - np.searchsorted(block.row, block.row)), dtype=np.uint64)])
+            row, line, whole, start, end, words, template = line_keys(block)
+            ends = _sums(combine(block.hash, np.arange(len(block.hash)) - np.searchsorted(block.row, block.row)))
             total = np.bincount(block.row, minlength=block.rows)
             last = np.cumsum(total)
             copy = ends[last] - ends[last - total]
             ids = batch["id"].slice(block.first, block.rows).take(pa.array(row))
+            numbers = [pa.array(c.astype(np.int32)) for c in (total[row], line, start, end, words)]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(copy[row].view(np.int64)), pa.array(total[row].astype(np.int32)), pa.array(line.astype(np.int32)),
-                 pa.array(words.astype(np.int32)), pa.array(template.view(np.int64))],
-                ["id", "copy", "total", "line", "words", "template"])
+                [ids, pa.array(copy[row].view(np.int64)), *numbers[:2], pa.array(whole), *numbers[2:], pa.array(template.view(np.int64))],
+                ["id", "copy", "total", "line", "whole", "start", "end", "words", "template"])
 
 
-def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS,
-                    max_share: float = MAX_SHARE) -> DataFrame:
-    """The lines to drop: ``id`` and ``lines`` (numbers from 0 of the text's ``\\n``-separated lines).
+def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """The recurring lines and sentences of each document that has any: ``id``, ``total`` (its words) and ``found``.
 
-    A template recurs when at least ``min_documents`` different texts have a
-    line of it (exact copies count once).
+    ``found`` is an array of ``line`` (from 0), ``start`` and ``end`` (bytes
+    of the text), ``whole`` (a line, not a part of one), ``words`` and
+    ``keep`` (this document is the one that keeps it).  A template recurs when
+    at least ``min_documents`` different texts have it (exact copies count
+    once).
     """
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     lines = cut_lineage(named.mapInArrow(_line_batches, _LINES))
@@ -100,25 +136,71 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     counted = cut_lineage(shared.groupBy("template", "copy").agg(F.min("id").alias("first"))
                           .groupBy("template").agg(F.count("copy").alias("texts"), F.min("first").alias("keeper"))
                           .where(F.col("texts") >= min_documents))
-    hits = (shared.join(counted, "template").groupBy("id", "line")
-            .agg(F.first("words").alias("words"), F.first("total").alias("total"), F.min("keeper").alias("keeper")))
-    return (hits.groupBy("id").agg(F.sum("words").alias("words"), F.first("total").alias("total"),
-                                   F.collect_list(F.when(F.col("keeper") != F.col("id"), F.col("line"))).alias("lines"))
-            .where((F.col("words") < max_share * F.col("total")) & (F.size("lines") > 0)).select("id", "lines"))
+    hits = (shared.join(counted, "template").groupBy("id", "line", "start", "whole")
+            .agg(F.first("end").alias("end"), F.first("words").alias("words"), F.first("total").alias("total"),
+                 (F.min("keeper") == F.col("id")).alias("keep")))
+    return hits.groupBy("id").agg(F.first("total").alias("total"),
+                                  F.collect_list(F.struct("line", "start", "end", "whole", "words", "keep")).alias("found"))
+
+
+def _passages(data: bytes, parts: list[dict]) -> list[dict]:
+    """The parts of lines that belong to a long enough run of adjacent ones."""
+    runs: list[list[dict]] = []
+    for part in sorted(parts, key=lambda p: p["start"]):
+        if runs and runs[-1][-1]["line"] == part["line"] and not data[runs[-1][-1]["end"]:part["start"]].strip():
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+    return [p for run in runs if sum(p["words"] for p in run) >= PASSAGE_WORDS for p in run]
+
+
+def without_found(text: str, total: int, found: list[dict], max_share: float = MAX_SHARE) -> str:
+    """A text of ``total`` words without its recurring lines and passages."""
+    whole = {f["line"]: f for f in found if f["whole"]}
+    known = sum(f["words"] for f in whole.values())
+    if known >= max_share * total:
+        return text
+    data = text.encode()
+    parts = _passages(data, [f for f in found if f["line"] not in whole])
+    if known + sum(p["words"] for p in parts) >= MAX_PASSAGE_SHARE * total:
+        parts = []
+    cuts: dict[int, list[dict]] = {}
+    for part in parts:
+        if not part["keep"]:
+            cuts.setdefault(part["line"], []).append(part)
+    kept, begin = [], 0
+    for number, line in enumerate(data.split(b"\n")):
+        end = begin + len(line)
+        if number in cuts:
+            edges = [begin, *[e for p in cuts[number] for e in (p["start"], p["end"])], end]
+            line = b" ".join(filter(None, (data[a:b].strip() for a, b in zip(edges[::2], edges[1::2]))))
+        if not (number in whole and not whole[number]["keep"] or number in cuts and not line):
+            kept.append(line)
+        begin = end + 1
+    return b"\n".join(kept).decode()
+
+
+def _remover(max_share: float) -> Callable:
+    @F.arrow_udf("string")
+    def removed(text: pa.Array, total: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(text, total, found)
+        return pa.array([without_found(t.as_py(), n.as_py(), f.as_py(), max_share) if t.is_valid else None for t, n, f in rows], pa.string())
+    return removed
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS,
                          max_share: float = MAX_SHARE) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``; every row and every other column stays.
+    """``docs`` with recurring lines and passages taken out of ``text``; every row and every other column stays.
 
     ``key`` is an integer, unique and never null.  A null or empty text has
-    no lines and stays as it is, and blank lines are never dropped.
+    no lines and stays as it is, and blank lines are never dropped.  A text
+    stays whole if recurring lines make up ``max_share`` of its words.
     """
-    row, drop = unused_name(docs, "id"), unused_name(docs, "lines")
-    found = recurring_lines(docs, key, text, min_documents, max_share).toDF(row, drop)
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains(drop, i)), "\n")
-    return docs.join(found, docs[key] == found[row], "left").select(*[
-        F.when(F.col(drop).isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])
+    row, total, found = (unused_name(docs, stem) for stem in ("id", "total", "found"))
+    joined = docs.join(recurring_lines(docs, key, text, min_documents).toDF(row, total, found), F.col(f"`{key}`") == F.col(row), "left")
+    # Only texts with something to remove are sent to Python.
+    changed = _remover(max_share)(F.when(F.col(found).isNotNull(), F.col(f"`{text}`")), F.col(total), F.col(found))
+    return joined.select(*[F.coalesce(changed, F.col(f"`{c}`")).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
 def documents_without_templates(spark, data_dir: str) -> DataFrame:

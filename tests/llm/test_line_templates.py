@@ -26,3 +26,19 @@ def test_copies_are_left_to_document_deduplication(spark):
     texts = [f"{own(1)}\n{own(2)}\n{own(3)}\n{own(4)}\n{own(5)}\nversion {c}" for c in "abcd"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.text for r in L.drop_recurring_lines(docs).collect()) == texts
+
+
+def test_passages_inside_lines_go(spark):
+    passage = " ".join(f"{own(k, 11)[:-1]}." for k in (20, 21, 22, 23))
+    phrase = "that was all there was to say."
+    texts = [f"{own(i, 40)}. {passage} {own(i + 8, 40)}.\n{own(i, 9)}. {phrase} été {own(i + 8, 9)}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in L.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got == texts[:1] + [t.replace(f"{passage} ", "") for t in texts[1:]]
+
+
+def test_near_copies_keep_their_sentences(spark):
+    sentences = [f"{own(k, 12)}." for k in range(20)]
+    texts = [" ".join([*sentences[:i], f"{own(i, 10)} changed here.", *sentences[i + 1:]]) for i in range(0, 20, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.text for r in L.drop_recurring_lines(docs).collect()) == sorted(texts)
