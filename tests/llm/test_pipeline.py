@@ -1,4 +1,5 @@
 import corpus_pipeline
+from qualitas.session import cut_lineage
 
 
 def test_stages_return_documents_then_places(spark, data_root):
@@ -6,7 +7,7 @@ def test_stages_return_documents_then_places(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, count = docs.schema.simpleString(), docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, folder).localCheckpoint()
+        docs = cut_lineage(stage(spark, docs, folder))
         assert docs.schema.simpleString() == columns
         assert 0.5 * count < docs.count() <= count
         assert stage(spark, docs.limit(0), folder).count() == 0
