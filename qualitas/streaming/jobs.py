@@ -6,8 +6,8 @@ restart from the checkpoint neither loses nor repeats a row:
 
 * append-only results use the file sink, which commits each micro-batch
   exactly once;
-* one-row running totals use complete-mode aggregates whose whole result
-  is overwritten by every batch, which is idempotent;
+* the live scorecard writes one card per batch, with the running totals
+  from which the next batch goes on;
 * the current table of latest rows is merged per batch into a new version
   numbered by the batch id, so a replayed batch rewrites the same version.
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from qualitas.functions.expressions import is_missing, is_present, nans_to_nulls
 from qualitas.operators.quality import _breaks, range_violations, score_columns
 from qualitas.operators.rules import QualityConfig
 from qualitas.plans.upsert import merge_version, read_current
-from qualitas.session import path_exists
+from qualitas.session import list_dir, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -94,80 +94,72 @@ def stream_latest_per_key(stream: DataFrame, root: str, key: list[str], order: l
     return _run(writer, available_now)
 
 
-def stream_scorecard(stream: DataFrame, config: QualityConfig, root: str, available_now: bool = True) -> None:
-    """Keep the four-dimension scorecard of every row read so far at ``root/scorecard``.
+def _scorecard_counts(stream: DataFrame, config: QualityConfig) -> DataFrame:
+    """What arriving rows add to the totals behind the scores, as rows to sum.
 
-    Three streaming queries feed it: running counters of missing, checked
-    and invalid values; the number of distinct full rows; and the distinct
-    raw text values, whose first arrivals are normalised (only those, not
-    every row) into a small table of spellings.  Each query keeps its own
-    checkpoint and overwrites its output per batch (spelling batches are
-    written under their batch id), so replays are idempotent; the scorecard
-    is rebuilt from those outputs after each batch.
+    All branches read the same stream, so each batch counts the same rows in
+    every total.  Only first arrivals pass ``dropDuplicates``, and only
+    spellings not seen before are normalised.
     """
-    spark = stream.sparkSession
-    use_rocksdb_state(spark)
-    cols = stream.columns
-    n = F.count(F.lit(1))
-    counters = stream.agg(
-        n.alias("rows"),
-        *[F.count_if(is_missing(stream, c)).alias(f"miss_{i}") for i, c in enumerate(cols)],
-        *[F.count_if(is_present(stream, r.column)).alias(f"checked_{j}") for j, r in enumerate(config.rules)],
-        *[F.count_if(_breaks(stream, r)).alias(f"invalid_{j}") for j, r in enumerate(config.rules)])
-    totals = {"counters": counters, "distinct_rows": stream.dropDuplicates().agg(n.alias("distinct_rows"))}
-    names = list(totals) + (["spellings"] if config.text_column else [])
-
-    def refresh() -> None:
-        refresh_scorecard(spark, config, root, len(cols), names)
-
-    def write_total(path: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.coalesce(1).write.mode("overwrite").parquet(path)
-            refresh()
-        return handle
-
-    for name, agg in totals.items():
-        writer = (agg.writeStream.outputMode("complete")
-                  .foreachBatch(write_total(f"{root}/parts/{name}"))
-                  .option("checkpointLocation", f"{root}/checkpoints/{name}"))
-        _run(writer, available_now)
+    one = F.lit(1).cast("long")
+
+    def count_if(condition: Column) -> Column:
+        return F.when(condition, one).otherwise(0)
 
+    counts = stream.select(
+        one.alias("rows"),
+        *[count_if(is_missing(stream, c)).alias(f"miss_{i}") for i, c in enumerate(stream.columns)],
+        *[count_if(is_present(stream, r.column)).alias(f"checked_{j}") for j, r in enumerate(config.rules)],
+        *[count_if(_breaks(stream, r)).alias(f"invalid_{j}") for j, r in enumerate(config.rules)])
+    firsts = [stream.dropDuplicates().select(one.alias("distinct_rows"))]
     if config.text_column:
-        t = config.text_column
-        first_seen = stream.where(F.col(t).isNotNull()).select(F.col(t).alias("raw")).dropDuplicates()
-
-        def add_spellings(batch: DataFrame, batch_id: int) -> None:
-            batch.select("raw", normalize_text("raw").alias("norm")).write.mode("overwrite") \
-                .parquet(f"{root}/spelling_table/batch={int(batch_id)}")
-            table = spark.read.parquet(f"{root}/spelling_table")
-            table.agg(n.alias("distinct_raw"), F.count_distinct("norm").alias("distinct_norm")) \
-                .coalesce(1).write.mode("overwrite").parquet(f"{root}/parts/spellings")
-            refresh()
-
-        writer = (first_seen.writeStream.outputMode("append").foreachBatch(add_spellings)
-                  .option("checkpointLocation", f"{root}/checkpoints/spellings"))
-        _run(writer, available_now)
-    refresh()
-
-
-def refresh_scorecard(spark: SparkSession, config: QualityConfig, root: str, ncols: int,
-                      names: list[str]) -> None:
-    """Rebuild ``root/scorecard`` from the running totals, once all of them exist."""
-    if not all(path_exists(spark, f"{root}/parts/{name}") for name in names):
-        return
-    tables = [spark.read.parquet(f"{root}/parts/{name}") for name in names]
-    # Each table holds one row of running totals.
-    stats = reduce(lambda a, b: a.crossJoin(b), tables)
-    scores = score_columns(config, ncols)
-    wide = stats.select(*[e.alias(k) for k, e in scores.items()])
-    items = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("score_pct")) for d, c in
-             zip(("Completeness", "Validity", "Uniqueness", "Consistency"),
-                 ("completeness_pct", "validity_pct", "uniqueness_pct", "consistency_pct"))]
-    card = wide.select(F.inline(F.array(*items)))
-    # Materialise the four scores before overwriting: the new card must not read the folder it replaces.
-    rows = card.collect()
-    spark.createDataFrame(rows, "dimension string, score_pct double").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/scorecard")
+        raw = stream.select(F.col(config.text_column).alias("raw")).where("raw is not null").dropDuplicates()
+        norm = raw.select(normalize_text("raw").alias("norm")).dropDuplicates()
+        firsts += [raw.select(one.alias("distinct_raw")), norm.select(one.alias("distinct_norm"))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), firsts, counts)
+
+
+def stream_scorecard(stream: DataFrame, config: QualityConfig, path: str, checkpoint: str, available_now: bool = True):
+    """Publish the four-dimension scorecard of every row read so far after each batch.
+
+    A batch adds its counts to the totals stored with the card before it and
+    writes a card of its own, so readers never meet a half-written one, and
+    no earlier rows are read again.  ``read_scorecard`` gives the newest card.
+    """
+    spark = stream.sparkSession
+    use_rocksdb_state(spark)
+    ncols = len(stream.columns)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        done = _published(spark, path)
+        if batch_id in done:
+            # Published before a restart: only the stream's own state is still to be saved.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        if done:
+            batch = batch.unionByName(spark.read.parquet(f"{path}/batch={max(done)}").limit(1).select("totals.*"))
+        totals = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in batch.columns])
+        scores = zip(("Completeness", "Validity", "Uniqueness", "Consistency"), score_columns(config, ncols).values())
+        card = F.array(*[F.struct(F.lit(d).alias("dimension"), s.alias("score_pct")) for d, s in scores])
+        (totals.select(F.struct(*totals.columns).alias("totals"), F.inline(card))
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+
+    return _run(_scorecard_counts(stream, config).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint),
+                available_now)
+
+
+def _published(spark: SparkSession, path: str) -> list[int]:
+    """The batches whose card is complete."""
+    batches = [int(name[6:]) for name in list_dir(spark, path) if name.startswith("batch=")]
+    return [b for b in batches if path_exists(spark, f"{path}/batch={b}/_SUCCESS")]
+
+
+def read_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    """The newest published scorecard; empty before the first batch."""
+    done = _published(spark, path)
+    if not done:
+        return spark.createDataFrame([], "dimension string, score_pct double")
+    return spark.read.parquet(f"{path}/batch={max(done)}").select("dimension", "score_pct")
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -50,6 +50,6 @@ def live_latest_per_key(spark: SparkSession, data_dir: str, root: str | None = N
 
 def live_scorecard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the four-dimension scorecard of every row read so far up to date."""
-    root = root or job_dir(spark, "stream_scorecard", data_dir, track_changes=False)
-    jobs.stream_scorecard(student_stream(spark, data_dir), QUALITY, root)
-    return spark.read.parquet(f"{root}/scorecard")
+    root = root or job_dir(spark, "live_scorecard", data_dir, track_changes=False)
+    jobs.stream_scorecard(student_stream(spark, data_dir), QUALITY, f"{root}/scorecard", f"{root}/checkpoint")
+    return jobs.read_scorecard(spark, f"{root}/scorecard")

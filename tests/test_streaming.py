@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from qualitas.plans import students as S
+from qualitas.streaming import jobs
 from qualitas.streaming import students as L
 from tests.oracle import bag, spark_rows
 
@@ -61,3 +62,18 @@ def test_latest_per_key_stream_matches_batch_keys(spark, odd_dir):
     cols = ["student_id", "term", "recorded_at", "received_at"]
     assert bag(spark_rows(got.select(cols))) == bag(spark_rows(want.select(cols)))
     assert got.count() == got.select("student_id", "term").distinct().count()
+
+
+def test_running_scorecard_matches_batch_after_each_delivery(spark, odd_dir):
+    data, root = tempfile.mkdtemp(prefix="stream-data-"), tempfile.mkdtemp(prefix="stream-out-")
+    _deliver(spark, odd_dir, data, 0, 3)
+    query = jobs.stream_scorecard(L.student_stream(spark, data), S.QUALITY, f"{root}/card", f"{root}/checkpoint",
+                                  available_now=False)
+    try:
+        for part in range(3):
+            if part:
+                _deliver(spark, odd_dir, data, part, 3)
+            query.processAllAvailable()
+            assert bag(spark_rows(jobs.read_scorecard(spark, f"{root}/card"))) == bag(spark_rows(S.scorecard_table(spark, data)))
+    finally:
+        query.stop()
