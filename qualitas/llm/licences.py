@@ -205,7 +205,7 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
     """
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     share = min(1.0, sample_documents / max(1, named.count()))
-    chosen = named.where(F.xxhash64("id") <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)).limit(2 * sample_documents)
+    chosen = named.where("text is not null").where(F.xxhash64("id") <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)).limit(2 * sample_documents)
     ordinary = [line for r in chosen.select(F.slice(F.split("text", "\n"), 1, 50).alias("lines")).collect() for line in r.lines if line.strip()]
     hits = named.mapInArrow(_find(train(docs.sparkSession, ordinary)), "id long, line int, family string, probability double, agreement double")
     return hits.where(F.col("agreement") >= AGREEMENT).withColumnRenamed("id", key)
