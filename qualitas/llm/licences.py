@@ -169,7 +169,9 @@ def train(spark: SparkSession, ordinary: list[str], seed: int = 7) -> LicenceMod
     rows = spark.createDataFrame([(float(k), vector(f)) for k, f in labelled], ["label", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, standardization=False).fit(rows)
     model = LicenceModel(families, known, fitted.coefficientMatrix.toArray().T.copy(), fitted.interceptVector.toArray(), 0.0, notices)
-    alarms = [1 - model.probabilities(np.zeros(len(f), int), f, 1)[0, 0] for f in held_out if len(f)]
+    # A line too short to hold most of any notice is never confirmed, so it can't raise a false alarm.
+    least = AGREEMENT * min(len(n) for family in notices for n in family)
+    alarms = [1 - model.probabilities(np.zeros(len(f), int), f, 1)[0, 0] for f in held_out if len(np.unique(f)) >= least]
     threshold = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS))) if alarms else 0.5
     return LicenceModel(model.families, known, model.weights, model.bias, threshold, notices)
 
