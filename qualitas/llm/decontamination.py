@@ -5,7 +5,8 @@ units after a number become typed placeholders.  Windows of template words are
 hash-joined between documents and benchmark.  The values behind the
 placeholders are then compared: a copy with new parameters replaces each value
 of the question by the same new value everywhere, while a chance likeness
-does not.
+does not.  So a window counts if its values are the question's own, or if each
+changed one is replaced alike throughout the copy.
 
 A bitmap of the benchmark's windows, of fixed size, lets the scan pass on only
 windows that may match; the join decides.
@@ -122,6 +123,24 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def _copied(item_at: np.ndarray, theirs: np.ndarray, ours: np.ndarray) -> tuple[int, bool]:
+    """How many windows of a question a copy holds, and whether all its values are the question's own."""
+    slot, same = theirs != 0, theirs == ours
+    value = np.unique(np.stack([theirs[slot], ours[slot]], 1), axis=0)[:, 0]
+    unlike = value[1:][value[1:] == value[:-1]]
+    counts = (same | ~slot | ~np.isin(theirs, unlike)).all(1)
+    return len(np.unique(item_at[counts])), bool(same[slot].all())
+
+
+def _evidence(found: pa.Array) -> pa.Array:
+    out = []
+    for pairs in found:
+        pairs = pairs.values
+        theirs, ours = (pairs.field(f).flatten().to_numpy().reshape(len(pairs), -1) for f in ("theirs", "ours"))
+        out.append(dict(zip(("matched", "verbatim"), _copied(pairs.field("item_at").to_numpy(), theirs, ours))))
+    return pa.array(out, pa.struct([("matched", pa.int32()), ("verbatim", pa.bool_())]))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                     min_share: float = MIN_SHARE, bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """Documents and the questions they contain: ``key``, ``item``, ``share`` and ``verbatim``.
@@ -139,16 +158,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     found = named.mapInArrow(_window_batches(used, _bitmap(asked, bitmap_bits)), _WINDOWS).select("id", "at", "key", "slots")
     pairs = found.join(asked.toDF("item", "item_at", "windows", "key", "item_slots"), "key")
-    values = F.filter(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")), lambda v: v["theirs"] != 0)
     aligned = pairs.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("matched"), F.first("windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    theirs = F.transform("values", lambda v: v["theirs"])
-    consistent = F.size(F.array_distinct(theirs)) == F.size("values")
-    return (aligned.where(consistent & (F.col("matched") >= min_share * F.col("windows")))
+        F.first("windows").alias("windows"),
+        F.collect_list(F.struct("item_at", F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("found"))
+    # Only likely copies are sent to Python.
+    likely = aligned.where(F.size(F.array_distinct("found.item_at")) >= min_share * F.col("windows"))
+    evidence = F.arrow_udf(_evidence, "struct<matched int, verbatim boolean>")
+    return (likely.select("id", "item", "windows", evidence("found").alias("copy")).where(F.col("copy.matched") >= min_share * F.col("windows"))
             .groupBy(F.col("id").alias(key), F.col("item").alias(item))
-            .agg(F.max(F.col("matched") / F.col("windows")).alias("share"),
-                 F.max(F.forall("values", lambda v: v["theirs"] == v["ours"])).alias("verbatim")))
+            .agg(F.max(F.col("copy.matched") / F.col("windows")).alias("share"), F.max("copy.verbatim").alias("verbatim")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

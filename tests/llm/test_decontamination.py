@@ -7,7 +7,7 @@ def test_leaks(spark):
     filler = " ".join(f"filler{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
     other = QUESTION.replace("Maria", "Olga").replace("12", "40").replace("3 dollars", "7 euros")
     mixed = QUESTION.replace("12 apples for", "9 apples for").replace("does Maria", "does Peter")
-    docs = [(1, f"{filler} {QUESTION} {filler}", True), (2, f"{filler}\n{other}", False), (3, f"{mixed} {filler}", None), (4, filler, None),
+    docs = [(1, f"{filler} {QUESTION} {filler}", True), (2, f"{filler}\n{other}", False), (3, f"{mixed} {filler}", False), (4, filler, None),
             (5, None, None), (6, "", None), (7, QUESTION.replace(" ", "\n"), True), (7, QUESTION, True), (8, "short one", None),
             (9, (filler + " ") * 100 + QUESTION, True), (10, "What is the answer ?", True)]
     docs = spark.createDataFrame([(i, t, v, "x") for i, t, v in docs], "doc_id long, text string, want boolean, item_id string")
@@ -16,6 +16,16 @@ def test_leaks(spark):
     got = {(r.doc_id, r.item_id): r.verbatim for r in D.benchmark_leaks(docs, benchmark).collect()}
     assert got == {(r.doc_id, 5): r.want for r in docs.where("want is not null and doc_id < 10").collect()}
     clean = D.without_leaks(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 8, 10]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 8, 10]
     assert D.benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert D.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_one_odd_value_does_not_hide_a_copy(spark):
+    typo = QUESTION.replace("does Maria", "does Mariia")
+    two_numbers = QUESTION.replace("12 apples for 3 dollars", "40 apples for 7 euros").replace("the 12", "the 35").replace("Maria", "Olga")
+    # Every value that the question repeats is a different one each time.
+    chance = "Is Olga older than Peter now?"
+    docs = spark.createDataFrame([(1, typo), (2, two_numbers), (3, chance)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, QUESTION), (6, "Is Maria older than Maria now?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in D.benchmark_leaks(docs, benchmark).collect()} == {(1, 5, False), (2, 5, False)}
