@@ -6,7 +6,9 @@ hash-joined between documents and benchmark.  The values behind the
 placeholders are then compared: a copy with new parameters replaces each value
 of the question by the same new value everywhere, while a chance likeness
 does not.  So a window counts if its values are the question's own, or if each
-changed one is replaced alike throughout the copy.
+changed one is replaced alike throughout the copy.  Inserted and dropped words
+move the rest of a copy, so windows count together while they have moved by at
+most about half the question's length.
 
 A bitmap of the benchmark's windows, of fixed size, lets the scan pass on only
 windows that may match; the join decides.
@@ -124,20 +126,46 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def _copied(item_at: np.ndarray, theirs: np.ndarray, ours: np.ndarray) -> tuple[int, bool]:
-    """How many windows of a question a copy holds, and whether all its values are the question's own."""
+    """How many windows of a question a copy holds, and whether all its values are the question's own.
+
+    Where a window of the question has several likenesses, the first one tells which values replace its own.
+    """
     slot, same = theirs != 0, theirs == ours
-    value = np.unique(np.stack([theirs[slot], ours[slot]], 1), axis=0)[:, 0]
+    own = same.all(1)
+    first = np.unique(item_at, return_index=True)[1]
+    chosen = slot[first]
+    value = np.unique(np.stack([theirs[first][chosen], ours[first][chosen]], 1), axis=0)[:, 0]
     unlike = value[1:][value[1:] == value[:-1]]
-    counts = (same | ~slot | ~np.isin(theirs, unlike)).all(1)
-    return len(np.unique(item_at[counts])), bool(same[slot].all())
-
-
-def _evidence(found: pa.Array) -> pa.Array:
+    alike = (same[first] | ~chosen | ~np.isin(theirs[first], unlike)).all(1)
+    return len(np.union1d(item_at[own], item_at[first][alike])), bool(same[first].all())
+
+
+def _best_copy(shift: np.ndarray, item_at: np.ndarray, theirs: np.ndarray, ours: np.ndarray, reach: int, least: float) -> tuple[int, bool]:
+    """The fullest copy among windows moved by at most ``reach`` words against each other, and whether one is verbatim."""
+    moved, place, count = np.unique(shift, return_inverse=True, return_counts=True)
+    order = np.lexsort((shift, -count[place]))
+    shift, item_at, theirs, ours = shift[order], item_at[order], theirs[order], ours[order]
+    best, verbatim, last = 0, False, None
+    for start in moved:
+        until = np.searchsorted(moved, start + reach, "right")
+        # A later start that reaches no further only leaves windows out.
+        if until == last:
+            continue
+        last = until
+        near = (shift >= start) & (shift <= start + reach)
+        matched, own = _copied(item_at[near], theirs[near], ours[near])
+        if matched >= least:
+            best, verbatim = max(best, matched), verbatim or own
+    return best, verbatim
+
+
+def _evidence(found: pa.Array, reach: pa.Array, least: pa.Array) -> pa.Array:
     out = []
-    for pairs in found:
+    for pairs, most, enough in zip(found, reach.to_pylist(), least.to_pylist()):
         pairs = pairs.values
         theirs, ours = (pairs.field(f).flatten().to_numpy().reshape(len(pairs), -1) for f in ("theirs", "ours"))
-        out.append(dict(zip(("matched", "verbatim"), _copied(pairs.field("item_at").to_numpy(), theirs, ours))))
+        copy = _best_copy(pairs.field("shift").to_numpy(), pairs.field("item_at").to_numpy(), theirs, ours, most, enough)
+        out.append(dict(zip(("matched", "verbatim"), copy)))
     return pa.array(out, pa.struct([("matched", pa.int32()), ("verbatim", pa.bool_())]))
 
 
@@ -145,8 +173,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                     min_share: float = MIN_SHARE, bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """Documents and the questions they contain: ``key``, ``item``, ``share`` and ``verbatim``.
 
-    ``share`` is the part of the question's windows found in order, at least
-    ``min_share``; ``verbatim`` tells whether all values are the question's
+    ``share`` is the part of the question's windows found close together, at
+    least ``min_share``; ``verbatim`` tells whether all values are the question's
     own.  Equal questions count as the one with the smallest id.  Null texts,
     and questions of fewer than five words, match nothing.  ``key`` and
     ``item`` are integers; ``bitmap_bits`` is a power of two.
@@ -158,13 +186,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     found = named.mapInArrow(_window_batches(used, _bitmap(asked, bitmap_bits)), _WINDOWS).select("id", "at", "key", "slots")
     pairs = found.join(asked.toDF("item", "item_at", "windows", "key", "item_slots"), "key")
-    aligned = pairs.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    shift, reach = F.col("at") - F.col("item_at"), F.expr(f"{WINDOW} + windows div 2").cast("int")
+    # Stretches of twice the reach overlap by half, so one of them holds any copy whole, and none grows with the document.
+    stretch = F.floor(shift / reach)
+    near = pairs.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("id", "item", "stretch").agg(
         F.first("windows").alias("windows"),
-        F.collect_list(F.struct("item_at", F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("found"))
+        F.collect_list(F.struct(shift.alias("shift"), "item_at", F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("found"))
+    least = min_share * F.col("windows")
     # Only likely copies are sent to Python.
-    likely = aligned.where(F.size(F.array_distinct("found.item_at")) >= min_share * F.col("windows"))
+    likely = near.where(F.size(F.array_distinct("found.item_at")) >= least)
     evidence = F.arrow_udf(_evidence, "struct<matched int, verbatim boolean>")
-    return (likely.select("id", "item", "windows", evidence("found").alias("copy")).where(F.col("copy.matched") >= min_share * F.col("windows"))
+    return (likely.select("id", "item", "windows", evidence("found", reach, least.cast("double")).alias("copy")).where("copy.matched > 0")
             .groupBy(F.col("id").alias(key), F.col("item").alias(item))
             .agg(F.max(F.col("copy.matched") / F.col("windows")).alias("share"), F.max("copy.verbatim").alias("verbatim")))
 

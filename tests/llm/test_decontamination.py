@@ -29,3 +29,14 @@ def test_one_odd_value_does_not_hide_a_copy(spark):
     docs = spark.createDataFrame([(1, typo), (2, two_numbers), (3, chance)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(5, QUESTION), (6, "Is Maria older than Maria now?")], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.verbatim) for r in D.benchmark_leaks(docs, benchmark).collect()} == {(1, 5, False), (2, 5, False)}
+
+
+def test_inserted_and_dropped_words_do_not_split_a_copy(spark):
+    question = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(50)).split()
+    inserted = question[:17] + ["really"] + question[17:34] + ["quite"] + question[34:]
+    dropped = question[:16] + question[17:33] + question[34:]
+    apart = question[:16] + ["other"] * 200 + question[16:32] + ["other"] * 200 + question[32:48]
+    docs = spark.createDataFrame([(i, " ".join(["before"] * n + words)) for i, (n, words) in enumerate(
+        [(n, words) for n in (0, 5, 20, 33) for words in (inserted, dropped, apart)])], "doc_id long, text string")
+    got = D.benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(question))], "item_id long, text string")).collect()
+    assert {(r.doc_id, round(r.share * 43), r.verbatim) for r in got} == {(i, 29 if i % 3 == 0 else 27, True) for i in range(12) if i % 3 < 2}
