@@ -2,7 +2,7 @@
 
 A page is read tag by tag while a stack of open elements is kept, with the
 end tags that HTML lets authors leave out supplied (a ``p`` ends before a
-block, a ``td`` before the next one).  Hidden subtrees are skipped.  Blocks
+block, a ``td`` before the next one, a ``head`` before the first content).  Hidden subtrees are skipped.  Blocks
 start on a line of their own, paragraphs and headings stand apart, list items
 are marked and indented, and table columns are aligned.
 """
@@ -36,6 +36,8 @@ _IMPLIED = {
     "tr": (frozenset({"tr"}), frozenset({"table"})),
     **{t: (frozenset({"thead", "tbody", "tfoot"}), frozenset({"table"})) for t in ("thead", "tbody", "tfoot")},
 }
+# Any other tag, and any text, ends an open head.
+_IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 _P = (frozenset({"p"}), frozenset({"td", "th", "table", "button", "caption"}))
 # Wider cells are not padded, so one long cell does not widen every row.
 WIDEST_PADDING = 40
@@ -86,7 +88,13 @@ class _Page:
         self.tables: list[list[list[list[str]]]] = []
         self.hidden_at = 0
 
+    def _end_head(self) -> None:
+        while self.open and self.open[-1] == "head":
+            self._close()
+
     def text(self, data: str) -> None:
+        if self.hidden_at and self.open[-1] == "head" and data.strip():
+            self._end_head()
         if data and not self.hidden_at:
             self.flows[-1].inline.append(html.unescape(data) if "&" in data else data)
 
@@ -95,6 +103,8 @@ class _Page:
         self.flows[-1].end_line(max(0, len(self.lists) - 1), bool(self.count.get("pre")))
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in BLOCKS and self.count.get("p"):
             self._end_nearest(*_P)
         if tag in _IMPLIED:

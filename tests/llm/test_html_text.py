@@ -14,6 +14,16 @@ def test_layout(page, text):
     assert H.visible_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>t</title><body><p>Hello", "Hello"), ("<!doctype html><head>\n<meta charset=utf-8>\n<title>t</title>\n<p>a<p>b", "a\n\nb"),
+    ("<head><style>p {}</style>text<b>c</b>", "textc"), ("<head><head><title>t</title><div>a</div></head>b", "a\nb"), ("<title>t</title>a", "a"),
+    ("<head><noscript><img src=x>n</noscript><script>s</script></head><body>a", "a"), ("<html hidden><head><title>t</title><body>a", ""),
+    ("<html><head><title>t</title><body><table><tr><td>a<td>b<tr><td>c<td>d</table><dl><dt>e<dd>f</dl>", "a  b\nc  d\n\ne\nf"),
+])
+def test_optional_tags_left_out(page, text):
+    assert H.visible_text(page) == text
+
+
 def test_deep_and_long_pages():
     assert H.visible_text("<div><b>" * 30_000 + "x") == "x"
     assert H.visible_text("<p>a" * 30_000).count("a") == 30_000
