@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S)
-_HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"']?[^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_NUMBER = re.compile(r"start\s*=\s*[\"']?(-?\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"'][^\s>]*+)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template title iframe noembed noframes datalist object audio video canvas svg".split())
@@ -43,6 +45,31 @@ _P = (frozenset({"p"}), frozenset({"td", "th", "table", "button", "caption"}))
 WIDEST_PADDING = 40
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Names, in lower case, and values; the first of equal names counts."""
+    out: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        out.setdefault(name.lower(), html.unescape("".join(values)))
+    return out
+
+
+def _hides(source: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not _MAY_HIDE.search(source):
+        return False
+    attributes = _attributes(source)
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in _COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        # The last declaration counts, but for important ones.
+        if important or not style.get(name.strip(), (False,))[0]:
+            style[name.strip()] = bool(important), value.strip()
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class _Flow:
     """Lines of a page or table cell."""
 
@@ -116,7 +143,7 @@ class _Page:
         if tag not in VOID:
             self.open.append(tag)
             self.count[tag] = self.count.get(tag, 0) + 1
-            if not self.hidden_at and (tag in UNSEEN or attributes and _HIDING.search(attributes)):
+            if not self.hidden_at and (tag in UNSEEN or attributes and _hides(attributes)):
                 self.hidden_at = len(self.open)
         if self.hidden_at or tag not in BLOCKS:
             return
@@ -124,7 +151,7 @@ class _Page:
         flow = self.flows[-1]
         flow.apart = flow.apart or tag in APART and not (self.lists and tag in ("ul", "ol", "p"))
         if tag in ("ul", "ol", "menu"):
-            number = _NUMBER.search(attributes) if tag == "ol" else None
+            number = _NUMBER.match(_attributes(attributes).get("start", "")) if tag == "ol" else None
             self.lists.append((int(number[1]) if number else 1) if tag == "ol" else None)
         elif tag == "li":
             n = self.lists[-1] if self.lists else None

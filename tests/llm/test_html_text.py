@@ -24,6 +24,16 @@ def test_optional_tags_left_out(page, text):
     assert H.visible_text(page) == text
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('class="nav hidden md:flex"', True), ('title="a hidden gem"', True), ("data-hidden=1 aria-hidden='true'", True), ("class=hidden", True),
+    ('title="style=display:none"', True), ('data-style="display:none"', True), ('style="display:none;display:block"', True), ('style="x-display:none"', True),
+    ("HIDDEN", False), ('class="a"hidden', False), ('hidden=""', False), ("id=x hidden=until-found", False), ("style=display:none", False),
+    ('style="color: red; Display : None !important; display: block"', False), ("style = 'visibility:hidden'", False),
+])
+def test_only_attributes_that_hide_do(attributes, shown):
+    assert H.visible_text(f"<div {attributes}>a<p>b</p></div>c") == ("a\n\nb\n\nc" if shown else "c")
+
+
 def test_deep_and_long_pages():
     assert H.visible_text("<div><b>" * 30_000 + "x") == "x"
     assert H.visible_text("<p>a" * 30_000).count("a") == 30_000
