@@ -17,3 +17,25 @@ def test_notices_are_found_and_ordinary_lines_are_not(spark):
     got = {(r.doc_id, r.line): r.family for r in L.find_licences(docs).collect()}
     assert got == {(i, 2): family for i, family in enumerate(HELD_OUT.values())}
     assert L.find_licences(docs.limit(0)).count() == 0
+
+
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+
+
+def test_wrapped_notices_are_found_once(spark):
+    plain = [f"The {a} was {b} and the\nwork of the {c} is not free" for a in ("house", "school", "public") for b in ("old", "new", "open") for c in ("city", "state", "king")]
+    wrapped = [(GPL, "gpl"), (BSD, "bsd"), (MIT, "mit")]
+    marked = [("\n".join(f"{mark} {line.strip()}" for line in text.split("\n")), family) for text, family in wrapped for mark in ("#", " *", "//")]
+    texts = [f"{plain[0]}\n\n{text}\n\n{plain[1]}" for text, _ in wrapped + marked]
+    docs = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.family) for r in L.find_licences(docs).collect())
+    assert got == [(i, 3, family) for i, (_, family) in enumerate(wrapped + marked)]
