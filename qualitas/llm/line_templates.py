@@ -12,22 +12,24 @@ A line of several sentences is also placed sentence by sentence, so a passage
 is found inside longer lines too.  There it goes only if its sentences follow
 each other and are long enough together not to be a common phrase.
 
-One document keeps the text: the one with the smallest id.  A document that
-consists almost wholly of recurring lines is a copy of others rather than a
-text with boilerplate, so it is left to document-level deduplication.
+Every line counts for one template only, the most common of its possible ones,
+and the template's first line stays: the one in the document with the smallest
+id.  So no recurring line disappears everywhere.  Short lines, such as brackets
+and brief answers, are never dropped.  A document that is a near copy of the one
+keeping its lines is left whole, for document-level deduplication.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitas.llm.columns import unused_name
-from qualitas.llm.words import Block, blocks, combine, mix
+from qualitas.llm.words import Block, blocks, combine, mix, shingles
 from qualitas.session import cut_lineage
 
 LEADING = 2
@@ -36,12 +38,18 @@ OPEN_PARTS = 3
 GENERALISED_WORDS = 9
 # Shorter sentences are taken together with the next one.
 SENTENCE_WORDS = 6
+# Longer sentences, such as text without punctuation, are also cut after about every sixteenth word, chosen by its hash.
+LONG_SENTENCE = 60
 PASSAGE_WORDS = 20
+# A line below both is short. The bytes let lines in scripts without spaces count.
+LINE_WORDS, LINE_BYTES = 4, 60
 MIN_DOCUMENTS = 3
-MAX_SHARE = 0.8
-# Edits leave many sentences of a near copy as they were, so passages inside lines need a lower limit than lines.
-MAX_PASSAGE_SHARE = 0.5
-_LINES = "id long, copy long, total int, line int, whole boolean, start int, end int, words int, template long"
+# A near copy has this share of its words in common with the document keeping them, and this similarity to it.
+# The similarity is estimated, so it lies below the 0.8 from which documents count as near duplicates.
+COPY_SHARE, COPY_SIMILARITY = 0.4, 0.7
+SKETCH = 128
+_NO_SHINGLE = 2**31 - 1
+_LINES = "id long, copy long, total int, line int, whole boolean, start int, end int, words int, template long, sketch array<int>"
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
@@ -51,7 +59,9 @@ def _sums(values: np.ndarray) -> np.ndarray:
 def _sentence_groups(block: Block, line_start: np.ndarray) -> np.ndarray:
     """The first word of each group of sentences; a group ends with a long sentence or with its line."""
     line_end = np.append(line_start[1:], True)
-    ends = np.flatnonzero(line_end | np.isin(block.data[block.end - 1], list(b".!?")))
+    stop = line_end | np.isin(block.data[block.end - 1], list(b".!?"))
+    sizes = np.diff(np.flatnonzero(stop), prepend=-1)
+    ends = np.flatnonzero(stop | np.repeat(sizes > LONG_SENTENCE, sizes) & (block.hash % np.uint64(16) == 0))
     long = np.diff(ends, prepend=-1) >= SENTENCE_WORDS
     return np.append(0, ends[long | line_end[ends]][:-1] + 1)
 
@@ -88,7 +98,9 @@ def line_keys(block: Block) -> tuple[np.ndarray, ...]:
 
     first = np.flatnonzero(new)
     count, constant, total, value = hashed(first)
-    add(first, count, True, 0, value)
+    size = block.end[first + count - 1] - block.start[first]
+    some = np.flatnonzero((count >= LINE_WORDS) | (size >= LINE_BYTES))
+    add(first[some], count[some], True, 0, value[some])
     long = np.flatnonzero((count >= GENERALISED_WORDS) & (3 * constant > 2 * count))
     for part in range(OPEN_PARTS):
         body = count[long] - LEADING
@@ -101,12 +113,25 @@ def line_keys(block: Block) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _sketches(block: Block) -> np.ndarray:
+    """Per row, the smallest hash of its five-word shingles in each of ``SKETCH`` classes."""
+    row, value = shingles(block, 5)
+    out = np.full(block.rows * SKETCH, _NO_SHINGLE, np.int32)
+    np.minimum.at(out, row * SKETCH + (value % np.uint64(SKETCH)).astype(np.int64), (value >> np.uint64(33)).astype(np.int32))
+    return out.reshape(-1, SKETCH)
+
+
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
             if not len(block.row):
                 continue
             row, line, whole, start, end, words, template = line_keys(block)
+            # A document's first line carries its sketch.
+            leads = np.zeros(len(row), bool)
+            leads[np.unique(row, return_index=True)[1]] = True
+            offsets = pa.array(np.append(0, np.cumsum(leads * SKETCH)).astype(np.int32))
+            sketch = pa.ListArray.from_arrays(offsets, pa.array(_sketches(block)[row[leads]].ravel()), mask=pa.array(~leads))
             ends = _sums(combine(block.hash, np.arange(len(block.hash)) - np.searchsorted(block.row, block.row)))
             total = np.bincount(block.row, minlength=block.rows)
             last = np.cumsum(total)
@@ -114,33 +139,54 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ids = batch["id"].slice(block.first, block.rows).take(pa.array(row))
             numbers = [pa.array(c.astype(np.int32)) for c in (total[row], line, start, end, words)]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(copy[row].view(np.int64)), *numbers[:2], pa.array(whole), *numbers[2:], pa.array(template.view(np.int64))],
-                ["id", "copy", "total", "line", "whole", "start", "end", "words", "template"])
+                [ids, pa.array(copy[row].view(np.int64)), *numbers[:2], pa.array(whole), *numbers[2:], pa.array(template.view(np.int64)), sketch],
+                ["id", "copy", "total", "line", "whole", "start", "end", "words", "template", "sketch"])
+
+
+def _near_copies(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``id`` of each document that is a near copy of one that keeps lines of it."""
+    sketches = lines.where(F.col("sketch").isNotNull())
+    shared = (found.where("keeper != id").groupBy("id", "keeper").agg(F.sum("words").alias("words"), F.first("total").alias("total"))
+              .where(F.col("words") >= COPY_SHARE * F.col("total")))
+    # Stored, so that adaptive execution can divide the copies of one document.
+    asked = cut_lineage(shared.join(sketches.select("id", F.col("sketch").alias("own")), "id").select("id", "keeper", "own"))
+    pairs = F.arrays_zip("own", "sketch")
+    same = F.size(F.filter(pairs, lambda p: (p["own"] == p["sketch"]) & (p["own"] != _NO_SHINGLE)))
+    either = F.size(F.filter(pairs, lambda p: F.least(p["own"], p["sketch"]) != _NO_SHINGLE))
+    return (asked.join(sketches.select(F.col("id").alias("keeper"), "sketch"), "keeper")
+            .where(same >= COPY_SIMILARITY * either).select("id").distinct())
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The recurring lines and sentences of each document that has any: ``id``, ``total`` (its words) and ``found``.
+    """The recurring lines and sentences of each document that has any: ``id`` and ``found``.
 
     ``found`` is an array of ``line`` (from 0), ``start`` and ``end`` (bytes
     of the text), ``whole`` (a line, not a part of one), ``words`` and
-    ``keep`` (this document is the one that keeps it).  A template recurs when
+    ``keep`` (this is the one place that keeps it).  A template recurs when
     at least ``min_documents`` different texts have it (exact copies count
-    once).
+    once).  Near copies of a document that keeps their lines are left out.
     """
-    named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    named = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     lines = cut_lineage(named.mapInArrow(_line_batches, _LINES))
     # Stored, so that adaptive execution can divide a common template's rows in the joins.
     several = cut_lineage(lines.groupBy("template").agg(F.min("copy").alias("_a"), F.max("copy").alias("_b"))
                           .where("_a != _b").select("template"))
-    shared = cut_lineage(lines.join(several, "template"))
-    counted = cut_lineage(shared.groupBy("template", "copy").agg(F.min("id").alias("first"))
-                          .groupBy("template").agg(F.count("copy").alias("texts"), F.min("first").alias("keeper"))
-                          .where(F.col("texts") >= min_documents))
-    hits = (shared.join(counted, "template").groupBy("id", "line", "start", "whole")
-            .agg(F.first("end").alias("end"), F.first("words").alias("words"), F.first("total").alias("total"),
-                 (F.min("keeper") == F.col("id")).alias("keep")))
-    return hits.groupBy("id").agg(F.first("total").alias("total"),
-                                  F.collect_list(F.struct("line", "start", "end", "whole", "words", "keep")).alias("found"))
+    shared = cut_lineage(lines.drop("sketch").join(several, "template"))
+    counted = cut_lineage(shared.groupBy("template", "copy").agg(F.lit(1).alias("one"))
+                          .groupBy("template").agg(F.count("one").alias("texts")).where(F.col("texts") >= min_documents))
+    # Equal lines have the same possible templates, so they choose the same one.
+    chosen = (shared.join(counted, "template").repartition("id", "line").groupBy("id", "line", "start", "whole")
+              .agg(F.max(F.struct("texts", "template"))["template"].alias("template"),
+                   *[F.first(c).alias(c) for c in ("end", "words", "total")]))
+    # Parts of a recurring line go or stay with it, so they can't keep a passage for others.
+    line = Window.partitionBy("id", "line")
+    chosen = cut_lineage(chosen.withColumn("_whole", F.max("whole").over(line)).where("whole = _whole").drop("_whole"))
+    keepers = cut_lineage(chosen.groupBy("template").agg(F.min(F.struct("id", "line", "start")).alias("first")))
+    found = cut_lineage(chosen.join(keepers, "template").select(
+        "id", "line", "start", "end", "whole", "words", "total", F.col("first.id").alias("keeper"),
+        (F.col("first") == F.struct("id", "line", "start")).alias("keep")))
+    return (found.join(_near_copies(found, lines), "id", "left_anti").groupBy("id")
+            .agg(F.collect_list(F.struct("line", "start", "end", "whole", "words", "keep")).alias("found")))
 
 
 def _passages(data: bytes, parts: list[dict]) -> list[dict]:
@@ -154,16 +200,11 @@ def _passages(data: bytes, parts: list[dict]) -> list[dict]:
     return [p for run in runs if sum(p["words"] for p in run) >= PASSAGE_WORDS for p in run]
 
 
-def without_found(text: str, total: int, found: list[dict], max_share: float = MAX_SHARE) -> str:
-    """A text of ``total`` words without its recurring lines and passages."""
+def without_found(text: str, found: list[dict]) -> str:
+    """A text without its recurring lines and passages, but for those it keeps."""
     whole = {f["line"]: f for f in found if f["whole"]}
-    known = sum(f["words"] for f in whole.values())
-    if known >= max_share * total:
-        return text
     data = text.encode()
-    parts = _passages(data, [f for f in found if f["line"] not in whole])
-    if known + sum(p["words"] for p in parts) >= MAX_PASSAGE_SHARE * total:
-        parts = []
+    parts = _passages(data, [f for f in found if not f["whole"]])
     cuts: dict[int, list[dict]] = {}
     for part in parts:
         if not part["keep"]:
@@ -180,26 +221,22 @@ def without_found(text: str, total: int, found: list[dict], max_share: float = M
     return b"\n".join(kept).decode()
 
 
-def _remover(max_share: float) -> Callable:
-    @F.arrow_udf("string")
-    def removed(text: pa.Array, total: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(text, total, found)
-        return pa.array([without_found(t.as_py(), n.as_py(), f.as_py(), max_share) if t.is_valid else None for t, n, f in rows], pa.string())
-    return removed
+def _removed(text: pa.Array, found: pa.Array) -> pa.Array:
+    return pa.array([without_found(t.as_py(), f.as_py()) if t.is_valid else None for t, f in zip(text, found)], pa.string())
 
 
-def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS,
-                         max_share: float = MAX_SHARE) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with recurring lines and passages taken out of ``text``; every row and every other column stays.
 
     ``key`` is an integer, unique and never null.  A null or empty text has
-    no lines and stays as it is, and blank lines are never dropped.  A text
-    stays whole if recurring lines make up ``max_share`` of its words.
+    no lines and stays as it is; blank and short lines are never dropped.
+    Each recurring line stays in one place, and near copies of the document
+    that keeps their lines stay whole.
     """
-    row, total, found = (unused_name(docs, stem) for stem in ("id", "total", "found"))
-    joined = docs.join(recurring_lines(docs, key, text, min_documents).toDF(row, total, found), F.col(f"`{key}`") == F.col(row), "left")
+    row, found = (unused_name(docs, stem) for stem in ("id", "found"))
+    joined = docs.join(recurring_lines(docs, key, text, min_documents).toDF(row, found), F.col(f"`{key}`") == F.col(row), "left")
     # Only texts with something to remove are sent to Python.
-    changed = _remover(max_share)(F.when(F.col(found).isNotNull(), F.col(f"`{text}`")), F.col(total), F.col(found))
+    changed = F.arrow_udf(_removed, "string")(F.when(F.col(found).isNotNull(), F.col(f"`{text}`")), F.col(found))
     return joined.select(*[F.coalesce(changed, F.col(f"`{c}`")).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 

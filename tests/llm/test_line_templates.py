@@ -42,3 +42,35 @@ def test_near_copies_keep_their_sentences(spark):
     texts = [" ".join([*sentences[:i], f"{own(i, 10)} changed here.", *sentences[i + 1:]]) for i in range(0, 20, 4)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.text for r in L.drop_recurring_lines(docs).collect()) == sorted(texts)
+
+
+def test_lines_of_linked_templates_stay_once(spark):
+    # Line 5 shares its end with lines 1 and 2 and its beginning with lines 6 and 7.
+    front, middle, back = ("one of the alpha bravo charlie", "delta echo foxtrot golf", "lima mike november oscar")
+    lines = {1: f"{front} hotel india juliet kilo {back}", 2: f"{front} papa quebec romeo sierra {back}", 5: f"{front} {middle} {back}",
+             6: f"{front} {middle} tango uniform victor whiskey", 7: f"{front} {middle} xray yankee zulu amber"}
+    lines |= {i: "the same eleven words stand in each of these texts here" for i in (8, 9, 10)}
+    docs = spark.createDataFrame([(i, f"{own(i, 40)}\n{line}\n{own(i + 11, 40)}") for i, line in lines.items()], "doc_id long, text string")
+    got = "\n".join(r.text for r in L.drop_recurring_lines(docs).collect())
+    assert got.count(lines[8]) == 1
+    for part in (front, middle, back):
+        assert part in got
+    assert all(own(i, 40) in got for i in lines)
+
+
+def test_short_lines_stay(spark):
+    texts = [f"{own(i)}\n{{\n  return x\n}}\nYes.\n" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.text for r in L.drop_recurring_lines(docs).collect()) == sorted(texts)
+
+
+def test_long_passages_go_from_short_pages(spark):
+    # The passage has no punctuation and makes up most of every text.
+    passage = " ".join(own(k, 26) for k in range(12, 17))
+    texts = [f"{own(i, 45)} {passage} {own(i + 6, 45)}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in L.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got[0] == texts[0]
+    for text, i in zip(got[1:], range(1, 5)):
+        assert own(i, 45) in text and own(i + 6, 45) in text
+        assert len(text.split()) < 90 + 60
