@@ -111,7 +111,7 @@ def scan(queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, k: int) -> tu
     """The pairs (query, row) that no block of columns spoke against.
 
     ``reach`` is a squared distance within which each query is known to have
-    ``k`` neighbours.
+    twice ``k`` neighbours.
     """
     dims = rows.shape[1]
     pairs, part = None, np.zeros((len(queries), len(rows)), np.float32)
@@ -124,7 +124,7 @@ def scan(queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, k: int) -> tu
                 # The full distances of the most promising rows narrow the reach.
                 likely = np.argpartition(part, PROMISING * k, axis=1)[:, :PROMISING * k]
                 full = ((queries[:, None] - rows[likely]) ** 2).sum(2)
-                reach = np.minimum(reach, np.partition(full, k - 1, axis=1)[:, k - 1])
+                reach = np.minimum(reach, np.partition(full, 2 * k - 1, axis=1)[:, 2 * k - 1])
         else:
             part += ((q[pairs[0]] - x[pairs[1]]) ** 2).sum(1)
         doubt = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < dims else 1.0
@@ -153,8 +153,9 @@ def _placer(index: Index, k: int):
                 order = np.argsort(distances(queries, index.centres), axis=1)[:, :index.probes]
                 for row, chosen in zip(some, order.astype(np.int32)):
                     probes[row] = chosen
-                if len(index.sample) >= k and len(some):
-                    reach[some] = np.partition(distances(queries, index.sample), k - 1, axis=1)[:, k - 1]
+                # Twice as many as wanted, since some may lie in other lists or be abandoned.
+                if len(index.sample) >= 2 * k and len(some):
+                    reach[some] = np.partition(distances(queries, index.sample), 2 * k - 1, axis=1)[:, 2 * k - 1]
             columns = [*batch.columns, pa.array(lists), pa.array(probes, pa.list_(pa.int32())), pa.array(reach)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "list", "probes", "reach"])
     return place
