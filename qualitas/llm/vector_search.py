@@ -153,9 +153,9 @@ def _placer(index: Index, k: int):
                 order = np.argsort(distances(queries, index.centres), axis=1)[:, :index.probes]
                 for row, chosen in zip(some, order.astype(np.int32)):
                     probes[row] = chosen
-                # Twice as many as wanted, since some may lie in other lists or be abandoned.
-                if len(index.sample) >= 2 * k and len(some):
-                    reach[some] = np.partition(distances(queries, index.sample), 2 * k - 1, axis=1)[:, 2 * k - 1]
+                # Four times as many as wanted, since some may lie in other lists or be abandoned.
+                if len(index.sample) >= 4 * k and len(some):
+                    reach[some] = np.partition(distances(queries, index.sample), 4 * k - 1, axis=1)[:, 4 * k - 1]
             columns = [*batch.columns, pa.array(lists), pa.array(probes, pa.list_(pa.int32())), pa.array(reach)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "list", "probes", "reach"])
     return place
