@@ -85,16 +85,23 @@ def clean(df: DataFrame, vocabulary: DataFrame | None, config: CleaningConfig,
           store: Callable[[DataFrame], DataFrame] = cut_lineage) -> CleanResult:
     """Canonicalise, drop duplicates, cap, fill (median, mode, k-NN) and round, in that order.
 
-    Canonicalising comes first because it can reveal duplicates; the fill
-    values are taken from the de-duplicated, capped table; k-NN uses the
-    median- and mode-filled columns as features.  The de-duplicated table is
-    checkpointed because every later step reads it.  ``store`` saves the
-    repaired table and reads it back.
+    Canonicalising comes first because it can reveal duplicates.  The
+    de-duplicated table is checkpointed because every later step reads it.
     """
     base = nans_to_nulls(df)
     if config.canonical_column and vocabulary is not None:
         base = canonicalize(base, config.canonical_column, vocabulary)
-    deduped = cut_lineage(drop_duplicate_rows(base))
+    return repair(df, cut_lineage(drop_duplicate_rows(base)), config, store)
+
+
+def repair(df: DataFrame, deduped: DataFrame, config: CleaningConfig,
+           store: Callable[[DataFrame], DataFrame] = cut_lineage) -> CleanResult:
+    """Cap, fill and round ``deduped``, the canonical rows of ``df`` without duplicates.
+
+    The fill values are taken from the capped table; k-NN uses the median-
+    and mode-filled columns as features.  ``store`` saves the repaired table
+    and reads it back.
+    """
     capped = cap_values(deduped, config.caps)
     reports = {
         "dedup_report": dedup_report(df, deduped),

@@ -23,7 +23,8 @@ from qualitas.functions.expressions import is_missing, nans_to_nulls, normalize_
 from qualitas.operators import cleaning, imputation, knn, profiling, quality, synthetic
 from qualitas.operators.rules import CapBound, CleaningConfig, QualityConfig, RangeRule
 from qualitas.plans import stages
-from qualitas.session import cut_lineage, job_dir
+from qualitas.plans.latest import read_latest, save_delivery
+from qualitas.session import cut_lineage, input_digest, job_dir
 from qualitas.sources.tables import ingest
 
 STUDENT_SCHEMA = T.StructType([
@@ -55,6 +56,7 @@ CLEANING = CleaningConfig(
 )
 KEY = ["student_id", "term"]
 ROW_REF = ["student_id", "term", "recorded_at"]
+LATEST_ORDER = ["recorded_at", "received_at"]
 ARRIVAL_ORDER = ["received_at", "student_id", "term", "recorded_at", "school_id", "marks_math",
                  "marks_science", "attendance_pct", "city", "teacher_notes"]
 # Labels for the repeatable category draw.
@@ -473,16 +475,11 @@ def ingest_records(spark, data_dir):
 
 
 def latest_per_student_term(spark, data_dir):
-    """Upsert the student rows into the current table, one row per student and term.
-
-    The current table is bucketed by term, so a delivery rewrites only the
-    terms it touches.
-    """
-    from qualitas.plans.upsert import upsert_latest
+    """Add the student rows to those delivered before and return the latest per student and term."""
     out = job_dir(spark, "latest_record_per_key", data_dir, track_changes=False)
-    current = upsert_latest(spark, nans_to_nulls(students(spark, data_dir)), out, KEY,
-                            ["recorded_at", "received_at"], partition_by=["term"])
-    return current if current is not None else spark.createDataFrame([], STUDENT_SCHEMA)
+    delivery = input_digest(spark, f"{data_dir}/student_records.parquet")
+    save_delivery(nans_to_nulls(students(spark, data_dir)), out, delivery)
+    return read_latest(spark, out, STUDENT_SCHEMA, KEY, LATEST_ORDER)
 
 
 # ---- test-data operators ---------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raise when the layout of saved jobs changes, so that older ones are not read.
-OUTPUT_FORMAT = 1
+OUTPUT_FORMAT = 2
 # Scratch tables that this process made and has not removed yet.
 _scratch: list[str] = []
 
@@ -63,6 +63,12 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}|{count}|{total}"
 
 
+def input_digest(spark: SparkSession, *inputs: str, track_changes: bool = True) -> str:
+    """A short name for the input files, or with ``track_changes`` off for their paths."""
+    keys = [str(OUTPUT_FORMAT)] + [_fingerprint(spark, i) if track_changes else i for i in inputs]
+    return hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str, track_changes: bool = True) -> str:
     """The folder for one job's outputs, found again by later sessions.
 
@@ -71,9 +77,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str, track_changes: bool = T
     it the folder depends on the job and the input paths only, for jobs that
     resume, merge or overwrite as data arrives.
     """
-    keys = [str(OUTPUT_FORMAT)] + [_fingerprint(spark, i) if track_changes else i for i in inputs]
-    digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
-    return f"{output_dir(spark)}/{job}-{digest}"
+    return f"{output_dir(spark)}/{job}-{input_digest(spark, *inputs, track_changes=track_changes)}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

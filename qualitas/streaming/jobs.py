@@ -8,8 +8,8 @@ restart from the checkpoint neither loses nor repeats a row:
   exactly once;
 * the live scorecard writes one card per batch, with the running totals
   from which the next batch goes on;
-* the current table of latest rows is merged per batch into a new version
-  numbered by the batch id, so a replayed batch rewrites the same version.
+* the deliveries behind the table of latest rows are saved per batch under
+  the batch id, so a replayed batch is not added twice.
 
 State that must cover every row ever read (distinct rows for uniqueness)
 lives in Spark's state store, kept in RocksDB, partitioned by key.
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from qualitas.functions.expressions import is_missing, is_present, nans_to_nulls, normalize_text
 from qualitas.operators.quality import _breaks, range_violations, score_columns
 from qualitas.operators.rules import QualityConfig
-from qualitas.plans.upsert import merge_version, read_current
+from qualitas.plans.latest import save_delivery
 from qualitas.session import list_dir, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,21 +77,16 @@ def stream_drop_duplicates(stream: DataFrame, out_path: str, checkpoint: str, av
     return _run(writer, available_now)
 
 
-def stream_latest_per_key(stream: DataFrame, root: str, key: list[str], order: list[str], checkpoint: str,
-                          available_now: bool = True, partition_by: list[str] | None = None):
-    """Upsert every batch into the current table (latest row per key wins).
+def stream_deliveries(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Append every batch to the deliveries from which ``read_latest`` takes the current rows.
 
-    Each batch commits the version numbered by its batch id, so a replayed
-    batch rebuilds the same version; only the buckets of ``partition_by``
-    that the batch touches are rewritten.
+    A batch is saved under its id, so one that is replayed after a restart
+    isn't added twice.  No state is kept, and late rows need no care.
     """
-    spark = stream.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_version(spark, nans_to_nulls(batch), root, key, order, int(batch_id), partition_by)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        save_delivery(nans_to_nulls(batch), root, str(batch_id))
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint), available_now)
 
 
 def _scorecard_counts(stream: DataFrame, config: QualityConfig) -> DataFrame:
@@ -160,8 +155,3 @@ def read_scorecard(spark: SparkSession, path: str) -> DataFrame:
     if not done:
         return spark.createDataFrame([], "dimension string, score_pct double")
     return spark.read.parquet(f"{path}/batch={max(done)}").select("dimension", "score_pct")
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    current = read_current(spark, root)
-    return current if current is not None else spark.createDataFrame([], schema)

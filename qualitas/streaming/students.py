@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qualitas.plans.students import KEY, QUALITY, ROW_REF, STUDENT_SCHEMA
+from qualitas.plans.latest import read_latest
+from qualitas.plans.students import KEY, LATEST_ORDER, QUALITY, ROW_REF, STUDENT_SCHEMA
 from qualitas.session import is_directory, job_dir
 from qualitas.streaming import jobs
 
@@ -43,9 +44,8 @@ def live_distinct_rows(spark: SparkSession, data_dir: str, root: str | None = No
 def live_latest_per_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the current table of the latest row per student and term up to date."""
     root = root or job_dir(spark, "stream_latest_record_per_key", data_dir, track_changes=False)
-    jobs.stream_latest_per_key(student_stream(spark, data_dir), f"{root}/current", KEY,
-                               ["recorded_at", "received_at"], f"{root}/checkpoint", partition_by=["term"])
-    return jobs.read_latest(spark, f"{root}/current", STUDENT_SCHEMA)
+    jobs.stream_deliveries(student_stream(spark, data_dir), f"{root}/deliveries", f"{root}/checkpoint")
+    return read_latest(spark, f"{root}/deliveries", STUDENT_SCHEMA, KEY, LATEST_ORDER)
 
 
 def live_scorecard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stages, ingestion and the latest-row upsert are safe to rerun."""
+"""Stages, ingestion and the saved deliveries are safe to rerun."""
 
 import os
 import subprocess
@@ -7,9 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from qualitas.functions.expressions import nans_to_nulls
 from qualitas.plans import stages
 from qualitas.plans import students as S
-from qualitas.plans.upsert import read_current, upsert_latest
+from qualitas.plans.latest import read_latest, save_delivery
 from qualitas.sources.tables import bundle_done, ingest
 from tests.oracle import bag, spark_rows
 
@@ -52,28 +53,22 @@ def test_ingest_quarantines_bad_rows(spark):
     assert sorted(r.reason for r in bad.collect()) == ["student_id is null"] + ["term is null or malformed"] * 2
 
 
-def test_upsert_in_batches_equals_one_merge(spark, odd_dir):
-    df = S.students(spark, odd_dir).select([F.nanvl(c, F.lit(None)).alias(c) if t == "double" else F.col(c)
-                                            for c, t in S.students(spark, odd_dir).dtypes])
-    whole = tempfile.mkdtemp(prefix="current-")
-    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    upsert_latest(spark, df, whole, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    parts = tempfile.mkdtemp(prefix="current-")
-    for p in range(3):
-        piece = df.where(F.pmod(F.xxhash64("received_at"), F.lit(3)) == p)
-        upsert_latest(spark, piece, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    # A single late row rewrites only its bucket, a small part of its term.
-    one_term = df.where(F.col("term") == "2025-T3")
-    one_row = one_term.limit(1)
-    upsert_latest(spark, one_row, parts, S.KEY, ["recorded_at", "received_at"], partition_by=["term"])
-    last = max(int(n[2:]) for n in os.listdir(parts) if n.startswith("v="))
-    written = [n for n in os.listdir(f"{parts}/v={last}") if n.startswith("upsert_bucket=")]
-    assert len(written) == 1
-    assert spark.read.parquet(f"{parts}/v={last}/{written[0]}").count() < one_term.select(*S.KEY).distinct().count() / 4
-    cols = ["student_id", "term", "recorded_at", "received_at"]
-    a, b = read_current(spark, whole), read_current(spark, parts)
-    assert bag(spark_rows(a.select(cols))) == bag(spark_rows(b.select(cols)))
-    assert a.count() == df.select(*S.KEY).distinct().count()
+def test_deliveries_in_any_order_equal_one(spark, odd_dir):
+    df = nans_to_nulls(S.students(spark, odd_dir))
+    whole, parts = tempfile.mkdtemp(prefix="latest-"), tempfile.mkdtemp(prefix="latest-")
+
+    def current(root):
+        return read_latest(spark, root, S.STUDENT_SCHEMA, S.KEY, S.LATEST_ORDER)
+
+    assert current(whole).count() == 0
+    save_delivery(df, whole, "all")
+    for p in (2, 0, 1, 2):
+        save_delivery(df.where(F.pmod(F.xxhash64("received_at"), F.lit(3)) == p), parts, str(p))
+    assert spark.read.parquet(parts).count() == df.count()
+    assert current(whole).columns == df.columns
+    assert bag(spark_rows(current(whole))) == bag(spark_rows(current(parts)))
+    newest = df.groupBy(*S.KEY).agg(F.max(F.struct(*S.LATEST_ORDER)).alias("at")).select(*S.KEY, "at.*")
+    assert bag(spark_rows(current(whole).select(*newest.columns))) == bag(spark_rows(newest))
 
 
 RUN = """
