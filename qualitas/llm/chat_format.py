@@ -65,11 +65,21 @@ def _is_attachment(part: Column) -> Column:
 def content_of(parts: Column) -> Column:
     """The parts in order as one string: escaped texts and placeholders.
 
-    A null text, part or array adds nothing; a part of unknown kind counts
-    as text.
+    Texts between two attachments are escaped as one, so a control string
+    can't be put together from several parts.  A null text, part or array
+    adds nothing; a part of unknown kind counts as text.
     """
-    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.when(
-        _is_attachment(p), F.concat(F.lit("<|"), p["kind"], F.lit("|>"))).otherwise(escape(p["text"]))), ""), F.lit(""))
+    # Places of the attachments, from 1; a run of texts lies between two of them.
+    at = F.array_compact(F.transform(parts, lambda p, i: F.when(_is_attachment(p), i + 1)))
+
+    def run(after: Column, until: Column) -> Column:
+        texts = F.transform(F.slice(parts, after + 1, until - after - 1), lambda p: p["text"])
+        # There is no part, and so no placeholder, after the last run.
+        placeholder = F.concat(F.lit("<|"), F.get(parts, until - 1)["kind"], F.lit("|>"))
+        return F.concat(escape(F.array_join(texts, "")), F.coalesce(placeholder, F.lit("")))
+
+    runs = F.zip_with(F.concat(F.array(F.lit(0)), at), F.concat(at, F.array(F.size(parts) + 1)), run)
+    return F.coalesce(F.array_join(runs, ""), F.lit(""))
 
 
 def attachments_of(parts: Column, expansion: Expansion = Expansion()) -> Column:

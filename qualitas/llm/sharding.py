@@ -12,6 +12,8 @@ outgrows one is still divided.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +31,24 @@ def text_key(text: Column, row_id: Column, row_bits: int = 24) -> Column:
             .bitwiseOR(F.xxhash64(row_id).bitwiseAND(F.lit(low).cast("long"))))
 
 
-def _bytes_below(rows: DataFrame, key: str, size: str, probes: list[int]) -> list[tuple[int, int]]:
-    """Exact bytes and rows with a key below each (sorted) probe."""
-    place = F.lit(0)
-    for p in probes:
-        place = place + F.when(F.col(key) >= F.lit(p), 1).otherwise(0)
-    counted = {r[0]: (r[1], r[2]) for r in rows.groupBy(place.alias("place")).agg(F.sum(size), F.count(size)).collect()}
+def _place(key: str, boundaries: list[int]) -> Column:
+    """How many of the sorted boundaries are at most the key, by binary search."""
+    if not boundaries:
+        return F.lit(0)
+    # One text literal, which Spark turns into an array once, stays quick to plan with thousands of boundaries.
+    sorted_ = F.split(F.lit(",".join(map(str, boundaries))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(boundaries).bit_length()))])
+    return F.reduce(steps, F.lit(0), lambda at, step: at + F.when(F.get(sorted_, at + step - 1) <= F.col(key), step).otherwise(0))
+
+
+def _bytes_below(rows: DataFrame, key: str, size: str, probes: list[int]) -> list[tuple[int, int, int]]:
+    """The (sorted) probes, each with the exact bytes and rows below it."""
+    counted = {r[0]: (r[1], r[2]) for r in rows.groupBy(_place(key, probes).alias("place")).agg(F.sum(size), F.count(size)).collect()}
     out, total, count = [], 0, 0
-    for i in range(len(probes)):
+    for i, probe in enumerate(probes):
         more = counted.get(i, (0, 0))
         total, count = total + more[0], count + more[1]
-        out.append((total, count))
+        out.append((probe, total, count))
     return out
 
 
@@ -63,11 +72,12 @@ def find_splitters(rows: DataFrame, shards: int, key: str = "key", size: str = "
     while open_ := [i for i, (g, e) in enumerate(zip(goals, ends)) if not settled(g, *e)]:
         probes = sorted({low[0] + (high[0] - low[0]) * j // (PROBES + 1)
                          for low, high in {ends[i] for i in open_} for j in range(1, PROBES + 1)})
-        below = [(p, *b) for p, b in zip(probes, _bytes_below(rows, key, size, probes))]
+        below = _bytes_below(rows, key, size, probes)
         for i in open_:
+            # Bytes below a probe rise with it, so the goal lies between two neighbours.
+            after = bisect_right(below, goals[i], key=lambda b: b[1])
             low, high = ends[i]
-            ends[i] = (max([low, *[b for b in below if b[1] <= goals[i] and b[0] > low[0]]]),
-                       min([high, *[b for b in below if b[1] > goals[i] and b[0] < high[0]]]))
+            ends[i] = max([low, *below[max(after - 1, 0):after]]), min([high, *below[after:after + 1]])
     return sorted(low[0] if goal - low[1] <= high[1] - goal else high[0] for goal, (low, high) in zip(goals, ends))
 
 
@@ -80,9 +90,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "key", size: str = "s
     table stays empty.
     """
     rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in {"shard", "slot"}])
-    shard = F.lit(0)
-    for s in find_splitters(rows, shards, key, size, tolerance):
-        shard = shard + F.when(F.col(key) >= F.lit(s), 1).otherwise(0)
+    shard = _place(key, find_splitters(rows, shards, key, size, tolerance))
     place = unused_name(rows, "place")
     # Key order over all partitions; the id holds the partition in its upper bits and the position below them.
     moved = cut_lineage(rows.withColumn("shard", shard).repartitionByRange("shard", key)

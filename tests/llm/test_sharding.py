@@ -32,3 +32,19 @@ def test_odd_rows(spark):
     assert sorted(r.size for r in got) == [1, 1, 1, 2, 100_001]
     assert balanced(spark, docs.limit(0), 4)[0] == []
     assert set(balanced(spark, docs, 1)[1]) == {0}
+
+
+def test_a_thousand_shards(spark):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("key"), (F.col("id") % 7 + 1).alias("size"))
+    splitters = S.find_splitters(rows, 1000, tolerance=0.02)
+    assert splitters == sorted(splitters) and len(splitters) == 999
+    size = [r[1] for r in rows.groupBy(S._place("key", splitters)).agg(F.sum("size")).collect()]
+    assert len(size) == 1000 and max(abs(s / 1600 - 1) for s in size) < 0.05
+
+
+def test_place_equals_counting(spark):
+    keys = [-(2**63), -5, -1, 0, 3, 4, 2**63 - 1]
+    rows = spark.createDataFrame([(k,) for k in keys], "key long")
+    for boundaries in ([], [0], [-5, 3], [-5, 3, 3], [-(2**63), -1, 0, 4, 2**63 - 1]):
+        got = rows.select("key", S._place("key", boundaries)).collect()
+        assert [r[1] for r in got] == [sum(b <= k for b in boundaries) for k in keys]
