@@ -1,7 +1,7 @@
 """Documents that contain benchmark questions, also with other numbers, names or units.
 
-Texts are reduced to templates: words with a digit, capitalised words and
-units after a number become typed placeholders.  Windows of template words are
+Texts are reduced to templates in lower case: words with a digit, capitalised
+words and units after a number become typed placeholders.  Windows of template words are
 hash-joined between documents and benchmark.  The values behind the
 placeholders are then compared: a copy with new parameters replaces each value
 of the question by the same new value everywhere, while a chance likeness
@@ -36,7 +36,7 @@ UNITS = (
     "ml l litre litres liter liters gallon gallons cup cups second seconds minute minutes hour hours day days week weeks "
     "month months year years percent dollar dollars euro euros cent cents degree degrees watt watts volt volts km/h mph"
 ).split()
-_NUMBER, _NAME, _UNIT = (np.uint64(n) for n in (1, 2, 3))
+_NUMBER, _UNIT, _NAME = (np.uint64(n) for n in (1, 2, 3))
 _PUNCTUATION = np.isin(np.arange(256), list(b"!\"'()*,-.:;?[]_`{}<>"))
 _WINDOWS = "id long, at int, windows int, key long, slots array<long>"
 
@@ -49,48 +49,81 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
+def _lower_case(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes with Latin, Greek and Cyrillic letters lower-cased, and where a capital begins."""
+    capital = (data >= 65) & (data <= 90)
+    lower = data + np.uint8(32) * capital
+    lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xD0))
+    code = (data[lead].astype(np.int32) & 31) << 6 | data[lead + 1] & 63
+    up = ((code >= 0xC0) & (code <= 0xDE) & (code != 0xD7)) | ((code >= 0x391) & (code <= 0x3A9)) | ((code >= 0x410) & (code <= 0x42F))
+    lead, code = lead[up], code[up] + 32
+    lower[lead], lower[lead + 1], capital[lead] = 0xC0 | code >> 6, 0x80 | code & 63, True
+    return lower, capital
+
+
+def _split_ideographs(start: np.ndarray, end: np.ndarray, row: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Chinese and Japanese don't part words by spaces, so each of their characters becomes a word."""
+    at = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(at) or not len(start):
+        return start, end, row
+    cut = np.unique(np.concatenate([start, at, at + 3]))
+    word = np.searchsorted(start, cut, "right") - 1
+    inside = (word >= 0) & (cut < end[word])
+    cut, word = cut[inside], word[inside]
+    return cut, np.minimum(end[word], np.append(cut[1:], len(data))), row[word]
+
+
 def template_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, template hash and own hash of every word, punctuation at its ends removed."""
-    start, end, data = block.start.copy(), block.end.copy(), block.data
+    """Row, hash in lower case and kind (0, or that of its placeholder) of every word, punctuation at its ends removed."""
+    data = block.data
+    start, end, row = _split_ideographs(block.start, block.end, block.row, data)
+    start, end = start.copy(), end.copy()
     for _ in range(3):
         start += _PUNCTUATION[data[np.minimum(start, len(data) - 1)]] & (start < end)
         end -= _PUNCTUATION[data[end - 1]] & (start < end)
     some = start < end
-    start, end, row = start[some], end[some], block.row[some]
-    own = hash_spans(data, start, end)
+    start, end, row = start[some], end[some], row[some]
+    lower, capital = _lower_case(data)
+    own = hash_spans(lower, start, end)
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     number = digits[end] > digits[start]
-    lead, second = data[start], data[np.minimum(start + 1, len(data) - 1)]
-    name = ((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     unit = np.isin(own, _UNIT_HASHES)
     unit[1:] &= number[:-1] & (row[1:] == row[:-1])
     unit[:1] = False
-    return row, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own), own
+    return row, own, np.select([number, unit, capital[start]], [_NUMBER, _UNIT, _NAME], np.uint64(0))
 
 
-def windows(block: Block, lengths: tuple[int, ...] = (WINDOW,)) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length: row, place, key and slots (own hash of placeholders, else 0) of every window.
+def windows(block: Block, lengths: tuple[int, ...] = (WINDOW,)) -> Iterator[tuple]:
+    """All windows of each length: length, words of the text, row, place, key and slots (hashes of placeholders, else 0).
 
-    A window that is mostly placeholders says little, so its key is that of
-    its own words.
+    Names are told by their capitals, which a copy in other case lacks.  So
+    every window has a key in which names are plain words, and one with names
+    has a second key in which they are placeholders.  A window that is mostly
+    placeholders says little, so its key is that of its own words.
     """
-    row, template, own = template_words(block)
-    slot = template <= _UNIT
+    row, own, kind = template_words(block)
+    words = np.bincount(row, minlength=block.rows)
     before = np.searchsorted(row, np.arange(block.rows))
+    names = np.concatenate([[0], np.cumsum(kind == _NAME)])
     for size in lengths:
         n = max(0, len(row) - size + 1)
-        at = np.flatnonzero(row[:n] == row[size - 1:size - 1 + n])
-        slots = np.concatenate([[0], np.cumsum(slot)])
-        open_ = slots[at + size] - slots[at]
-        length = np.full(len(at), size, np.uint64)
-        key = np.where(2 * open_ <= size, combine(length, *[template[at + j] for j in range(size)]),
-                       combine(length + np.uint64(100), *[own[at + j] for j in range(size)]))
+        every = np.flatnonzero(row[:n] == row[size - 1:size - 1 + n])
+        for last in (_UNIT, _NAME):
+            slot = (kind > 0) & (kind <= last)
+            slots = np.concatenate([[0], np.cumsum(slot)])
+            few = 2 * (slots[every + size] - slots[every]) <= size
+            at = every if last == _UNIT else every[few & (names[every + size] > names[every])]
+            few = few if last == _UNIT else np.ones(len(at), bool)
+            template, length = np.where(slot, kind, own), np.full(len(at), size, np.uint64)
+            key = combine(length, *[template[at + j] for j in range(size)])
+            if not few.all():
+                key = np.where(few, key, combine(length + np.uint64(100), *[own[at + j] for j in range(size)]))
 
-        def slots_of(chosen: np.ndarray, at: np.ndarray = at, size: int = size) -> np.ndarray:
-            every = at[chosen][:, None] + np.arange(size)
-            return np.where(slot[every], own[every], np.uint64(0))
+            def slots_of(chosen: np.ndarray, at: np.ndarray = at, size: int = size, slot: np.ndarray = slot) -> np.ndarray:
+                places = at[chosen][:, None] + np.arange(size)
+                return np.where(slot[places], own[places], np.uint64(0))
 
-        yield row[at], at - before[row[at]], key, slots_of
+            yield size, words[row[at]], row[at], at - before[row[at]], key, slots_of
 
 
 def _window_batches(lengths: tuple[int, ...], bitmap: np.ndarray | None = None) -> Callable:
@@ -98,18 +131,16 @@ def _window_batches(lengths: tuple[int, ...], bitmap: np.ndarray | None = None)
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                words = np.bincount(template_words(block)[0], minlength=block.rows) if bitmap is None else None
-                for size, (row, at, key, slots_of) in zip(lengths, windows(block, lengths)):
+                for size, words, row, at, key, slots_of in windows(block, lengths):
                     if bitmap is None:
-                        take = np.flatnonzero((words[row] == size) | ((size == WINDOW) & (words[row] > size)))
+                        take = np.flatnonzero((words == size) | ((size == WINDOW) & (words > size)))
                     else:
                         bit = key % np.uint64(len(bitmap) * 64)
                         take = np.flatnonzero(bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
-                    count = np.bincount(row[take], minlength=block.rows)[row[take]]
                     slots = pa.array(slots_of(take).view(np.int64).reshape(-1))
                     yield pa.RecordBatch.from_arrays(
                         [batch["id"].slice(block.first, block.rows).take(pa.array(row[take])), pa.array(at[take].astype(np.int32)),
-                         pa.array(count.astype(np.int32)), pa.array(key[take].view(np.int64)),
+                         pa.array((words[take] - size + 1).astype(np.int32)), pa.array(key[take].view(np.int64)),
                          pa.ListArray.from_arrays(pa.array(np.arange(len(take) + 1, dtype=np.int32) * size), slots)],
                         ["id", "at", "windows", "key", "slots"])
     return rows
@@ -176,7 +207,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     ``share`` is the part of the question's windows found close together, at
     least ``min_share``; ``verbatim`` tells whether all values are the question's
     own.  Equal questions count as the one with the smallest id.  Null texts,
-    and questions of fewer than five words, match nothing.  ``key`` and
+    and questions of fewer than five words, match nothing; each Chinese or
+    Japanese character counts as a word, and case makes no difference.  ``key`` and
     ``item`` are integers; ``bitmap_bits`` is a power of two.
     """
     questions = benchmark.groupBy(F.col(text).alias("text")).agg(F.min(item).cast("long").alias("id")).select("id", "text")

@@ -40,3 +40,14 @@ def test_inserted_and_dropped_words_do_not_split_a_copy(spark):
         [(n, words) for n in (0, 5, 20, 33) for words in (inserted, dropped, apart)])], "doc_id long, text string")
     got = D.benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(question))], "item_id long, text string")).collect()
     assert {(r.doc_id, round(r.share * 43), r.verbatim) for r in got} == {(i, 29 if i % 3 == 0 else 27, True) for i in range(12) if i % 3 < 2}
+
+
+def test_copies_in_any_case_and_script(spark):
+    chinese, russian = "小明有12个苹果，他给了小红一半，请问小明还剩几个苹果？", "Сколько яблок осталось у Маши после того, как она отдала Пете половину?"
+    docs = [(1, QUESTION.lower(), True), (2, QUESTION.upper(), True), (3, f"前面的话。{chinese}后面的话。", True), (4, russian.upper(), True),
+            (5, QUESTION.lower().replace("12", "40"), False), (6, "今天天气很好，我们一起去公园散步吧。", None), (7, chinese.replace("12", "30"), False)]
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, chinese), (3, russian)], "item_id long, text string")
+    got = D.benchmark_leaks(spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string"), benchmark).collect()
+    item = {1: 1, 2: 1, 3: 2, 4: 3, 5: 1, 7: 2}
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in got} == {(i, item[i], v) for i, _, v in docs if v is not None}
+    assert all(r.share == 1 for r in got)
