@@ -1,5 +1,7 @@
 """The repair pipeline equals a step-by-step pandas version of the same rules."""
 
+import functools
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -49,10 +51,16 @@ def _load(spark, data_dir):
     return S.students(spark, data_dir).toPandas(), {r.spelling: r.canonical_city for r in S.vocabulary(spark, data_dir).collect()}
 
 
+@pytest.fixture(scope="module")
+def pandas_clean(spark, data_root):
+    """The pandas version of a folder's cleaning, worked out once."""
+    return functools.cache(lambda folder: _pandas_clean(*_load(spark, f"{data_root}/{folder}")))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_clean_records_matches_pandas(spark, data_root, folder):
+def test_clean_records_matches_pandas(spark, data_root, pandas_clean, folder):
     data_dir = f"{data_root}/{folder}"
-    want = _pandas_clean(*_load(spark, data_dir))[0]
+    want = pandas_clean(folder)[0]
     got = S.cleaned_records(spark, data_dir).toPandas()
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
@@ -75,8 +83,8 @@ def test_after_scores_equal_sql_scorecard_of_clean_table(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_change_log_matches_pandas(spark, data_root, folder):
-    clean, raw, _ = _pandas_clean(*_load(spark, f"{data_root}/{folder}"))
+def test_change_log_matches_pandas(spark, data_root, pandas_clean, folder):
+    clean, raw, _ = pandas_clean(folder)
     want = []
     for column, reason in {"city": "canonical", "marks_math": "rounded", "marks_science": "capped", "attendance_pct": "capped"}.items():
         for ref, old, new in zip(raw[change_log.ROW].itertuples(index=False), map(_plain, raw[column]), clean[column]):
@@ -89,8 +97,8 @@ def test_change_log_matches_pandas(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_fill_report_matches_pandas(spark, data_root, folder):
-    clean, raw, fills = _pandas_clean(*_load(spark, f"{data_root}/{folder}"))
+def test_fill_report_matches_pandas(spark, data_root, pandas_clean, folder):
+    clean, raw, fills = pandas_clean(folder)
     methods = {"attendance_pct": "median", "city": "mode", "marks_math": "knn", "marks_science": "knn"}
     got = {r.column: r for r in S.fill_report(spark, f"{data_root}/{folder}").collect()}
     assert list(got) == list(clean.columns)
