@@ -10,9 +10,11 @@ documents agree in a coordinate with a probability equal to their weighted
 Jaccard similarity.
 
 Exact copies are reduced to one representative first.  Signatures are joined
-in bands; within a bucket every member is compared with two leaders, never
-with every other member, and each proposed link is checked on the shingles
-themselves.  Links are then closed to classes.
+in bands.  Within a bucket every member is first compared with two leaders,
+which joins most near copies to classes.  Members that share a bucket but no
+class yet are then paired by their rarest shingles: two texts that are alike
+enough have one of them in common, so no link is lost, while texts that merely
+share common passages never meet.  Each proposed link is checked on all shingles.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with a probability of 0.00003.
 BANDS, ROWS = 20, 4
+# Texts with a common rare shingle are paired in squares of about so many by so many.
+CELL_TEXTS = 2000
 
 
 def weighted_shingles(block: Block, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +99,10 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             some = np.flatnonzero(np.bincount(row, minlength=block.rows))
             ids = batch["id"].slice(block.first, block.rows).take(pa.array(some))
             band = _bands(sketch[some]).astype(np.int64)
+            size = np.bincount(row, minlength=block.rows)[some].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, _lists(np.repeat(np.arange(len(some)), BANDS), band.reshape(-1), len(some), pa.int64())], ["id", "bands"])
+                [ids, pa.array(size), _lists(np.repeat(np.arange(len(some)), BANDS), band.reshape(-1), len(some), pa.int64())],
+                ["id", "size", "bands"])
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,25 +124,61 @@ def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([_jaccard(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(left, right)], pa.float64())
 
 
-def proposed_links(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct texts (``id``, ``text``) that share a band, each with a leader of the bucket.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``band``, ``id``, ``size`` (in shingles) and ``members`` of each distinct text (``id``, ``text``) in each bucket with others."""
+    bands = texts.mapInArrow(_band_batches, "id long, size int, bands array<long>")
+    members = cut_lineage(bands.select("id", "size", F.explode("bands").alias("band")))
+    shared = members.groupBy("band").agg(F.count("id").alias("members")).where("members > 1")
+    return cut_lineage(members.join(shared, "band"))
+
+
+def proposed_links(buckets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each member of a bucket and the bucket's two leaders.
 
     One leader is the member that meets others in most buckets, which finds
     the original among copies that differ more from each other than from it;
     the other is the smallest id.
     """
-    bands = texts.mapInArrow(_band_batches, "id long, bands array<long>")
-    members = cut_lineage(bands.select("id", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.count("id").alias("members")).where("members > 1")
-    meets = cut_lineage(members.join(shared, "band"))
-    known = meets.groupBy("id").agg(F.sum("members").alias("met"))
-    leaders = meets.join(known, "id").groupBy("band").agg(
+    known = buckets.groupBy("id").agg(F.sum("members").alias("met"))
+    leaders = buckets.join(known, "id").groupBy("band").agg(
         F.max_by("id", F.struct("met", -F.col("id"))).alias("known"), F.min("id").alias("first"))
-    pairs = meets.select("band", "id").join(leaders, "band").select("id", F.explode(F.array("known", "first")).alias("leader"))
+    pairs = buckets.select("band", "id").join(leaders, "band").select("id", F.explode(F.array("known", "first")).alias("leader"))
     return (pairs.where("id != leader")
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
+def remaining_links(texts: DataFrame, buckets: DataFrame, classes: DataFrame, tried: DataFrame,
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """The other pairs ``(a, b)`` that can be alike, of texts that share a bucket with another class.
+
+    ``tried`` holds the pairs that have been compared before.  With all
+    shingles in one order, the rarest first, two texts of the wanted
+    similarity share one of the first ``n - similarity * n + 1`` of each, and
+    from their first common one on both have as many left as they must share.
+    """
+    rooted = cut_lineage(buckets.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    unsettled = cut_lineage(rooted.join(mixed, "band").select("id", "size", "root").distinct())
+    units = texts.join(unsettled, "id", "left_semi").mapInArrow(_shingle_batches, "id long, units array<int>")
+    units = cut_lineage(units.select("id", F.explode("units").alias("unit")))
+    known = units.groupBy("unit").agg(F.count("id").alias("texts"))
+    ordered = units.join(known, "unit").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("texts", "unit"))).alias("units"))
+    # A little more than needed, against rounding.
+    first = F.floor((1 - similarity) * F.size("units") + 1.001).cast("int")
+    rare = cut_lineage(ordered.select("id", F.posexplode(F.slice("units", F.lit(1), first)).alias("place", "u")).where("u.texts > 1")
+                       .select("id", "place", "u.*").join(unsettled, "id"))
+    # The texts of a shingle are dealt into parts, and every part meets every other.
+    parts = F.ceil(F.col("texts") / CELL_TEXTS)
+    own, others = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    left = rare.select("unit", own.alias("i"), others.alias("j"), F.col("id").alias("a"), F.col("root").alias("r"),
+                       F.col("size").alias("m"), (F.col("size") - F.col("place")).alias("x"))
+    right = rare.select("unit", others.alias("i"), own.alias("j"), F.col("id").alias("b"), F.col("root").alias("s"),
+                        F.col("size").alias("n"), (F.col("size") - F.col("place")).alias("y"))
+    common = (F.col("m") + F.col("n")) * (similarity / (1 + similarity)) - 0.001
+    near = (F.col("a") < F.col("b")) & (F.col("r") != F.col("s")) & (F.least("x", "y") >= common)
+    return left.join(right, ["unit", "i", "j"]).where(near).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+
+
 def confirmed_links(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose weighted Jaccard similarity is high enough, counted on all their shingles."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -181,8 +223,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, key:
     copies = cut_lineage(named.select("id", copy.alias("copy")))
     firsts = cut_lineage(copies.groupBy("copy").agg(F.min("id").alias("first")))
     texts = named.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    pairs = cut_lineage(proposed_links(texts))
-    classes = link_classes(confirmed_links(texts, pairs, similarity))
+    buckets = shared_buckets(texts)
+    pairs = cut_lineage(proposed_links(buckets))
+    links = cut_lineage(confirmed_links(texts, pairs, similarity))
+    rest = cut_lineage(remaining_links(texts, buckets, cut_lineage(link_classes(links)), pairs, similarity))
+    classes = link_classes(links.unionByName(confirmed_links(texts, rest, similarity)))
     rooted = firsts.join(classes, firsts["first"] == classes["id"], "left").select("copy", F.coalesce("root", "first").alias("class_id"))
     return copies.join(rooted, "copy").select(F.col("id").alias(key), "class_id")
 

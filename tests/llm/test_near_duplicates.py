@@ -57,6 +57,26 @@ def test_classes_match_all_pairs(spark):
     assert N.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(25):
+        text = [f"t{rng.randrange(3000)}" for _ in range(rng.randrange(40, 120))]
+        texts += [" ".join(text), " ".join(text[2:]), " ".join(text[:len(text) // 2])]
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+
+    def one_bucket(texts):
+        sizes = {i: sum(shingle_counts(t).values()) for i, t in rows}
+        return spark.createDataFrame([(1, i, n, len(rows)) for i, n in sizes.items()], "band long, id long, size int, members long")
+
+    monkeypatch.setattr(N, "shared_buckets", one_bucket)
+    monkeypatch.setattr(N, "CELL_TEXTS", 1)
+    want = {i: min(j for j, b in rows if similarity(a, b) >= 0.8) for i, a in rows}
+    assert len(set(want.values())) == 50
+    got = N.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == want
+
+
 def test_long_chains_become_one_class(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.root for r in N.link_classes(links).collect()} == {0}
