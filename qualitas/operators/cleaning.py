@@ -51,8 +51,10 @@ def canonicalize(df: DataFrame, column: str, vocabulary: DataFrame,
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct full row, nulls comparing equal."""
-    return df.dropDuplicates()
+    """One copy of each distinct full row, nulls comparing equal; only rows that may have a copy are compared."""
+    from qualitas.operators.quality import split_copies
+    unique, others = split_copies(df)
+    return unique.unionByName(others.dropDuplicates())
 
 
 def cap_values(df: DataFrame, bounds: tuple[CapBound, ...] | list[CapBound]) -> DataFrame:
