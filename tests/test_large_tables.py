@@ -1,6 +1,6 @@
 """What keeps large tables cheap changes no result."""
 
-from qualitas.operators import quality
+from qualitas.operators import profiling, quality
 from qualitas.operators.cleaning import drop_duplicate_rows
 from tests.oracle import bag, spark_rows
 
@@ -17,3 +17,11 @@ def test_only_possible_copies_are_compared(spark, monkeypatch):
         assert unique.columns == others.columns == df.columns
         assert bag(spark_rows(drop_duplicate_rows(df))) == bag(spark_rows(df.dropDuplicates()))
         assert sorted(r.id for r in quality.duplicate_rows(df).collect()) == [1, 1, 2, 2]
+
+
+def test_columns_of_one_type_share_a_slot(spark):
+    rows = [(1, 1, "1", 1.0), (1, 2, None, float("nan")), (None, 3, "x", None)]
+    df = spark.createDataFrame(rows, "a long, b long, c string, d double")
+    counts = profiling.distinct_counts(df)
+    assert {r["column"]: r.unique_values for r in counts.collect()} == {"a": 1, "b": 3, "c": 2, "d": 1}
+    assert "s2" in (plan := counts._jdf.queryExecution().analyzed().toString()) and "s3" not in plan
