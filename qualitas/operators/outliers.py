@@ -10,6 +10,8 @@ pull a centre of their own.  Rows missing any measure are not scored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 
 from qualitas.functions.expressions import nans_to_nulls
 
+# k-means keeps the rows of a partition in memory and reads them in every round.
+PARTITION_ROWS = 1_000_000
+
 
 def kmeans_outliers(df: DataFrame, features: list[str], key: list[str], k: int = 4, z: float = 3.0,
                     min_share: float = 0.01, seed: int = 42, max_iter: int = 20) -> DataFrame:
@@ -24,7 +29,10 @@ def kmeans_outliers(df: DataFrame, features: list[str], key: list[str], k: int =
     base = nans_to_nulls(df.select(*key, *features), features)
     complete = base.dropna(subset=features)
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(complete)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(vec)
+    training, rows = vec.select("_features"), complete.count()
+    if rows > PARTITION_ROWS * training.rdd.getNumPartitions():
+        training = training.repartition(math.ceil(rows / PARTITION_ROWS))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster").fit(training)
     centres = model.clusterCenters()
     sizes = model.summary.clusterSizes
     total = float(sum(sizes)) or 1.0

@@ -1,6 +1,8 @@
 """What keeps large tables cheap changes no result."""
 
-from qualitas.operators import profiling, quality
+from pyspark.sql import functions as F
+
+from qualitas.operators import outliers, profiling, quality
 from qualitas.operators.cleaning import drop_duplicate_rows
 from tests.oracle import bag, spark_rows
 
@@ -25,3 +27,11 @@ def test_columns_of_one_type_share_a_slot(spark):
     counts = profiling.distinct_counts(df)
     assert {r["column"]: r.unique_values for r in counts.collect()} == {"a": 1, "b": 3, "c": 2, "d": 1}
     assert "s2" in (plan := counts._jdf.queryExecution().analyzed().toString()) and "s3" not in plan
+
+
+def test_clusters_are_fitted_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "PARTITION_ROWS", 50)
+    near = spark.range(1000).select("id", (F.col("id") % 10).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    far = spark.createDataFrame([(-1, 9e5, 9e5), (-2, None, 1.0)], "id long, x double, y double")
+    flags = {r.id: r.is_outlier for r in outliers.kmeans_outliers(near.unionByName(far), ["x", "y"], ["id"]).collect()}
+    assert len(flags) == 1002 and flags[-1] is True and flags[-2] is None
