@@ -73,8 +73,9 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     monkeypatch.setattr(N, "CELL_TEXTS", 1)
     want = {i: min(j for j, b in rows if similarity(a, b) >= 0.8) for i, a in rows}
     assert len(set(want.values())) == 50
-    got = N.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.class_id for r in got.collect()} == want
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in N.near_duplicate_classes(docs).collect()} == want
+    assert {r.doc_id for r in N.one_per_class(docs).collect()} == set(want.values())
 
 
 def test_long_chains_become_one_class(spark):
