@@ -9,8 +9,10 @@ against it is abandoned by a hypothesis test.  What survives is scored with the
 original vectors in double precision.
 
 Only the partition is fitted on a bounded sample; it also tells how many lists
-must be probed to find the wanted share of neighbours.  Lists and their queries
-are divided into cells of bounded size, so no dense region ends up in one task.
+must be probed to find the wanted share of neighbours.  Neighbouring lists form
+areas, which are divided with their queries into cells of bounded size, so no
+dense region ends up in one task.  A cell passes on only the best rows of all
+its lists for each query.
 """
 
 from __future__ import annotations
@@ -33,7 +35,10 @@ COLUMNS = 16
 PROMISING = 8
 # How sure the test must be to abandon a candidate: the odds of a wrong loss fall with its square.
 CAUTION = 2.1
-CELL_ROWS, CELL_QUERIES = 8192, 4096
+# Rows in a cell if vectors have 64 numbers; longer vectors make smaller cells.
+CELL_ROWS, CELL_QUERIES = 1 << 18, 4096
+# The queries of a small table are still dealt into so many cells, unless these had fewer than so many queries.
+FEW_CELLS, FEW_QUERIES = 8, 128
 # Pairs held at once while a cell is scanned.
 PAIRS = 1 << 18
 # Single-precision distances of unit vectors are this exact.
@@ -111,7 +116,7 @@ def scan(queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, k: int) -> tu
     """The pairs (query, row) that no block of columns spoke against.
 
     ``reach`` is a squared distance within which each query is known to have
-    twice ``k`` neighbours.
+    twice ``k`` neighbours; it is narrowed in place.
     """
     dims = rows.shape[1]
     pairs, part = None, np.zeros((len(queries), len(rows)), np.float32)
@@ -124,7 +129,9 @@ def scan(queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, k: int) -> tu
                 # The full distances of the most promising rows narrow the reach.
                 likely = np.argpartition(part, PROMISING * k, axis=1)[:, :PROMISING * k]
                 full = ((queries[:, None] - rows[likely]) ** 2).sum(2)
-                reach = np.minimum(reach, np.partition(full, 2 * k - 1, axis=1)[:, 2 * k - 1])
+                np.minimum(reach, np.partition(full, 2 * k - 1, axis=1)[:, 2 * k - 1], out=reach)
+            if seen == dims and len(rows) > 2 * k:
+                np.minimum(reach, np.partition(part, 2 * k - 1, axis=1)[:, 2 * k - 1], out=reach)
         else:
             part += ((q[pairs[0]] - x[pairs[1]]) ** 2).sum(1)
         doubt = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < dims else 1.0
@@ -164,35 +171,78 @@ def _placer(index: Index, k: int):
 _HITS = pa.schema([("query", pa.int64()), ("score", pa.float64()), ("ids", pa.list_(pa.int64())), ("own", pa.bool_())])
 
 
+def _best(k: int, first: np.ndarray, q: np.ndarray, x: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``k`` best pairs of each query, ties to the smaller first id."""
+    order = np.lexsort((first[x], -score, q))
+    q, x, score = q[order], x[order], score[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], x[best], score[best]
+
+
 def _searcher(index: Index, k: int):
     def search(asked: pa.Table, found: pa.Table) -> pa.Table:
         if not asked.num_rows or not found.num_rows:
             return _HITS.empty_table()
-        wanted, vectors = matrix(asked["wanted"], index.dims), matrix(found["vector"], index.dims)
-        queries, rows = index.queries(wanted), index.rows(vectors)
-        reach = asked["reach"].to_numpy()
+        wanted, found = matrix(asked["wanted"], index.dims), found.combine_chunks()
+        queries, reach = index.queries(wanted), asked["reach"].to_numpy().copy()
+        probes = asked["probes"].combine_chunks()
+        prober, probed = np.repeat(np.arange(len(queries)), probes.value_lengths().to_numpy()), probes.flatten().to_numpy()
         ids = found["ids"].combine_chunks()
         first = ids.flatten().to_numpy()[ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()]
-        chosen, step = [], max(1, PAIRS // len(rows))
-        for begin in range(0, len(queries), step):
-            q, x = scan(queries[begin:begin + step], rows, reach[begin:begin + step], k)
-            q += begin
-            score = (wanted[q] * vectors[x]).sum(1)
-            order = np.lexsort((first[x], -score, q))
-            q, x, score = q[order], x[order], score[order]
-            best = np.arange(len(q)) - np.searchsorted(q, q) < k
-            chosen.append((q[best], x[best], score[best]))
-        q, x, score = map(np.concatenate, zip(*chosen))
+        lists = found["list"].to_numpy()
+        by_list = np.argsort(lists, kind="stable")
+        chosen = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for members in np.split(by_list, np.flatnonzero(np.diff(lists[by_list])) + 1):
+            vectors = matrix(found["vector"].take(pa.array(members)), index.dims)
+            rows, askers = index.rows(vectors), prober[probed == lists[members[0]]]
+            step = max(1, PAIRS // len(rows))
+            for some in np.split(askers, range(step, len(askers), step)):
+                near = reach[some]
+                q, x = scan(queries[some], rows, near, k)
+                reach[some] = near
+                chosen.append(_best(k, first, some[q], members[x], (wanted[some[q]] * vectors[x]).sum(1)))
+        q, x, score = _best(k, first, *map(np.concatenate, zip(*chosen)))
         query = asked["query"].to_numpy()[q]
         return pa.Table.from_arrays([pa.array(query), pa.array(score), ids.take(pa.array(x)),
                                      pa.array(found["key"].to_numpy()[x] == query)], schema=_HITS)
     return search
 
 
-def _cells(counts: DataFrame, lists: int, size: int) -> Column:
-    """How many cells of at most about ``size`` rows each list needs, as an array by list."""
-    rows = {r["list"]: r["count"] for r in counts.groupBy("list").count().collect()}
-    return F.array(*[F.lit(-(-rows.get(i, 0) // size) or 1) for i in range(lists)])
+def _counts(rows: DataFrame, name: str) -> dict[int, int]:
+    return {r[name]: r["count"] for r in rows.groupBy(name).count().collect()}
+
+
+def _by_number(values: list[int], number: Column) -> Column:
+    """The value at a number from 0."""
+    return F.element_at(F.array(*map(F.lit, values)), number + 1)
+
+
+def best_in_cells(placed: DataFrame, index: Index, k: int) -> DataFrame:
+    """For each query the ``k`` best rows of every cell that holds lists it probes."""
+    cell_rows = -(-CELL_ROWS * 64 // index.dims)
+    sizes, areas, before = _counts(placed, "list"), [], 0
+    for number in range(len(index.centres)):
+        areas.append(before // cell_rows)
+        before += sizes.get(number, 0)
+    rows = placed.select("key", "vector", "ids", "list", _by_number(areas, F.col("list")).alias("area"))
+    probed = F.array_distinct(F.transform("probes", lambda number: _by_number(areas, number)))
+    queries = placed.where("asked").select(F.col("key").alias("query"), F.col("vector").alias("wanted"), "reach", "probes",
+                                           F.explode(probed).alias("area"))
+    asked, held = _counts(queries, "area"), [0] * (areas[-1] + 1)
+    for number, area in enumerate(areas):
+        held[area] += sizes.get(number, 0)
+    parts = [max(1, -(-count // cell_rows)) for count in held]
+    groups = [max(1, -(-asked.get(area, 0) // CELL_QUERIES), min(FEW_CELLS, asked.get(area, 0) // FEW_QUERIES)) for area in range(len(held))]
+
+    def dealt(side: DataFrame, name: str, own: list[int], own_name: str, other: list[int], other_name: str) -> DataFrame:
+        """Each row in one of its own side's cells, and there once for every cell of the other side."""
+        return side.withColumn(own_name, F.pmod(F.xxhash64(name), _by_number(own, F.col("area"))).cast("int")).withColumn(
+            other_name, F.explode(F.sequence(F.lit(0), _by_number(other, F.col("area")) - 1)))
+
+    cell = ["area", "part", "group"]
+    return (dealt(queries, "query", groups, "group", parts, "part").groupBy(*cell)
+            .cogroup(dealt(rows, "key", parts, "part", groups, "group").groupBy(*cell))
+            .applyInArrow(_searcher(index, k), "query long, score double, ids array<long>, own boolean"))
 
 
 def _spread(vectors: DataFrame, k: int) -> DataFrame:
@@ -238,21 +288,7 @@ def nearest_vectors(table: DataFrame, asked: Column, k: int = 20, key: str = "ve
     kind = different.schema["vector"].dataType.simpleString()
     placed = cut_lineage(different.select("key", "vector", "ids", "asked").mapInArrow(
         _placer(index, wanted), f"key long, vector {kind}, ids array<long>, asked boolean, list int, probes array<int>, reach double"))
-    probes = placed.where("asked").select(F.col("key").alias("query"), F.col("vector").alias("wanted"),
-                                          F.col("reach").alias("reach"), F.explode("probes").alias("list"))
-    parts = _cells(placed, lists, CELL_ROWS)
-    groups = _cells(probes, lists, CELL_QUERIES)
-
-    def dealt(rows: DataFrame, name: str, own: Column, own_name: str, other: Column, other_name: str) -> DataFrame:
-        """Each row in one of its own side's cells, and there once for every cell of the other side."""
-        count = F.element_at(own, F.col("list") + 1)
-        return rows.withColumn(own_name, F.pmod(F.xxhash64(name), count).cast("int")).withColumn(
-            other_name, F.explode(F.sequence(F.lit(0), F.element_at(other, F.col("list") + 1) - 1)))
-
-    cell = ["list", "part", "group"]
-    hits = (dealt(probes, "query", groups, "group", parts, "part").groupBy(*cell)
-            .cogroup(dealt(placed.select("key", "vector", "ids", F.col("list").alias("list")), "key", parts, "part", groups, "group").groupBy(*cell))
-            .applyInArrow(_searcher(index, wanted), "query long, score double, ids array<long>, own boolean"))
+    hits = best_in_cells(placed, index, wanted)
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
     near = (hits.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= wanted)
             .select("query", F.explode("ids").alias("id"), "score", "own").groupBy("query")

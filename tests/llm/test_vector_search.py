@@ -68,3 +68,27 @@ def test_scan_abandons_only_distant_rows():
     kept = set(zip(q.tolist(), x.tolist()))
     assert sum((i, j) in kept for i, near in enumerate(best.tolist()) for j in near) > 0.97 * best.size
     assert len(kept) < 0.05 * 50 * 4000
+
+
+def test_rows_found_grow_with_the_queries_only(spark, monkeypatch):
+    found = {}
+    original = V._searcher
+
+    def counting(index, k):
+        search, rows = original(index, k), found["rows"]
+
+        def counted(asked, held):
+            hits = search(asked, held)
+            rows.add(hits.num_rows)
+            return hits
+        return counted
+
+    monkeypatch.setattr(V, "_searcher", counting)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(12000, 16)).tolist()
+    for size in (3000, 12000):
+        found["rows"] = spark.sparkContext.accumulator(0)
+        rows = V.nearest_vectors(table(spark, list(enumerate(vectors[:size]))), F.col("vec_id") % 20 == 0, k=5).count()
+        assert rows == size // 20 * 5
+        # Each query finds itself too.
+        assert found["rows"].value == size // 20 * 6
